@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional leading spaces, optional sign, ASCII digits.
-INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+\z"
 # A plain or exponent-form decimal number once a decimal comma became a dot.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursestats.plans import reports
+from coursestats.plans import activity, reports
 from coursestats.sources.tables import read_table
 
 
@@ -108,3 +108,126 @@ def departments_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_shared_course_avg_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean grade in the course spanning the most departments."""
     return reports.most_shared_course_avg_grade(_logs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- activity analytics
+
+def weekly_activity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly rows, active students and events per department."""
+    return activity.weekly_activity_by_department(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def department_course_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct students of each department in each course."""
+    return activity.department_course_students(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def grade_distribution_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct students per department and grade."""
+    return activity.grade_distribution_by_department(
+        _logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def top_students_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most active students of each department."""
+    return activity.top_students_per_department(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def department_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week with the most events per department."""
+    return activity.department_peak_week(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events by department and course with subtotals and a grand total."""
+    return activity.activity_rollup(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def course_department_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each course's students per department."""
+    return activity.course_department_share(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def orphan_department_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department codes that match no department."""
+    return activity.orphan_department_codes(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def course_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter totals and students per course and week."""
+    return activity.course_weekly_engagement(_logs(spark, data_dir))
+
+
+def peak_week_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week with the most events per course."""
+    return activity.peak_week_per_course(_logs(spark, data_dir))
+
+
+def top_courses_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten courses with the most events."""
+    return activity.top_courses_by_activity(_logs(spark, data_dir))
+
+
+def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course and week, events and the change from the week before."""
+    return activity.week_over_week_change(_logs(spark, data_dir))
+
+
+def assessment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last assessment date per course."""
+    return activity.assessment_dates(_logs(spark, data_dir))
+
+
+def student_course_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Semester totals per student and course."""
+    return activity.student_course_totals(_logs(spark, data_dir))
+
+
+def inactive_student_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student-course pairs without events."""
+    return activity.inactive_student_courses(_logs(spark, data_dir))
+
+
+def cumulative_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running event totals per student and course."""
+    return activity.cumulative_activity(_logs(spark, data_dir))
+
+
+def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks missing inside each student's span in a course."""
+    return activity.missing_weeks(_logs(spark, data_dir))
+
+
+def student_department_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose department code changes."""
+    return activity.student_department_changes(_logs(spark, data_dir))
+
+
+def grade_by_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct students per funding type and grade."""
+    return activity.grade_by_funding(_logs(spark, data_dir))
+
+
+def mean_activity_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean events and submissions per grade."""
+    return activity.mean_activity_by_grade(_logs(spark, data_dir))
+
+
+def ungraded_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student-course pairs without a valid grade."""
+    return activity.ungraded_enrollments(_logs(spark, data_dir))
+
+
+def weekly_funding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean events per funding type in every week."""
+    return activity.weekly_funding_activity(_logs(spark, data_dir))
+
+
+def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course, student and week keys with more than one row."""
+    return activity.grain_violations(_logs(spark, data_dir))
+
+
+def decimal_comma_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text forms of the five mean columns."""
+    return activity.decimal_comma_audit(_logs(spark, data_dir))
