@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursestats.plans import activity, reports
-from coursestats.sources.tables import read_table
+from coursestats.operators.tables import replace_table
+from coursestats.plans import activity, loading, pipelines, reports
+from coursestats.sources.tables import read_table, table_path
+from coursestats.workspace import Workspace
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,21 @@ def _depts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "departments")
 
 
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_lines")
+
+
+def _department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "department_lines")
+
+
+def _register(spark: SparkSession, ws: Workspace, data_dir: str, name: str) -> str:
+    """Register a stored table in the workspace catalog without copying it."""
+    table = ws.table(name)
+    spark.catalog.createTable(table, path=table_path(data_dir, name), source="parquet")
+    return table
+
+
 # ---------------------------------------------------------------- notebook reports
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +248,109 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def decimal_comma_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text forms of the five mean columns."""
     return activity.decimal_comma_audit(_logs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loading and table upkeep
+
+def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the accepted export files; rejected files are logged."""
+    lines = _export_lines(spark, data_dir)
+    status = loading._materialise_small(loading.export_file_status(lines))
+    loading.report_rejected_files(status)
+    return loading.load_log_exports(lines, status)
+
+
+def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad export lines with their reason, written to a quarantine table."""
+    ws = Workspace(spark)
+    bad = loading.quarantine_export_lines(_export_lines(spark, data_dir))
+    return replace_table(bad, ws.table("quarantine_export_lines"),
+                         ws.new_location("quarantine_export_lines"))
+
+
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, bad lines, acceptance and weeks."""
+    return loading.export_file_audit(_export_lines(spark, data_dir))
+
+
+def latest_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest exported version of each course, student and week."""
+    return loading.latest_export_rows(_export_lines(spark, data_dir))
+
+
+def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted export rows that arrived a week or more after their due day."""
+    return loading.late_export_rows(_export_lines(spark, data_dir))
+
+
+def merge_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_logs with the exports upserted; the stored table is the starting version."""
+    ws = Workspace(spark)
+    table = _register(spark, ws, data_dir, "user_logs")
+    return pipelines.merge_exports_into(
+        spark, _export_lines(spark, data_dir), table, ws.table("merged_exports"), ws)
+
+
+def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export file appended once, in export order, a few files per batch."""
+    ws = Workspace(spark)
+    return pipelines.incremental_export_load(
+        spark, _export_lines(spark, data_dir), ws.table("loaded_exports"),
+        ws.table("export_ledger"), ws, files_per_batch=4)
+
+
+def append_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_logs after appending the accepted export rows."""
+    ws = Workspace(spark)
+    table = ws.table("user_logs")
+    replace_table(_logs(spark, data_dir).select(*loading.LOG_COLUMN_NAMES), table,
+                  ws.new_location("user_logs"))
+    return pipelines.append_user_logs(spark, _export_lines(spark, data_dir), table, ws)
+
+
+def reload_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments table replaced by the validated departments file."""
+    ws = Workspace(spark)
+    table = _register(spark, ws, data_dir, "departments")
+    return pipelines.reload_departments(spark, _department_lines(spark, data_dir), table, ws)
+
+
+def initial_portal_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first load from the export and departments files; returns the load counts."""
+    ws = Workspace(spark)
+    return pipelines.initial_portal_load(
+        spark, _export_lines(spark, data_dir), _department_lines(spark, data_dir), ws)
+
+
+def add_depart_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_logs rewritten with the integer department key."""
+    ws = Workspace(spark)
+    return replace_table(loading.add_depart_id(_logs(spark, data_dir)), ws.table("user_logs"),
+                         ws.new_location("user_logs"))
+
+
+def normalize_avg_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_logs rewritten with the five mean columns as numbers."""
+    ws = Workspace(spark)
+    return replace_table(loading.normalize_avg_columns(_logs(spark, data_dir)),
+                         ws.table("user_logs"), ws.new_location("user_logs"))
+
+
+def dedupe_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_logs rewritten without exact repeated rows."""
+    ws = Workspace(spark)
+    return replace_table(loading.dedupe_user_logs(_logs(spark, data_dir)),
+                         ws.table("user_logs"), ws.new_location("user_logs"))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of rows breaking the load constraints."""
+    return loading.constraint_violations(_depts(spark, data_dir), _logs(spark, data_dir))
+
+
+def enriched_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched view defined over the stored tables."""
+    ws = Workspace(spark)
+    logs = _register(spark, ws, data_dir, "user_logs")
+    depts = _register(spark, ws, data_dir, "departments")
+    return pipelines.define_enriched_view(spark, logs, depts, ws.table("enriched_user_logs"))

@@ -28,9 +28,22 @@ BAD_INTEGER = "bad_integer"
 TOO_LONG = "too_long"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its scan yields fewer partitions than slots.
+
+    Parsing is CPU-bound per line.  A large table already arrives in many
+    partitions and is left alone; a small table stored in one file would
+    otherwise be parsed by a single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines other than each file's header (line 1) and other than empty lines."""
-    return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return spread(lines.where((F.col("line_no") != 1) & (F.col("line") != "")))
 
 
 def _any(conds: list[Column]) -> Column:
@@ -48,32 +61,46 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     'bad_integer' or 'too_long', the first that applies) and the 22 activity
     columns bound by position.  Integer columns are NULL when their field is
     bad; text columns hold the unquoted field.
+
+    The split and the unquoted values are computed in their own steps so
+    that each regular expression runs once per field.
     """
-    rows = data_lines(lines)
-    fields = csv_fields(F.col("line"))
-    values = {name: csv_field_value(F.get(F.col("_fields"), i))
-              for i, name in enumerate(LOG_COLUMN_NAMES)}
+    keep = [c for c in lines.columns if c != "line"]
     n_expected = len(LOG_COLUMN_NAMES)
-    bad_integer = _any([values[c].isNotNull() & ~is_int_text(values[c]) for c in INT_COLUMNS])
-    too_long = _any([F.length(values[c]) > MAX_TEXT_LENGTH for c in TEXT_COLUMNS])
+    split = data_lines(lines).select(
+        *keep,
+        F.col("line"),
+        has_open_quote(F.col("line")).alias("_open"),
+    ).select(
+        *keep, "line", "_open",
+        F.when(~F.col("_open"), csv_fields(F.col("line"))).alias("_fields"),
+    )
+    # The values come out of a one-row generator: a filter on the reason
+    # cannot be pushed below it, so the split is not re-evaluated inside
+    # the filter once per field that refers to it.
+    valued = split.select(
+        *keep, "line", "_open",
+        F.inline(F.array(F.struct(
+            F.size("_fields").alias("_n"),
+            *[csv_field_value(F.get(F.col("_fields"), i)).alias(f"_v_{name}")
+              for i, name in enumerate(LOG_COLUMN_NAMES)],
+        ))),
+    )
+    v = {name: F.col(f"_v_{name}") for name in LOG_COLUMN_NAMES}
+    as_int = {c: v[c].try_cast("int") for c in INT_COLUMNS}
+    bad_integer = _any([
+        v[c].isNotNull() & (~v[c].rlike(INT_TEXT_PATTERN) | as_int[c].isNull())
+        for c in INT_COLUMNS
+    ])
+    too_long = _any([F.length(v[c]) > MAX_TEXT_LENGTH for c in TEXT_COLUMNS])
     reason = (
         F.when(F.col("_open"), F.lit(OPEN_QUOTE))
-        .when(F.size(F.col("_fields")) != n_expected, F.lit(FIELD_COUNT))
+        .when(F.col("_n") != n_expected, F.lit(FIELD_COUNT))
         .when(bad_integer, F.lit(BAD_INTEGER))
         .when(too_long, F.lit(TOO_LONG))
     )
-    keep = [c for c in lines.columns if c != "line"]
-    staged = rows.select(
-        *keep,
-        F.col("line"),
-        has_open_quote(F.col("line")).alias("_open"),
-        F.when(~has_open_quote(F.col("line")), fields).alias("_fields"),
-    )
-    typed = [
-        (values[c].try_cast("int") if c in INT_COLUMNS else values[c]).alias(c)
-        for c in LOG_COLUMN_NAMES
-    ]
-    return staged.select(*keep, "line", reason.alias("reason"), *typed)
+    typed = [(as_int[c] if c in INT_COLUMNS else v[c]).alias(c) for c in LOG_COLUMN_NAMES]
+    return valued.select(*keep, "line", reason.alias("reason"), *typed)
 
 
 def parse_department_lines(lines: DataFrame) -> DataFrame:
