@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 # One field: unquoted characters other than comma and quote, or quoted sections.
 _FIELD = r'(?:[^,"]|"(?:[^"]|"")*")*'
-# Each match is a field, preceded by the start of the line or by its comma.
-FIELDS_PATTERN = r"(?:^|,)(" + _FIELD + ")"
+# Each match is a comma and the field after it.  The line is read with a comma
+# in front, so that every match is non-empty: an empty match would make the
+# scan skip a character and lose the field after a leading empty field.
+FIELDS_PATTERN = r",(" + _FIELD + ")"
 # A quoted section, capturing its inside.
 QUOTED_SECTION_PATTERN = r'"((?:[^"]|"")*)"'
 
@@ -39,7 +41,7 @@ def csv_fields(line: str | Column) -> Column:
 
     Only meaningful when the line has no open quote.
     """
-    return F.regexp_extract_all(_col(line), F.lit(FIELDS_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELDS_PATTERN), 1)
 
 
 def csv_field_value(field: str | Column) -> Column:

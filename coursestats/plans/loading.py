@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursestats.functions.numbers import decimal_comma_number, strict_int
 from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation, violations
-from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS
+from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS, USER_LOGS_COLUMNS
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
 
 log = logging.getLogger(__name__)
@@ -252,3 +252,158 @@ def departments_from_lines(department_lines: DataFrame) -> DataFrame:
     if dup:
         raise ConstraintViolation(f"departments file rejected: id {dup[0].id} repeated")
     return parsed.select("id", "department_name")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in SQL over views named after the stored tables.
+
+def _export_parse_sql() -> str:
+    """CTEs ``parsed`` (one row per data line, typed, with its reason) and ``accepted``."""
+    field = r'(?:[^,"]|"(?:[^"]|"")*")*'
+    unquote = ("CASE WHEN x = '' THEN NULL ELSE regexp_replace(regexp_replace(x, "
+               "'\"((?:[^\"]|\"\")*)\"', '\\1', 'g'), '\"\"', '\"', 'g') END")
+    picks = ",\n    ".join(f"v[{i + 1}] AS t_{c}" for i, c in enumerate(LOG_COLUMN_NAMES))
+    ints = [c for c, k in zip(LOG_COLUMN_NAMES, _KINDS) if k == "int"]
+    texts = [c for c, k in zip(LOG_COLUMN_NAMES, _KINDS) if k == "string"]
+    bad_int = " OR ".join(
+        f"(t_{c} IS NOT NULL AND NOT (regexp_full_match(t_{c}, ' *[+-]?[0-9]+') "
+        f"AND TRY_CAST(t_{c} AS INTEGER) IS NOT NULL))" for c in ints)
+    too_long = " OR ".join(f"coalesce(length(t_{c}) > 255, false)" for c in texts)
+    typed = ", ".join(
+        f"TRY_CAST(t_{c} AS INTEGER) AS {c}" if c in ints else f"t_{c} AS {c}"
+        for c in LOG_COLUMN_NAMES)
+    return f"""
+d AS (
+  SELECT file_name, line_no, exported_at, line,
+         (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS open_q
+  FROM export_lines WHERE line_no <> 1 AND line <> ''
+), s AS (
+  SELECT *, CASE WHEN NOT open_q THEN
+    [{unquote} FOR x IN regexp_extract_all(',' || line, ',({field})', 1)] END AS v
+  FROM d
+), p AS (
+  SELECT file_name, line_no, exported_at, line, open_q, len(v) AS n,
+    {picks}
+  FROM s
+), parsed AS (
+  SELECT file_name, line_no, exported_at, line,
+    CASE WHEN open_q THEN 'open_quote' WHEN n <> 22 THEN 'field_count'
+         WHEN {bad_int} THEN 'bad_integer'
+         WHEN {too_long} THEN 'too_long' END AS reason,
+    {typed}
+  FROM p
+), accepted AS (
+  SELECT * FROM parsed
+  WHERE file_name NOT IN (SELECT file_name FROM parsed WHERE reason IS NOT NULL)
+)"""
+
+
+_KINDS = [k for _, k in USER_LOGS_COLUMNS]
+_COLS = ", ".join(LOG_COLUMN_NAMES)
+
+LOAD_LOG_EXPORTS_SQL = f"""WITH {_export_parse_sql()}
+SELECT file_name, line_no, {_COLS} FROM accepted
+"""
+
+QUARANTINE_EXPORT_LINES_SQL = f"""WITH {_export_parse_sql()}
+SELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+EXPORT_FILE_AUDIT_SQL = f"""WITH {_export_parse_sql()},
+files AS (SELECT file_name, max(exported_at) AS exported_at FROM export_lines GROUP BY 1),
+stats AS (SELECT file_name, count(*) AS data_lines,
+                 count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
+                 min(num_week) FILTER (WHERE reason IS NULL) AS min_week,
+                 max(num_week) FILTER (WHERE reason IS NULL) AS max_week
+          FROM parsed GROUP BY 1)
+SELECT f.file_name, f.exported_at, coalesce(s.data_lines, 0)::BIGINT AS data_lines,
+       coalesce(s.bad_lines, 0)::BIGINT AS bad_lines, coalesce(s.bad_lines, 0) = 0 AS accepted,
+       s.min_week, s.max_week
+FROM files f LEFT JOIN stats s USING (file_name)
+"""
+
+LATEST_EXPORT_ROWS_SQL = f"""WITH {_export_parse_sql()},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
+                                        ORDER BY exported_at DESC, line_no DESC) AS rn
+           FROM accepted
+           WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL)
+SELECT {_COLS}, file_name, exported_at FROM ranked WHERE rn = 1
+"""
+
+LATE_EXPORT_ROWS_SQL = f"""WITH {_export_parse_sql()}
+SELECT file_name, line_no, num_week, exported_at, days_late FROM (
+  SELECT file_name, line_no, num_week, exported_at,
+         date_diff('day', DATE '2025-12-29' + INTERVAL (7 * num_week) DAY,
+                   CAST(exported_at AS DATE))::INTEGER AS days_late
+  FROM accepted WHERE num_week IS NOT NULL) t
+WHERE days_late >= 7
+"""
+
+MERGE_EXPORT_CORRECTIONS_SQL = f"""WITH {_export_parse_sql()},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
+                                        ORDER BY exported_at DESC, line_no DESC) AS rn
+           FROM accepted
+           WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL),
+versions AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT {_COLS} FROM user_logs u
+WHERE NOT EXISTS (SELECT 1 FROM versions v WHERE v.courseid = u.courseid
+                  AND v.userid = u.userid AND v.num_week = u.num_week)
+UNION ALL SELECT {_COLS} FROM versions
+UNION ALL SELECT {_COLS} FROM accepted
+  WHERE courseid IS NULL OR userid IS NULL OR num_week IS NULL
+"""
+
+APPEND_USER_LOGS_SQL = f"""WITH {_export_parse_sql()}
+SELECT {_COLS} FROM user_logs UNION ALL SELECT {_COLS} FROM accepted
+"""
+
+INCREMENTAL_EXPORT_LOAD_SQL = LOAD_LOG_EXPORTS_SQL
+
+_DEPT_PARSE_SQL = r"""
+dl AS (SELECT file_name, line_no, line,
+             (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS open_q
+      FROM department_lines WHERE line_no <> 1 AND line <> ''),
+ds AS (SELECT *, CASE WHEN NOT open_q THEN
+        [CASE WHEN x = '' THEN NULL ELSE regexp_replace(regexp_replace(x,
+           '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"', 'g') END
+         FOR x IN regexp_extract_all(',' || line, ',((?:[^,"]|"(?:[^"]|"")*")*)', 1)] END AS v
+      FROM dl)"""
+
+RELOAD_DEPARTMENTS_SQL = f"""WITH {_DEPT_PARSE_SQL}
+SELECT CAST(v[1] AS BIGINT) AS id, v[2] AS department_name FROM ds
+"""
+
+INITIAL_PORTAL_LOAD_SQL = f"""WITH {_export_parse_sql()}, {_DEPT_PARSE_SQL}
+SELECT 'Departments loaded:' AS info, count(*)::BIGINT AS n_rows FROM ds
+UNION ALL
+SELECT 'User logs updated:', count(TRY_CAST(depart AS INTEGER))::BIGINT FROM accepted
+"""
+
+ADD_DEPART_ID_SQL = f"""
+SELECT {_COLS}, CAST(depart AS INTEGER) AS depart_id FROM user_logs
+"""
+
+NORMALIZE_AVG_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"CAST(replace(trim({c}), ',', '.') AS DOUBLE) AS {c}" if c in AVG_COLUMNS else c
+    for c in LOG_COLUMN_NAMES) + " FROM user_logs\n"
+
+DEDUPE_USER_LOGS_SQL = f"SELECT DISTINCT {_COLS} FROM user_logs\n"
+
+ENRICHED_USER_LOGS_SQL = """
+SELECT l.userid, l.courseid, d.department_name
+FROM user_logs l LEFT JOIN departments d ON TRY_CAST(l.depart AS INTEGER) = d.id
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'departments' AS table_name, 'null_key' AS rule, 'id' AS column_name,
+       count(*) FILTER (WHERE id IS NULL)::BIGINT AS n_rows FROM departments
+UNION ALL SELECT 'departments', 'duplicate_key', 'id', coalesce(sum(c), 0)::BIGINT
+  FROM (SELECT count(*) AS c FROM departments WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'departments', 'null_value', 'department_name',
+  count(*) FILTER (WHERE department_name IS NULL)::BIGINT FROM departments
+UNION ALL SELECT 'departments', 'too_long', 'department_name',
+  count(*) FILTER (WHERE length(department_name) > 255)::BIGINT FROM departments
+""" + "".join(
+    f"UNION ALL SELECT 'user_logs', 'too_long', '{c}', "
+    f"count(*) FILTER (WHERE length({c}) > 255)::BIGINT FROM user_logs\n"
+    for c in TEXT_COLUMNS)
