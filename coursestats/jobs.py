@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursestats.operators.tables import replace_table
-from coursestats.plans import activity, loading, pipelines, reports
+from coursestats.plans import activity, approximate, graphs, loading, models, pipelines, reports
 from coursestats.sources.tables import read_table, table_path
 from coursestats.workspace import Workspace
 
@@ -354,3 +354,46 @@ def enriched_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = _register(spark, ws, data_dir, "user_logs")
     depts = _register(spark, ws, data_dir, "departments")
     return pipelines.define_enriched_view(spark, logs, depts, ws.table("enriched_user_logs"))
+
+
+# ---------------------------------------------------------------- estimates, graphs, models
+
+def approx_distinct_students_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students per department."""
+    return approximate.approx_distinct_students_per_department(
+        _logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def approx_activity_quantiles_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of weekly events per week."""
+    return approximate.approx_activity_quantiles_per_week(_logs(spark, data_dir))
+
+
+def approx_course_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses holding at least 1% of the activity rows."""
+    return approximate.approx_course_heavy_hitters(_logs(spark, data_dir))
+
+
+def department_components_by_shared_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of departments connected through shared courses."""
+    return graphs.department_components(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def shared_course_department_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department pairs with the number of courses they share."""
+    return graphs.shared_course_department_pairs(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def grade_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted grade for every student-course pair."""
+    return models.grade_prediction(_logs(spark, data_dir))
+
+
+def at_risk_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure risk for every student-course pair."""
+    return models.at_risk_prediction(_logs(spark, data_dir))
+
+
+def student_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students clustered by weekly activity profile."""
+    return models.student_activity_clusters(_logs(spark, data_dir))

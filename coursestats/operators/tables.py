@@ -122,3 +122,50 @@ def enforce(report: DataFrame) -> None:
     if broken:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.n_rows}" for r in broken)
         raise ConstraintViolation(f"load stopped, constraints broken: {detail}")
+
+
+def create_partitioned_table_if_absent(
+    spark: SparkSession, name: str, schema: T.StructType, partition_col: str, location: str
+) -> None:
+    """Create an empty Parquet table partitioned by ``partition_col`` unless it exists."""
+    if spark.catalog.tableExists(name):
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) "
+        f"LOCATION '{location}'"
+    )
+
+
+def upsert_partitions(
+    updates: DataFrame,
+    table: str,
+    partition_col: str,
+    merge,
+    location: str,
+) -> list:
+    """Merge ``updates`` into the partitions of ``table`` they touch, one version per partition.
+
+    ``merge(current, updates)`` returns the new rows of the touched
+    partitions from their current rows and the updates.  The merged rows are
+    written to the new folder ``location`` and each touched partition is then
+    pointed at its new subfolder; partitions not touched are not read or
+    written.  With a merge that gives the same result when applied twice, a
+    replay after a failure is harmless.  Returns the touched partition values.
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return touched
+    current = spark.table(table).where(F.col(partition_col).isin(touched))
+    merged = merge(current, updates)
+    columns = spark.table(table).columns
+    merged.select(*columns).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
+    for value in touched:
+        spec = f"`{partition_col}` = {value!r}" if isinstance(value, str) else (
+            f"`{partition_col}` = {value}")
+        path = f"{location.rstrip('/')}/{partition_col}={value}"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return touched
