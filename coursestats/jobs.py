@@ -397,3 +397,15 @@ def at_risk_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students clustered by weekly activity profile."""
     return models.student_activity_clusters(_logs(spark, data_dir))
+
+
+def avg_column_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each mean column agrees with the counters it summarizes."""
+    return activity.avg_column_consistency(_logs(spark, data_dir))
+
+
+def portal_report_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every notebook report written to its own table; returns their row counts."""
+    ws = Workspace(spark)
+    return pipelines.portal_report_notebook(
+        spark, _logs(spark, data_dir), _depts(spark, data_dir), ws)

@@ -608,3 +608,51 @@ DECIMAL_COMMA_AUDIT_SQL = "\nUNION ALL\n".join(
     AS n_other
 FROM user_logs""" for c in AVG_COLUMNS
 )
+
+
+def avg_column_consistency(logs: DataFrame, tolerance: float = 0.005 + 1e-9) -> DataFrame:
+    """Whether each ``*_avg`` text agrees with the counters it summarizes.
+
+    For a student's course, the mean in week w is the counter's total over
+    the pair's rows up to week w divided by the weeks since the pair's first
+    week (the text is rounded to two decimals, hence ``tolerance``).  Exact
+    repeated rows are counted once.  A disagreement points at a missing week
+    or a corrected row.
+
+    One row per mean column: rows checked (key and mean present), rows that
+    agree or disagree, rows whose mean is NULL and rows whose text is not a
+    number, and the share that agrees.
+    """
+    keyed = logs.where(_not_null("userid", "courseid", "num_week")).select(
+        *LOG_COLUMN_NAMES).distinct()
+    span = Window.partitionBy("userid", "courseid")
+    upto = span.orderBy("num_week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    weeks = (F.col("num_week") - F.min("num_week").over(span) + 1).cast("double")
+    checked = keyed.select(
+        *[F.col(c) for c in AVG_COLUMNS],
+        *[(F.sum(c).over(upto) / weeks).alias(f"_exp_{c}") for c in COUNTER_COLUMNS],
+    )
+    aggs = []
+    for counter, avg_col in zip(COUNTER_COLUMNS, AVG_COLUMNS):
+        text = F.trim(F.translate(F.col(avg_col), ",", "."))
+        value = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+        diff = F.abs(value - F.col(f"_exp_{counter}"))
+        aggs += [
+            F.count_if(value.isNotNull()).alias(f"{avg_col}__n_checked"),
+            F.count_if(diff <= tolerance).alias(f"{avg_col}__n_agree"),
+            F.count_if(diff > tolerance).alias(f"{avg_col}__n_disagree"),
+            F.count_if(F.col(avg_col).isNull()).alias(f"{avg_col}__n_null"),
+            F.count_if(F.col(avg_col).isNotNull() & value.isNull()).alias(
+                f"{avg_col}__n_unparsable"),
+        ]
+    counts = checked.agg(*aggs)
+    names = ["n_checked", "n_agree", "n_disagree", "n_null", "n_unparsable"]
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{n}").alias(n) for n in names])
+        for c in AVG_COLUMNS
+    ])
+    out = counts.select(F.inline(rows))
+    return out.withColumn(
+        "agree_share",
+        F.when(F.col("n_checked") > 0, F.col("n_agree") / F.col("n_checked")),
+    )

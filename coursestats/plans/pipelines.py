@@ -211,3 +211,41 @@ def initial_portal_load(
 def enriched_user_logs(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Every log row's student, course and department name (NULL when unknown)."""
     return enriched_logs(logs, departments)
+
+
+# The notebook's reports, in the order it runs them, with the tables each reads.
+NOTEBOOK_REPORTS = [
+    ("avg_columns_preview", reports.avg_columns_preview, ("logs",)),
+    ("department_count", reports.department_count, ("logs",)),
+    ("courses_per_department", reports.courses_per_department, ("logs", "departments")),
+    ("top_department_by_courses", reports.top_department_by_courses, ("logs", "departments")),
+    ("shared_course_count", reports.shared_course_count, ("logs",)),
+    ("shared_course_departments", reports.shared_course_departments, ("logs", "departments")),
+    ("grade_distribution", reports.grade_distribution, ("logs",)),
+    ("most_active_student", reports.most_active_student, ("logs",)),
+    ("weekly_avg_events", reports.weekly_avg_events, ("logs",)),
+    ("top_department_excellent", reports.top_department_excellent, ("logs", "departments")),
+    ("top_department_failing", reports.top_department_failing, ("logs", "departments")),
+    ("peak_week_by_funding", reports.peak_week_by_funding, ("logs",)),
+    ("departments_per_course", reports.departments_per_course, ("logs",)),
+    ("most_shared_course_avg_grade", reports.most_shared_course_avg_grade, ("logs",)),
+]
+
+
+def portal_report_notebook(
+    spark: SparkSession, logs: DataFrame, departments: DataFrame, ws: Workspace
+) -> DataFrame:
+    """Run every notebook report and write each result to its own table.
+
+    Each report is written by Spark straight to its table; only its row
+    count comes back.  Returns one row per report: ``report``, ``n_rows``
+    and the ``table`` holding the result.
+    """
+    tables = {"logs": logs, "departments": departments}
+    summary = []
+    for name, report, needs in NOTEBOOK_REPORTS:
+        result = report(*[tables[t] for t in needs])
+        table = ws.table(f"report_{name}")
+        stored = replace_table(result, table, ws.new_location(f"report_{name}"))
+        summary.append((name, stored.count(), table))
+    return spark.createDataFrame(summary, "report string, n_rows long, table string")
