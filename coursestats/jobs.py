@@ -296,7 +296,7 @@ def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     return pipelines.incremental_export_load(
         spark, _export_lines(spark, data_dir), ws.table("loaded_exports"),
-        ws.table("export_ledger"), ws, files_per_batch=4)
+        ws.table("export_ledger"), ws, files_per_batch=8)
 
 
 def append_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:

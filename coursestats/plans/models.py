@@ -33,10 +33,23 @@ def is_holdout(userid: str | Column = "userid") -> Column:
     return F.pmod(c, F.lit(HOLDOUT_MODULUS)) == 0
 
 
+def index_attributes(rows: DataFrame) -> DataFrame:
+    """The rows with ``<attribute>_idx``: each attribute text replaced by a numeric index.
+
+    One pass finds the distinct texts of all attribute columns; NULL and
+    unseen texts get an index of their own.
+    """
+    filled = rows.fillna("", subset=ATTRIBUTE_COLUMNS)
+    indexer = StringIndexer(inputCols=ATTRIBUTE_COLUMNS,
+                            outputCols=[f"{c}_idx" for c in ATTRIBUTE_COLUMNS],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
+    return indexer.fit(filled).transform(filled)
+
+
 def pair_features(logs: DataFrame) -> DataFrame:
     """Activity features and grade facts per (userid, courseid) with both non-NULL.
 
-    Output: ``userid``, ``courseid``, numeric features, the attribute texts,
+    Output: ``userid``, ``courseid``, numeric features, the attribute indices,
     ``grades`` (number of distinct valid grades), ``grade`` (the valid grade
     when exactly one occurs) and ``any_fail`` / ``any_valid`` flags.
     """
@@ -51,20 +64,27 @@ def pair_features(logs: DataFrame) -> DataFrame:
     for c in COUNTER_COLUMNS:
         aggs += [F.sum(c).cast("double").alias(f"sum_{c}"), F.avg(c).alias(f"avg_{c}"),
                  F.max(c).cast("double").alias(f"max_{c}")]
-    aggs += [F.max(c).alias(c) for c in ATTRIBUTE_COLUMNS]
+    # Attribute texts arrive as numeric indices (see ``index_attributes``): a
+    # text maximum would force a sort-based aggregation.
+    aggs += [F.max(f"{c}_idx").alias(f"{c}_idx") for c in ATTRIBUTE_COLUMNS]
     aggs += [F.max(c).cast("double").alias(c) for c in NUMERIC_ATTRIBUTES]
-    aggs += [
-        F.size(F.collect_set(F.when(valid, F.col("namer_level")))).alias("grades"),
-        F.max(F.when(valid, F.col("namer_level"))).alias("_grade"),
-        F.max(F.col("namer_level") == F.lit("2")).alias("any_fail"),
-        F.max(valid).alias("any_valid"),
-    ]
-    pairs = (
-        logs.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
-        .groupBy("userid", "courseid")
-        .agg(*aggs)
+    # One flag per valid grade keeps the aggregation on plain hash aggregates
+    # (a set of grades would need object aggregates, which sort when groups
+    # are many).
+    aggs += [F.max(F.col("namer_level") == F.lit(g)).alias(f"_has_{g}") for g in VALID_GRADES]
+    aggs += [F.max(valid).alias("any_valid")]
+    rows = index_attributes(
+        logs.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()))
+    pairs = rows.groupBy("userid", "courseid").agg(*aggs)
+    flags = [F.coalesce(F.col(f"_has_{g}"), F.lit(False)) for g in VALID_GRADES]
+    n_grades = sum((f.cast("int") for f in flags), F.lit(0))
+    only = F.coalesce(*[F.when(f, F.lit(g)) for f, g in zip(flags, VALID_GRADES)])
+    return pairs.select(
+        *[c for c in pairs.columns if not c.startswith("_has_")],
+        n_grades.alias("grades"),
+        F.when(n_grades == 1, only).alias("grade"),
+        F.coalesce(F.col(f"_has_{VALID_GRADES[0]}"), F.lit(False)).alias("any_fail"),
     )
-    return pairs.withColumn("grade", F.when(F.col("grades") == 1, F.col("_grade"))).drop("_grade")
 
 
 def _numeric_feature_columns() -> list[str]:
@@ -75,20 +95,24 @@ def _numeric_feature_columns() -> list[str]:
 
 
 def _feature_stages() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in ATTRIBUTE_COLUMNS]
     assembler = VectorAssembler(
         inputCols=_numeric_feature_columns() + [f"{c}_idx" for c in ATTRIBUTE_COLUMNS],
         outputCol="features", handleInvalid="keep")
-    return indexers + [assembler]
+    return [assembler]
 
 
 def _fill(features: DataFrame) -> DataFrame:
-    return features.fillna(0.0, subset=_numeric_feature_columns()).fillna(
-        "", subset=ATTRIBUTE_COLUMNS)
+    """Missing values filled, and the table materialised once.
+
+    Fitting reads the features several times (indexers, split finding,
+    training) and scoring once more; the checkpoint computes the aggregation
+    over the logs a single time and cuts the lineage.
+    """
+    filled = features.fillna(0.0, subset=_numeric_feature_columns())
+    return filled.checkpoint(eager=True)
 
 
-def grade_prediction(logs: DataFrame, num_trees: int = 60, max_depth: int = 8) -> DataFrame:
+def grade_prediction(logs: DataFrame, num_trees: int = 30, max_depth: int = 6) -> DataFrame:
     """Predicted grade ('2'-'5') for every student-course pair, from activity alone.
 
     Trained on pairs with exactly one distinct valid grade, except the
@@ -106,7 +130,7 @@ def grade_prediction(logs: DataFrame, num_trees: int = 60, max_depth: int = 8) -
     return scored.select("userid", "courseid", "predicted_grade")
 
 
-def at_risk_prediction(logs: DataFrame, num_trees: int = 60, max_depth: int = 8) -> DataFrame:
+def at_risk_prediction(logs: DataFrame, num_trees: int = 30, max_depth: int = 6) -> DataFrame:
     """Risk of a failing grade (0-1) for every student-course pair.
 
     A pair is labelled 1 when any row has grade '2', 0 when it has other
@@ -169,7 +193,7 @@ PROFILE_COLUMNS = ["total_events", "active_weeks", "mean_weekly_events", "sd_wee
 
 def student_activity_clusters(logs: DataFrame, k: int = 4) -> DataFrame:
     """Students grouped into ``k`` engagement patterns by k-means on their scaled profiles."""
-    profiles = student_activity_profiles(logs)
+    profiles = student_activity_profiles(logs).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
