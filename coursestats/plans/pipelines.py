@@ -191,7 +191,7 @@ def initial_portal_load(
     Parses the exports (rejecting bad files whole, and reporting them) and
     the departments file (failing on any bad line), derives ``depart_id``,
     checks the load constraints, writes both tables, defines the enriched
-    view and logs a ten-row preview of it.
+    view and prints a ten-row preview of it.
     """
     status = loading._materialise_small(loading.export_file_status(export_lines))
     loading.report_rejected_files(status)
@@ -203,8 +203,7 @@ def initial_portal_load(
     stored_logs = replace_table(logs, logs_table, ws.new_location("user_logs"))
     stored_depts = replace_table(depts, depts_table, ws.new_location("departments"))
     view = define_enriched_view(spark, logs_table, depts_table, ws.table("enriched_user_logs"))
-    for row in view.limit(10).collect():
-        log.info("enriched_user_logs: %s", row)
+    view.show(10, truncate=False)
     return reports.load_audit(stored_logs, stored_depts)
 
 
