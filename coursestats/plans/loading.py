@@ -42,7 +42,8 @@ def _materialise_small(df: DataFrame) -> DataFrame:
 def export_file_status(lines: DataFrame) -> DataFrame:
     """One row per export file: data lines, bad lines, acceptance and weeks carried.
 
-    A file with only a header has 0 data lines and is accepted.
+    ``weeks`` lists the distinct non-NULL weeks of the file's good lines.  A
+    file with only a header has 0 data lines and is accepted.
     """
     files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
     parsed = parse_export_lines(lines.select("file_name", "line_no", "line"))
@@ -52,6 +53,7 @@ def export_file_status(lines: DataFrame) -> DataFrame:
         F.count_if(~good).alias("bad_lines"),
         F.min(F.when(good, F.col("num_week"))).alias("min_week"),
         F.max(F.when(good, F.col("num_week"))).alias("max_week"),
+        F.array_sort(F.collect_set(F.when(good, F.col("num_week")))).alias("weeks"),
     )
     joined = files.join(stats, "file_name", "left")
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("long")
@@ -64,12 +66,13 @@ def export_file_status(lines: DataFrame) -> DataFrame:
         (bad_lines == 0).alias("accepted"),
         "min_week",
         "max_week",
+        F.coalesce(F.col("weeks"), F.array().cast("array<int>")).alias("weeks"),
     )
 
 
 def export_file_audit(lines: DataFrame) -> DataFrame:
     """Per export file: lines, bad lines, whether it is accepted, weeks carried."""
-    return export_file_status(lines)
+    return export_file_status(lines).drop("weeks")
 
 
 def accepted_export_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
@@ -149,18 +152,37 @@ def merge_export_corrections(
 
     Every key that has an export version keeps exactly that version; keys
     without one keep all their rows; export rows with a NULL key part are
-    appended.  The anti-join and the version table are both keyed by the
-    three key columns, so the logs are shuffled once.
+    appended.
+
+    The parsed export rows are staged once in the checkpoint folder.
+    Exports carry a few recent weeks.  The weeks of the accepted files come
+    from the small per-file status table, so log rows of other weeks pass
+    through without a shuffle; only rows of touched weeks meet the versions
+    in the keyed anti-join.
     """
-    rows = accepted_export_rows(lines, status)
+    if status is None:
+        status = _materialise_small(export_file_status(lines))
+    # Staged once: the parsed rows feed the versions, their keys and the
+    # keyless rows, and the table is replaced only from staged input.
+    rows = accepted_export_rows(lines, status).checkpoint(eager=True)
     versions = latest_versions(rows)
-    kept = logs.select(*LOG_COLUMN_NAMES).join(
-        versions.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti"
+    touched = bounded_broadcast(
+        status.where(F.col("accepted"))
+        .select(F.explode("weeks").alias("num_week"))
+        .distinct()
+    )
+    logs = logs.select(*LOG_COLUMN_NAMES)
+    untouched = logs.join(touched, "num_week", "left_anti").select(*LOG_COLUMN_NAMES)
+    kept = (
+        logs.join(touched, "num_week", "left_semi")
+        .join(versions.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+        .select(*LOG_COLUMN_NAMES)
     )
     keyless = rows.where(
         F.col("courseid").isNull() | F.col("userid").isNull() | F.col("num_week").isNull()
     ).select(*LOG_COLUMN_NAMES)
-    return kept.unionByName(versions.select(*LOG_COLUMN_NAMES)).unionByName(keyless)
+    return (untouched.unionByName(kept).unionByName(versions.select(*LOG_COLUMN_NAMES))
+            .unionByName(keyless))
 
 
 def iso_week_due_date(year: int, week) -> F.Column:
