@@ -615,16 +615,19 @@ def avg_column_consistency(logs: DataFrame, tolerance: float = 0.005 + 1e-9) ->
 
     For a student's course, the mean in week w is the counter's total over
     the pair's rows up to week w divided by the weeks since the pair's first
-    week (the text is rounded to two decimals, hence ``tolerance``).  Exact
-    repeated rows are counted once.  A disagreement points at a missing week
+    week (the text is rounded to two decimals, hence ``tolerance``).  A
+    disagreement points at a missing week
     or a corrected row.
 
+    Rows that repeat the key, the counters and the means count once; the
+    other columns play no part in the check, so they are not read.
+
     One row per mean column: rows checked (key and mean present), rows that
     agree or disagree, rows whose mean is NULL and rows whose text is not a
     number, and the share that agrees.
     """
     keyed = logs.where(_not_null("userid", "courseid", "num_week")).select(
-        *LOG_COLUMN_NAMES).distinct()
+        "userid", "courseid", "num_week", *COUNTER_COLUMNS, *AVG_COLUMNS).distinct()
     span = Window.partitionBy("userid", "courseid")
     upto = span.orderBy("num_week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     weeks = (F.col("num_week") - F.min("num_week").over(span) + 1).cast("double")
