@@ -299,13 +299,15 @@ def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ws.table("export_ledger"), ws, files_per_batch=8)
 
 
-def append_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """user_logs after appending the accepted export rows."""
+def append_user_logs(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the accepted export rows to ``table`` and return the table.
+
+    Without ``table`` the rows go to a new table in a fresh workspace, which
+    is created with the 22 activity columns first.
+    """
     ws = Workspace(spark)
-    table = ws.table("user_logs")
-    replace_table(_logs(spark, data_dir).select(*loading.LOG_COLUMN_NAMES), table,
-                  ws.new_location("user_logs"))
-    return pipelines.append_user_logs(spark, _export_lines(spark, data_dir), table, ws)
+    return pipelines.append_user_logs(
+        spark, _export_lines(spark, data_dir), table or ws.table("user_logs"), ws)
 
 
 def reload_departments(spark: SparkSession, data_dir: str) -> DataFrame:

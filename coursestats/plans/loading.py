@@ -279,7 +279,7 @@ def departments_from_lines(department_lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # The same results stated in SQL over views named after the stored tables.
 
-def _export_parse_sql() -> str:
+def export_parse_sql() -> str:
     """CTEs ``parsed`` (one row per data line, typed, with its reason) and ``accepted``."""
     field = r'(?:[^,"]|"(?:[^"]|"")*")*'
     unquote = ("CASE WHEN x = '' THEN NULL ELSE regexp_replace(regexp_replace(x, "
@@ -323,15 +323,15 @@ d AS (
 _KINDS = [k for _, k in USER_LOGS_COLUMNS]
 _COLS = ", ".join(LOG_COLUMN_NAMES)
 
-LOAD_LOG_EXPORTS_SQL = f"""WITH {_export_parse_sql()}
+LOAD_LOG_EXPORTS_SQL = f"""WITH {export_parse_sql()}
 SELECT file_name, line_no, {_COLS} FROM accepted
 """
 
-QUARANTINE_EXPORT_LINES_SQL = f"""WITH {_export_parse_sql()}
+QUARANTINE_EXPORT_LINES_SQL = f"""WITH {export_parse_sql()}
 SELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL
 """
 
-EXPORT_FILE_AUDIT_SQL = f"""WITH {_export_parse_sql()},
+EXPORT_FILE_AUDIT_SQL = f"""WITH {export_parse_sql()},
 files AS (SELECT file_name, max(exported_at) AS exported_at FROM export_lines GROUP BY 1),
 stats AS (SELECT file_name, count(*) AS data_lines,
                  count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
@@ -344,7 +344,7 @@ SELECT f.file_name, f.exported_at, coalesce(s.data_lines, 0)::BIGINT AS data_lin
 FROM files f LEFT JOIN stats s USING (file_name)
 """
 
-LATEST_EXPORT_ROWS_SQL = f"""WITH {_export_parse_sql()},
+LATEST_EXPORT_ROWS_SQL = f"""WITH {export_parse_sql()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
                                         ORDER BY exported_at DESC, line_no DESC) AS rn
            FROM accepted
@@ -352,7 +352,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
 SELECT {_COLS}, file_name, exported_at FROM ranked WHERE rn = 1
 """
 
-LATE_EXPORT_ROWS_SQL = f"""WITH {_export_parse_sql()}
+LATE_EXPORT_ROWS_SQL = f"""WITH {export_parse_sql()}
 SELECT file_name, line_no, num_week, exported_at, days_late FROM (
   SELECT file_name, line_no, num_week, exported_at,
          date_diff('day', DATE '2025-12-29' + INTERVAL (7 * num_week) DAY,
@@ -361,7 +361,7 @@ SELECT file_name, line_no, num_week, exported_at, days_late FROM (
 WHERE days_late >= 7
 """
 
-MERGE_EXPORT_CORRECTIONS_SQL = f"""WITH {_export_parse_sql()},
+MERGE_EXPORT_CORRECTIONS_SQL = f"""WITH {export_parse_sql()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
                                         ORDER BY exported_at DESC, line_no DESC) AS rn
            FROM accepted
@@ -375,10 +375,6 @@ UNION ALL SELECT {_COLS} FROM accepted
   WHERE courseid IS NULL OR userid IS NULL OR num_week IS NULL
 """
 
-APPEND_USER_LOGS_SQL = f"""WITH {_export_parse_sql()}
-SELECT {_COLS} FROM user_logs UNION ALL SELECT {_COLS} FROM accepted
-"""
-
 INCREMENTAL_EXPORT_LOAD_SQL = LOAD_LOG_EXPORTS_SQL
 
 _DEPT_PARSE_SQL = r"""
@@ -395,7 +391,7 @@ RELOAD_DEPARTMENTS_SQL = f"""WITH {_DEPT_PARSE_SQL}
 SELECT CAST(v[1] AS BIGINT) AS id, v[2] AS department_name FROM ds
 """
 
-INITIAL_PORTAL_LOAD_SQL = f"""WITH {_export_parse_sql()}, {_DEPT_PARSE_SQL}
+INITIAL_PORTAL_LOAD_SQL = f"""WITH {export_parse_sql()}, {_DEPT_PARSE_SQL}
 SELECT 'Departments loaded:' AS info, count(*)::BIGINT AS n_rows FROM ds
 UNION ALL
 SELECT 'User logs updated:', count(TRY_CAST(depart AS INTEGER))::BIGINT FROM accepted

@@ -235,3 +235,15 @@ def test_constraint_violations_stop_the_load(spark):
                       ("null_value", "department_name"): 1, ("too_long", "department_name"): 0}
     with pytest.raises(ConstraintViolation):
         enforce(violations(depts, "departments", key="id"))
+
+
+def test_append_keeps_existing_rows_and_files(spark, ws):
+    table = ws.table("user_logs")
+    first = lines_df(spark, [("a.csv", T1, [log_line(1, 10, 19, 5)])])
+    pipelines.append_user_logs(spark, first, table, ws)
+    files_before = set(spark.table(table).inputFiles())
+    second = lines_df(spark, [("b.csv", T2, [log_line(1, 10, 19, 5), log_line(2, 11, 20, 6)]),
+                              ("c.csv", T2, ["bad"])])
+    after = pipelines.append_user_logs(spark, second, table, ws)
+    assert after.count() == 3
+    assert files_before <= set(after.inputFiles())
