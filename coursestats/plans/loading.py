@@ -276,7 +276,7 @@ def departments_from_lines(department_lines: DataFrame) -> DataFrame:
     return parsed.select("id", "department_name")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # The same results stated in SQL over views named after the stored tables.
 
 def export_parse_sql() -> str:

@@ -81,7 +81,7 @@ def incremental_export_load(
 ) -> DataFrame:
     """Append every export file not yet recorded, a batch of files at a time, in export order.
 
-    Each file is parsed and judged alone: an accepted file's rows are
+    Each file is parsed and checked alone: an accepted file's rows are
     appended, a rejected file adds none, and both are recorded in ``ledger``
     after the rows are written.  A file recorded once is never read again.
     ``max_batches`` stops early (as a crash would); running again finishes

@@ -2,7 +2,7 @@
 
 The stream carries export lines (``file_name``, ``line_no``,
 ``exported_at``, ``line``) with all lines of a file in the same micro-batch.
-Each micro-batch is parsed and judged file by file as in the batch load,
+Each micro-batch is parsed and checked file by file as in the batch load,
 reduced to the newest version of each (course, student, week) and merged
 into a table partitioned by week, where a key's row is replaced only by a
 newer version.  The merge keeps the newer of two versions, so replaying a

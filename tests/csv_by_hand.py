@@ -1,4 +1,4 @@
-"""A plain character-by-character CSV reader, used as the reference for the parser.
+"""A plain character-by-character CSV reader that the parser is checked against.
 
 Rules: commas outside double quotes split fields; a quote opens or closes a
 quoted section; inside quotes a doubled quote is one quote character; a
@@ -51,7 +51,7 @@ def _is_int(v: str) -> bool:
     return bool(INT_TEXT.fullmatch(v)) and -(2 ** 31) <= int(v.strip()) < 2 ** 31
 
 
-def judge_line(line: str) -> tuple[str | None, list]:
+def classify_line(line: str) -> tuple[str | None, list]:
     """(reason, 22 typed values) of an export data line under the load rules."""
     fields = split_line(line)
     if fields is None:

@@ -1,4 +1,4 @@
-"""The column-expression CSV parser against a character-by-character reference reader."""
+"""The column-expression CSV parser against a hand-written character-by-character reader."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import data_root, sf_dir
-from reference_csv import judge_line, split_line
+from csv_by_hand import classify_line, split_line
 from coursestats.functions.csv import csv_field_value, csv_fields, has_open_quote
 from coursestats.schema import LOG_COLUMN_NAMES
 from coursestats.sources.lines import parse_export_lines
@@ -19,7 +19,7 @@ TRICKY = [
 ]
 
 
-def test_split_matches_reference(spark):
+def test_split_matches_hand_written_reader(spark):
     df = spark.createDataFrame([(t,) for t in TRICKY], "line string")
     got = df.select(
         "line", has_open_quote("line").alias("open"),
@@ -62,7 +62,7 @@ def _check_parse(spark, lines_df):
     parsed = parse_export_lines(lines_df).collect()
     assert parsed, "no data lines"
     for row in parsed:
-        reason, values = judge_line(row.line)
+        reason, values = classify_line(row.line)
         assert row.reason == reason, (row.line, row.reason, reason)
         if reason is None:
             assert [row[c] for c in LOG_COLUMN_NAMES] == values, row.line

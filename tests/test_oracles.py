@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB running that SQL on the same tables."""
+"""Every job whose result SQL can state, compared with DuckDB running that SQL on the same tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def test_every_job_with_sql_is_covered():
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_result_sql(spark, name):
     data_dir = sf_dir("sf0.01")
     got = spark_rows(getattr(jobs, name)(spark, data_dir))
     want = duckdb_rows(_sql(name), data_dir)
