@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,19 +233,29 @@ NOTEBOOK_REPORTS = [
 
 
 def portal_report_notebook(
-    spark: SparkSession, logs: DataFrame, departments: DataFrame, ws: Workspace
+    spark: SparkSession,
+    logs: DataFrame,
+    departments: DataFrame,
+    ws: Workspace,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run every notebook report and write each result to its own table.
 
-    Each report is written by Spark straight to its table; only its row
-    count comes back.  Returns one row per report: ``report``, ``n_rows``
-    and the ``table`` holding the result.
+    The reports are independent, so up to ``parallel`` of them are submitted
+    at once from a small thread pool and Spark schedules their jobs side by
+    side.  Each result is written by Spark straight to its table; only its
+    row count comes back.  Returns one row per report, in notebook order:
+    ``report``, ``n_rows`` and the ``table`` holding the result.
     """
     tables = {"logs": logs, "departments": departments}
-    summary = []
-    for name, report, needs in NOTEBOOK_REPORTS:
+
+    def run(item):
+        name, report, needs = item
         result = report(*[tables[t] for t in needs])
         table = ws.table(f"report_{name}")
         stored = replace_table(result, table, ws.new_location(f"report_{name}"))
-        summary.append((name, stored.count(), table))
+        return name, stored.count(), table
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        summary = list(pool.map(run, NOTEBOOK_REPORTS))
     return spark.createDataFrame(summary, "report string, n_rows long, table string")
