@@ -411,3 +411,13 @@ def portal_report_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     return pipelines.portal_report_notebook(
         spark, _logs(spark, data_dir), _depts(spark, data_dir), ws)
+
+
+def course_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students, graded students, students per grade and mean grade per course."""
+    return activity.course_grade_summary(_logs(spark, data_dir))
+
+
+def department_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct students per department by funding type."""
+    return activity.department_funding_mix(_logs(spark, data_dir), _depts(spark, data_dir))

@@ -659,3 +659,84 @@ def avg_column_consistency(logs: DataFrame, tolerance: float = 0.005 + 1e-9) ->
         "agree_share",
         F.when(F.col("n_checked") > 0, F.col("n_agree") / F.col("n_checked")),
     )
+
+
+def course_grade_summary(logs: DataFrame) -> DataFrame:
+    """Per course: students, graded students, students per grade and the exact mean grade.
+
+    A student counts once per grade they hold in the course; the mean is over
+    distinct (student, grade) pairs with grades '2'-'5', rounded to two
+    decimals with halves to even, NULL when nobody is graded.
+    """
+    rows = logs.where(_not_null("courseid", "userid"))
+    students = rows.groupBy("courseid").agg(F.count_distinct("userid").alias("students"))
+    graded = (
+        rows.where(F.col("namer_level").isin(*VALID_GRADES))
+        .select("courseid", "userid", "namer_level")
+        .distinct()
+    )
+    per_grade = graded.groupBy("courseid").agg(
+        F.count_distinct("userid").alias("graded_students"),
+        *[F.count_if(F.col("namer_level") == g).alias(f"grade_{g}") for g in VALID_GRADES],
+        F.sum(F.col("namer_level").cast("int")).alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    joined = students.join(per_grade, "courseid", "left")
+    return joined.select(
+        "courseid", "students",
+        F.coalesce("graded_students", F.lit(0)).alias("graded_students"),
+        *[F.coalesce(f"grade_{g}", F.lit(0)).alias(f"grade_{g}") for g in VALID_GRADES],
+        mean_to_two_places("_s", "_n").alias("avg_grade"),
+    )
+
+
+COURSE_GRADE_SUMMARY_SQL = f"""
+WITH s AS (SELECT courseid, count(DISTINCT userid) AS students FROM user_logs
+           WHERE courseid IS NOT NULL AND userid IS NOT NULL GROUP BY courseid),
+g AS (SELECT DISTINCT courseid, userid, namer_level FROM user_logs
+      WHERE courseid IS NOT NULL AND userid IS NOT NULL
+        AND namer_level IN ('2', '3', '4', '5')),
+p AS (SELECT courseid, count(DISTINCT userid) AS graded_students,
+             count(*) FILTER (WHERE namer_level = '2') AS grade_2,
+             count(*) FILTER (WHERE namer_level = '3') AS grade_3,
+             count(*) FILTER (WHERE namer_level = '4') AS grade_4,
+             count(*) FILTER (WHERE namer_level = '5') AS grade_5,
+             sum(CAST(namer_level AS INTEGER)) AS s, count(*) AS n
+      FROM g GROUP BY courseid)
+SELECT s.courseid, s.students::BIGINT AS students,
+       coalesce(p.graded_students, 0)::BIGINT AS graded_students,
+       coalesce(p.grade_2, 0)::BIGINT AS grade_2, coalesce(p.grade_3, 0)::BIGINT AS grade_3,
+       coalesce(p.grade_4, 0)::BIGINT AS grade_4, coalesce(p.grade_5, 0)::BIGINT AS grade_5,
+       {round2_sql("p.s", "p.n")} AS avg_grade
+FROM s LEFT JOIN p USING (courseid)
+"""
+
+
+def department_funding_mix(logs: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department name: distinct students, by funding type, and the fee-paying share.
+
+    A student with rows under both funding codes counts under each.
+    """
+    joined = with_department(
+        logs.where(F.col("userid").isNotNull()).select("depart", "userid", "name_osno"),
+        departments,
+    )
+    per_student = joined.groupBy("department_name", "userid").agg(
+        F.max(F.col("name_osno") == F.lit("1")).alias("_state"),
+        F.max(F.col("name_osno") == F.lit("2")).alias("_fee"),
+    )
+    return per_student.groupBy("department_name").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count_if(F.col("_state")).alias("state_funded"),
+        F.count_if(F.col("_fee")).alias("fee_paying"),
+    ).withColumn("fee_paying_share", F.col("fee_paying") / F.col("students"))
+
+
+DEPARTMENT_FUNDING_MIX_SQL = f"""
+SELECT d.department_name, count(DISTINCT l.userid)::BIGINT AS students,
+       count(DISTINCT l.userid) FILTER (WHERE l.name_osno = '1')::BIGINT AS state_funded,
+       count(DISTINCT l.userid) FILTER (WHERE l.name_osno = '2')::BIGINT AS fee_paying,
+       count(DISTINCT l.userid) FILTER (WHERE l.name_osno = '2') / count(DISTINCT l.userid)
+         AS fee_paying_share
+FROM {_JOIN_SQL} WHERE l.userid IS NOT NULL GROUP BY d.department_name
+"""
