@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coursestats.functions.numbers import decimal_comma_number, strict_int
 from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
-from coursestats.operators.tables import ConstraintViolation, violations
+from coursestats.operators.tables import ConstraintViolation, add_column_if_absent, violations
 from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS, USER_LOGS_COLUMNS
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
 
@@ -215,9 +215,7 @@ def add_depart_id(logs: DataFrame) -> DataFrame:
     Text that is not an integer in the 32-bit range fails the job.  A table
     that already has ``depart_id`` is returned unchanged.
     """
-    if "depart_id" in (c.lower() for c in logs.columns):
-        return logs
-    return logs.withColumn("depart_id", strict_int("depart", "department code"))
+    return add_column_if_absent(logs, "depart_id", strict_int("depart", "department code"))
 
 
 def normalize_avg_columns(logs: DataFrame) -> DataFrame:

@@ -171,7 +171,15 @@ def test_initial_load_reports_counts(spark, ws):
         "department_name = 'АиМ'").count() == 2
 
 
-def test_strict_casts_fail_on_bad_text(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
+def ansi(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_strict_casts_fail_on_bad_text(spark, ansi):
     ok = spark.createDataFrame([(" 7",), ("+7",), ("07",), (None,)], "v string")
     assert [r[0] for r in ok.select(strict_int("v")).collect()] == [7, 7, 7, None]
     for bad in ("x", "7.0", "", "2147483648"):
