@@ -17,19 +17,26 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursestats.operators.joins import bounded_broadcast, enriched_logs
 from coursestats.operators.tables import (
     append_table,
+    create_partitioned_table_if_absent,
     create_table_if_absent,
     enforce,
     replace_table,
+    upsert_partitions,
 )
 from coursestats.plans import loading, reports
-from coursestats.schema import LOG_COLUMN_NAMES, user_logs_schema
+from coursestats.schema import (
+    LOG_COLUMN_NAMES,
+    NULL_WEEK_PARTITION,
+    WEEK_PARTITION,
+    user_logs_schema,
+)
 from coursestats.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -130,33 +137,83 @@ def append_user_logs(spark: SparkSession, lines: DataFrame, table: str, ws: Work
     return spark.table(table)
 
 
+def week_partition() -> Column:
+    """The week partition of a row: its week, or a fixed value when the week is NULL."""
+    return F.coalesce(F.col("num_week"), F.lit(NULL_WEEK_PARTITION))
+
+
+def is_week_partitioned(spark: SparkSession, table: str) -> bool:
+    """True when ``table`` is partitioned by the week partition column."""
+    return any(c.isPartition and c.name == WEEK_PARTITION
+               for c in spark.catalog.listColumns(table))
+
+
+def _merge_into_weeks(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """New rows of the touched week partitions: current rows, upserted with the export rows."""
+    versions = loading.latest_versions(updates)
+    kept = current.join(versions.select(*loading.KEY_COLUMNS), loading.KEY_COLUMNS, "left_anti")
+    keyless = updates.where(
+        F.col("courseid").isNull() | F.col("userid").isNull() | F.col("num_week").isNull())
+    cols = [*LOG_COLUMN_NAMES, WEEK_PARTITION]
+    return (kept.select(*cols)
+            .unionByName(versions.withColumn(WEEK_PARTITION, week_partition()).select(*cols))
+            .unionByName(keyless.select(*cols)))
+
+
+def _store_by_week(spark: SparkSession, rows: DataFrame, table: str, ws: Workspace) -> None:
+    """Write ``rows`` partitioned by week to a new folder and make ``table`` that table.
+
+    Only the catalog entry of an external table is dropped and recreated;
+    its old files stay where they are.
+    """
+    location = ws.new_location("user_logs")
+    rows.withColumn(WEEK_PARTITION, week_partition()).write.partitionBy(
+        WEEK_PARTITION).mode("errorifexists").parquet(location)
+    schema = spark.read.parquet(location).schema
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_partitioned_table_if_absent(spark, table, schema, WEEK_PARTITION, location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 def merge_exports_into(
     spark: SparkSession, lines: DataFrame, table: str, ledger: str, ws: Workspace
 ) -> DataFrame:
     """Upsert the export files not yet merged into ``table`` and record them.
 
-    The merged table is written as a new version and the table is pointed at
-    it only after the write succeeded.  Files already recorded in ``ledger``
-    are skipped, so running the merge again with the same exports leaves the
-    table as it is.
+    The first merge writes the merged table partitioned by week; later
+    merges rewrite only the week partitions that the new export rows touch,
+    each into a new folder that its partition is pointed at after the write
+    succeeded.  Files already recorded in ``ledger`` are skipped, so running
+    the merge again with the same exports leaves the table as it is.
+    Returns the 22 activity columns of the table.
     """
     create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.new_location("merge_ledger"))
     todo = pending_files(spark, lines, ledger)
-    if not todo:
-        return spark.table(table)
-    names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
-    new_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-    status = loading._materialise_small(loading.export_file_status(new_lines))
-    merged = loading.merge_export_corrections(spark.table(table), new_lines, status)
-    result = replace_table(merged, table, ws.new_location("user_logs"))
-    batch_id = uuid.uuid4().hex
-    status.select(
-        "file_name", "exported_at",
-        F.when(F.col("accepted"), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
-        F.lit(batch_id).alias("batch_id"),
-        F.col("data_lines").cast("long").alias("n_rows"),
-    ).coalesce(1).write.insertInto(ledger)
-    return result
+    if todo:
+        names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
+        new_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
+        status = loading._materialise_small(loading.export_file_status(new_lines))
+        managed = spark.catalog.getTable(table).tableType == "MANAGED"
+        if is_week_partitioned(spark, table):
+            updates = loading.accepted_export_rows(new_lines, status).withColumn(
+                WEEK_PARTITION, week_partition()).checkpoint(eager=True)
+            upsert_partitions(updates, table, WEEK_PARTITION, _merge_into_weeks,
+                              ws.new_location("user_logs"))
+        elif managed:
+            merged = loading.merge_export_corrections(spark.table(table), new_lines, status)
+            replace_table(merged, table, ws.new_location("user_logs"))
+        else:
+            merged = loading.merge_export_corrections(spark.table(table), new_lines, status)
+            _store_by_week(spark, merged, table, ws)
+        batch_id = uuid.uuid4().hex
+        status.select(
+            "file_name", "exported_at",
+            F.when(F.col("accepted"), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
+            F.lit(batch_id).alias("batch_id"),
+            F.col("data_lines").cast("long").alias("n_rows"),
+        ).coalesce(1).write.insertInto(ledger)
+    return spark.table(table).select(*LOG_COLUMN_NAMES)
 
 
 def reload_departments(

@@ -55,6 +55,11 @@ EXCELLENT_GRADE = "5"
 # Funding codes of name_osno and how reports show them: 1 state-funded, 2 fee-paying.
 FUNDING_LABELS: dict[str, str] = {"1": "бюджет", "2": "контракт"}
 
+# Tables kept by week are partitioned on this column: the week, or the value
+# below for rows without a week (weeks are small positive numbers).
+WEEK_PARTITION = "week_part"
+NULL_WEEK_PARTITION = -2147483648
+
 # Labels of the two load counts.
 DEPARTMENTS_LOADED = "Departments loaded:"
 USER_LOGS_UPDATED = "User logs updated:"

@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursestats.operators.joins import with_department
 from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
+from coursestats.schema import NULL_WEEK_PARTITION
 from coursestats.workspace import Workspace
 
-# Partition value standing for a NULL week (weeks are small positive numbers).
-NULL_WEEK_PARTITION = -2147483648
 
 KEYS = ["department_name", "num_week", "userid"]
 

@@ -255,3 +255,25 @@ def test_append_keeps_existing_rows_and_files(spark, ws):
     after = pipelines.append_user_logs(spark, second, table, ws)
     assert after.count() == 3
     assert files_before <= set(after.inputFiles())
+
+
+def test_later_merges_rewrite_only_touched_weeks(spark, ws):
+    table, ledger = ws.table("user_logs"), ws.table("ledger")
+    start = loading.load_log_exports(lines_df(spark, [("s.csv", T1, [
+        log_line(1, 10, 19, 1), log_line(3, 3, 17, 3), log_line(4, 4, "", 4)])]))
+    replace_table(start.select(*LOG_COLUMN_NAMES), table, ws.new_location("user_logs"))
+    first = lines_df(spark, [("a.csv", T1, [log_line(1, 10, 19, 50)])])
+    pipelines.merge_exports_into(spark, first, table, ledger, ws)
+    assert pipelines.is_week_partitioned(spark, table)
+    week17 = set(spark.table(table).where("week_part = 17").inputFiles())
+    second = lines_df(spark, [("a.csv", T1, [log_line(1, 10, 19, 50)]),
+                              ("b.csv", T2, [log_line(1, 10, 19, 60), log_line(2, 20, 20, 7),
+                                             log_line("", 12, 20, 5)])])
+    got = pipelines.merge_exports_into(spark, second, table, ledger, ws)
+    rows = sorted(((r.courseid, r.userid, r.num_week, r.s_all) for r in got.collect()), key=str)
+    assert rows == sorted([(1, 10, 19, 60), (3, 3, 17, 3), (4, 4, None, 4), (2, 20, 20, 7),
+                           (None, 12, 20, 5)], key=str)
+    assert set(spark.table(table).where("week_part = 17").inputFiles()) == week17
+    again = pipelines.merge_exports_into(spark, second, table, ledger, ws)
+    assert sorted((tuple(r) for r in again.collect()), key=str) == sorted(
+        (tuple(r) for r in got.collect()), key=str)
