@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 KEY_COLUMNS = ["courseid", "userid", "num_week"]
 
 
-def _materialise_small(df: DataFrame) -> DataFrame:
+def materialise_small(df: DataFrame) -> DataFrame:
     """Compute a small derived table once and cut its lineage.
 
     The result is stored in the session's checkpoint folder, so later jobs
@@ -85,7 +85,7 @@ def accepted_export_rows(lines: DataFrame, status: DataFrame | None = None) -> D
     so the lines are never shuffled.
     """
     if status is None:
-        status = _materialise_small(export_file_status(lines))
+        status = materialise_small(export_file_status(lines))
     good_files = status.where(F.col("accepted")).select("file_name")
     good_files = bounded_broadcast(good_files, BROADCAST_ROW_LIMIT)
     parsed = parse_export_lines(lines)
@@ -161,7 +161,7 @@ def merge_export_corrections(
     in the keyed anti-join.
     """
     if status is None:
-        status = _materialise_small(export_file_status(lines))
+        status = materialise_small(export_file_status(lines))
     # Staged once: the parsed rows feed the versions, their keys and the
     # keyless rows, and the table is replaced only from staged input.
     rows = accepted_export_rows(lines, status).checkpoint(eager=True)

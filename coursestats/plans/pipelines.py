@@ -107,7 +107,7 @@ def incremental_export_load(
         batch_id = uuid.uuid4().hex
         names = spark.createDataFrame([(f,) for f, _ in batch], "file_name string")
         batch_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        status = loading._materialise_small(loading.export_file_status(batch_lines))
+        status = loading.materialise_small(loading.export_file_status(batch_lines))
         rows = loading.load_log_exports(batch_lines, status).withColumn(
             "batch_id", F.lit(batch_id))
         spark_columns = spark.table(target).columns
@@ -193,7 +193,7 @@ def merge_exports_into(
     if todo:
         names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
         new_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        status = loading._materialise_small(loading.export_file_status(new_lines))
+        status = loading.materialise_small(loading.export_file_status(new_lines))
         managed = spark.catalog.getTable(table).tableType == "MANAGED"
         if is_week_partitioned(spark, table):
             updates = loading.accepted_export_rows(new_lines, status).withColumn(
@@ -251,7 +251,7 @@ def initial_portal_load(
     checks the load constraints, writes both tables, defines the enriched
     view and prints a ten-row preview of it.
     """
-    status = loading._materialise_small(loading.export_file_status(export_lines))
+    status = loading.materialise_small(loading.export_file_status(export_lines))
     loading.report_rejected_files(status)
     logs = loading.add_depart_id(
         loading.load_log_exports(export_lines, status).select(*LOG_COLUMN_NAMES))
