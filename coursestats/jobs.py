@@ -421,3 +421,8 @@ def course_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct students per department by funding type."""
     return activity.department_funding_mix(_logs(spark, data_dir), _depts(spark, data_dir))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export week, course-student keys found in the logs, the exports or both."""
+    return loading.export_reconciliation(_logs(spark, data_dir), _export_lines(spark, data_dir))

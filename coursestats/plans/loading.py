@@ -207,6 +207,38 @@ def late_export_rows(
     ).where(F.col("days_late") >= grace_days)
 
 
+def export_reconciliation(
+    logs: DataFrame, lines: DataFrame, status: DataFrame | None = None
+) -> DataFrame:
+    """Per week carried by the accepted exports: keys in the logs, in the exports, or both.
+
+    Keys are (course, student, week) with all parts non-NULL, counted once.
+    Only weeks that the accepted export files carry are compared (taken from
+    the small per-file status table), so log rows of other weeks are pruned
+    before the shuffle.  Output: ``num_week``, ``log_keys``, ``export_keys``,
+    ``in_both``, ``only_in_logs`` and ``only_in_exports``.
+    """
+    if status is None:
+        status = materialise_small(export_file_status(lines))
+    weeks = bounded_broadcast(
+        status.where(F.col("accepted")).select(F.explode("weeks").alias("num_week")).distinct())
+    keyed = F.col("courseid").isNotNull() & F.col("userid").isNotNull()
+    log_keys = (logs.where(keyed).join(weeks, "num_week", "left_semi")
+                .select(*KEY_COLUMNS).distinct().withColumn("_in_logs", F.lit(True)))
+    export_keys = (accepted_export_rows(lines, status).where(keyed & F.col("num_week").isNotNull())
+                   .select(*KEY_COLUMNS).distinct().withColumn("_in_exports", F.lit(True)))
+    both = log_keys.join(export_keys, KEY_COLUMNS, "full_outer")
+    in_logs = F.coalesce(F.col("_in_logs"), F.lit(False))
+    in_exports = F.coalesce(F.col("_in_exports"), F.lit(False))
+    return both.groupBy("num_week").agg(
+        F.count_if(in_logs).alias("log_keys"),
+        F.count_if(in_exports).alias("export_keys"),
+        F.count_if(in_logs & in_exports).alias("in_both"),
+        F.count_if(in_logs & ~in_exports).alias("only_in_logs"),
+        F.count_if(~in_logs & in_exports).alias("only_in_exports"),
+    )
+
+
 # ---------------------------------------------------------------- cleaning the logs
 
 def add_depart_id(logs: DataFrame) -> DataFrame:
@@ -423,3 +455,21 @@ UNION ALL SELECT 'departments', 'too_long', 'department_name',
     f"UNION ALL SELECT 'user_logs', 'too_long', '{c}', "
     f"count(*) FILTER (WHERE length({c}) > 255)::BIGINT FROM user_logs\n"
     for c in TEXT_COLUMNS)
+
+EXPORT_RECONCILIATION_SQL = f"""WITH {export_parse_sql()},
+weeks AS (SELECT DISTINCT num_week FROM accepted WHERE num_week IS NOT NULL),
+lk AS (SELECT DISTINCT courseid, userid, num_week FROM user_logs
+       WHERE courseid IS NOT NULL AND userid IS NOT NULL
+         AND num_week IN (SELECT num_week FROM weeks)),
+ek AS (SELECT DISTINCT courseid, userid, num_week FROM accepted
+       WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL),
+j AS (SELECT coalesce(lk.num_week, ek.num_week) AS num_week,
+             lk.courseid IS NOT NULL AS in_logs, ek.courseid IS NOT NULL AS in_exports
+      FROM lk FULL OUTER JOIN ek USING (courseid, userid, num_week))
+SELECT num_week, count(*) FILTER (WHERE in_logs)::BIGINT AS log_keys,
+       count(*) FILTER (WHERE in_exports)::BIGINT AS export_keys,
+       count(*) FILTER (WHERE in_logs AND in_exports)::BIGINT AS in_both,
+       count(*) FILTER (WHERE in_logs AND NOT in_exports)::BIGINT AS only_in_logs,
+       count(*) FILTER (WHERE in_exports AND NOT in_logs)::BIGINT AS only_in_exports
+FROM j GROUP BY num_week
+"""
