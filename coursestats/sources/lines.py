@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursestats.functions.csv import csv_field_value, csv_fields, has_open_quote
-from coursestats.functions.numbers import INT_TEXT_PATTERN, is_int_text
+from coursestats.functions.numbers import INT_TEXT_PATTERN
 from coursestats.schema import (
     INT_COLUMNS,
     LOG_COLUMN_NAMES,
