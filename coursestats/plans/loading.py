@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,27 @@ from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation, add_column_if_absent, violations
 from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS, USER_LOGS_COLUMNS
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
+from coursestats.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 KEY_COLUMNS = ["courseid", "userid", "num_week"]
 
 
+def stage_parsed_lines(lines: DataFrame) -> DataFrame:
+    """Parse a batch of export lines once, as a Parquet table in the shared checkpoint folder.
+
+    Used where the same batch feeds both the per-file status and the rows,
+    so the regular expressions run once per line.  A written table, unlike
+    ``checkpoint()``, does not carry the parse's derived-column constraints
+    into later plans.
+    """
+    spark = lines.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/coursestats-staged/{uuid.uuid4().hex}"
+    parse_export_lines(lines).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialise_small(df: DataFrame) -> DataFrame:
     """Compute a small derived table once and cut its lineage.
 
@@ -39,14 +55,17 @@ def materialise_small(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def export_file_status(lines: DataFrame) -> DataFrame:
+def export_file_status(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per export file: data lines, bad lines, acceptance and weeks carried.
 
     ``weeks`` lists the distinct non-NULL weeks of the file's good lines.  A
-    file with only a header has 0 data lines and is accepted.
+    file with only a header has 0 data lines and is accepted.  ``parsed`` is
+    the output of ``parse_export_lines`` over the same lines when the caller
+    has already staged it.
     """
     files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
-    parsed = parse_export_lines(lines.select("file_name", "line_no", "line"))
+    if parsed is None:
+        parsed = parse_export_lines(lines.select("file_name", "line_no", "line"))
     good = F.col("reason").isNull()
     stats = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -75,20 +94,24 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
     return export_file_status(lines).drop("weeks")
 
 
-def accepted_export_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def accepted_export_rows(
+    lines: DataFrame, status: DataFrame | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """Typed rows of every data line of the accepted export files.
 
     Output: ``file_name``, ``line_no``, ``exported_at`` and the 22 activity
     columns.  ``status`` is the per-file status table; when omitted it is
-    computed and materialised here.  Accepted files are selected with a
-    broadcast semi-join when the status table is within the broadcast bound,
-    so the lines are never shuffled.
+    computed and materialised here.  ``parsed`` is the staged output of
+    ``parse_export_lines`` over ``lines``, if the caller has one.  Accepted
+    files are selected with a broadcast semi-join when the status table is
+    within the broadcast bound, so the lines are never shuffled.
     """
     if status is None:
-        status = materialise_small(export_file_status(lines))
+        status = materialise_small(export_file_status(lines, parsed))
     good_files = status.where(F.col("accepted")).select("file_name")
     good_files = bounded_broadcast(good_files, BROADCAST_ROW_LIMIT)
-    parsed = parse_export_lines(lines)
+    if parsed is None:
+        parsed = parse_export_lines(lines)
     return parsed.join(good_files, "file_name", "left_semi").select(
         "file_name", "line_no", "exported_at", *LOG_COLUMN_NAMES
     )

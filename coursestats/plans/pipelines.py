@@ -107,8 +107,10 @@ def incremental_export_load(
         batch_id = uuid.uuid4().hex
         names = spark.createDataFrame([(f,) for f, _ in batch], "file_name string")
         batch_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        status = loading.materialise_small(loading.export_file_status(batch_lines))
-        rows = loading.load_log_exports(batch_lines, status).withColumn(
+        parsed = loading.stage_parsed_lines(batch_lines)
+        status = loading.materialise_small(loading.export_file_status(batch_lines, parsed))
+        rows = loading.accepted_export_rows(batch_lines, status, parsed).drop(
+            "exported_at").withColumn(
             "batch_id", F.lit(batch_id))
         spark_columns = spark.table(target).columns
         rows.select(*spark_columns).write.insertInto(target)

@@ -54,7 +54,9 @@ def _merge(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert_export_batch(batch: DataFrame, table: str, ws: Workspace) -> None:
     """Merge one micro-batch of export lines into the table of newest versions."""
-    rows = loading.accepted_export_rows(batch)
+    parsed = loading.stage_parsed_lines(batch)
+    status = loading.materialise_small(loading.export_file_status(batch, parsed))
+    rows = loading.accepted_export_rows(batch, status, parsed)
     keyed = rows.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull()
                        & F.col("num_week").isNotNull())
     # Materialised once: it is read to find the touched weeks and again to merge.
