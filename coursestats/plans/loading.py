@@ -169,7 +169,10 @@ def latest_export_rows(lines: DataFrame, status: DataFrame | None = None) -> Dat
 
 
 def merge_export_corrections(
-    logs: DataFrame, lines: DataFrame, status: DataFrame | None = None
+    logs: DataFrame,
+    lines: DataFrame,
+    status: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """``logs`` with the exports upserted by (course, student, week).
 
@@ -177,17 +180,19 @@ def merge_export_corrections(
     without one keep all their rows; export rows with a NULL key part are
     appended.
 
-    The parsed export rows are staged once in the checkpoint folder.
-    Exports carry a few recent weeks.  The weeks of the accepted files come
+    The export lines are parsed once into a staged table (or ``parsed`` is
+    used when the caller staged them).  Exports carry a few recent weeks.  The weeks of the accepted files come
     from the small per-file status table, so log rows of other weeks pass
     through without a shuffle; only rows of touched weeks meet the versions
     in the keyed anti-join.
     """
+    # Staged once: the parsed lines feed the file status, the versions, their
+    # keys and the keyless rows, and the table is replaced only from staged input.
+    if parsed is None:
+        parsed = stage_parsed_lines(lines)
     if status is None:
-        status = materialise_small(export_file_status(lines))
-    # Staged once: the parsed rows feed the versions, their keys and the
-    # keyless rows, and the table is replaced only from staged input.
-    rows = accepted_export_rows(lines, status).checkpoint(eager=True)
+        status = materialise_small(export_file_status(lines, parsed))
+    rows = accepted_export_rows(lines, status, parsed)
     versions = latest_versions(rows)
     touched = bounded_broadcast(
         status.where(F.col("accepted"))

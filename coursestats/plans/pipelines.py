@@ -195,19 +195,21 @@ def merge_exports_into(
     if todo:
         names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
         new_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        status = loading.materialise_small(loading.export_file_status(new_lines))
+        parsed = loading.stage_parsed_lines(new_lines)
+        status = loading.materialise_small(loading.export_file_status(new_lines, parsed))
         managed = spark.catalog.getTable(table).tableType == "MANAGED"
         if is_week_partitioned(spark, table):
-            updates = loading.accepted_export_rows(new_lines, status).withColumn(
-                WEEK_PARTITION, week_partition()).checkpoint(eager=True)
+            updates = loading.accepted_export_rows(new_lines, status, parsed).withColumn(
+                WEEK_PARTITION, week_partition())
             upsert_partitions(updates, table, WEEK_PARTITION, _merge_into_weeks,
                               ws.new_location("user_logs"))
-        elif managed:
-            merged = loading.merge_export_corrections(spark.table(table), new_lines, status)
-            replace_table(merged, table, ws.new_location("user_logs"))
         else:
-            merged = loading.merge_export_corrections(spark.table(table), new_lines, status)
-            _store_by_week(spark, merged, table, ws)
+            merged = loading.merge_export_corrections(
+                spark.table(table), new_lines, status, parsed)
+            if managed:
+                replace_table(merged, table, ws.new_location("user_logs"))
+            else:
+                _store_by_week(spark, merged, table, ws)
         batch_id = uuid.uuid4().hex
         status.select(
             "file_name", "exported_at",
@@ -253,10 +255,11 @@ def initial_portal_load(
     checks the load constraints, writes both tables, defines the enriched
     view and prints a ten-row preview of it.
     """
-    status = loading.materialise_small(loading.export_file_status(export_lines))
+    parsed = loading.stage_parsed_lines(export_lines)
+    status = loading.materialise_small(loading.export_file_status(export_lines, parsed))
     loading.report_rejected_files(status)
     logs = loading.add_depart_id(
-        loading.load_log_exports(export_lines, status).select(*LOG_COLUMN_NAMES))
+        loading.accepted_export_rows(export_lines, status, parsed).select(*LOG_COLUMN_NAMES))
     depts = loading.departments_from_lines(department_lines)
     enforce(loading.constraint_violations(depts, logs))
     logs_table, depts_table = ws.table("user_logs"), ws.table("departments")
