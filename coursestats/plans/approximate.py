@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursestats.operators.joins import with_department
+from coursestats.workspace import cut_lineage
 
 # Relative standard deviation of the distinct-count sketch; 5% is five of them.
 DISTINCT_RSD = 0.01
@@ -59,7 +60,7 @@ def approx_course_heavy_hitters(logs: DataFrame, min_share: float = 0.01) -> Dat
     than any sketch would, and the table of counts is materialised once.
     The total is the sum of that small table.
     """
-    counts = course_row_counts(logs).checkpoint(eager=True)
+    counts = cut_lineage(course_row_counts(logs))
     total = counts.agg(F.sum("est_rows").alias("n")).first()["n"] or 0
     return counts.where(F.col("est_rows") >= F.lit(min_share * total)).select(
         "courseid", F.col("est_rows").cast("long").alias("est_rows"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursestats.operators.joins import bounded_broadcast, with_department
+from coursestats.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +38,9 @@ def department_components(
     per department and are checkpointed every round.  A department without
     shared courses keeps its own id.
     """
-    members = department_courses(logs, departments).checkpoint(eager=True)
-    labels = departments.select(F.col("id").cast("long").alias("id"),
-                                F.col("id").cast("long").alias("label")).checkpoint(eager=True)
+    members = cut_lineage(department_courses(logs, departments))
+    labels = cut_lineage(departments.select(F.col("id").cast("long").alias("id"),
+                                            F.col("id").cast("long").alias("label")))
     for n in range(max_rounds):
         by_dept = bounded_broadcast(labels)
         course_label = (
@@ -50,10 +51,9 @@ def department_components(
             members.join(course_label, "courseid")
             .groupBy("dept_id").agg(F.min("course_label").alias("reached"))
         )
-        new = (
+        new = cut_lineage(
             labels.join(reached, labels["id"] == reached["dept_id"], "left")
             .select("id", F.least("label", F.coalesce("reached", "label")).alias("label"))
-            .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).count()

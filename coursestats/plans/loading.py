@@ -22,7 +22,7 @@ from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation, add_column_if_absent, violations
 from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS, USER_LOGS_COLUMNS
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
-from coursestats.workspace import checkpoint_root
+from coursestats.workspace import checkpoint_root, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def materialise_small(df: DataFrame) -> DataFrame:
     read it instead of recomputing it and a lost executor does not force the
     whole parse to run again.
     """
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 # ---------------------------------------------------------------- exports

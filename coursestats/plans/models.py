@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursestats.schema import COUNTER_COLUMNS, VALID_GRADES
+from coursestats.workspace import cut_lineage
 
 HOLDOUT_MODULUS = 5
 SEED = 7
@@ -109,7 +110,7 @@ def _fill(features: DataFrame) -> DataFrame:
     over the logs a single time and cuts the lineage.
     """
     filled = features.fillna(0.0, subset=_numeric_feature_columns())
-    return filled.checkpoint(eager=True)
+    return cut_lineage(filled)
 
 
 def grade_prediction(logs: DataFrame, num_trees: int = 30, max_depth: int = 6) -> DataFrame:
@@ -193,7 +194,7 @@ PROFILE_COLUMNS = ["total_events", "active_weeks", "mean_weekly_events", "sd_wee
 
 def student_activity_clusters(logs: DataFrame, k: int = 4) -> DataFrame:
     """Students grouped into ``k`` engagement patterns by k-means on their scaled profiles."""
-    profiles = student_activity_profiles(logs).checkpoint(eager=True)
+    profiles = cut_lineage(student_activity_profiles(logs))
     assembler = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursestats.operators.joins import with_department
 from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
 from coursestats.schema import NULL_WEEK_PARTITION
-from coursestats.workspace import Workspace
+from coursestats.workspace import Workspace, cut_lineage
 
 
 KEYS = ["department_name", "num_week", "userid"]
@@ -67,9 +67,8 @@ def start_weekly_department_activity(
     aggregates = student_week_aggregates(logs_stream, departments)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn(
-            "week_part", F.coalesce(F.col("num_week"), F.lit(NULL_WEEK_PARTITION))
-        ).checkpoint(eager=True)
+        updates = cut_lineage(batch.withColumn(
+            "week_part", F.coalesce(F.col("num_week"), F.lit(NULL_WEEK_PARTITION))))
         upsert_partitions(updates, table, "week_part", _replace_by_key,
                           ws.new_location("student_weeks"))
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
 from coursestats.plans import loading
 from coursestats.schema import LOG_COLUMN_NAMES, user_logs_schema
-from coursestats.workspace import Workspace
+from coursestats.workspace import Workspace, cut_lineage
 
 KEY_COLUMNS = loading.KEY_COLUMNS
 VERSION_COLUMNS = LOG_COLUMN_NAMES + ["file_name", "exported_at", "line_no"]
@@ -60,7 +60,7 @@ def upsert_export_batch(batch: DataFrame, table: str, ws: Workspace) -> None:
     keyed = rows.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull()
                        & F.col("num_week").isNotNull())
     # Materialised once: it is read to find the touched weeks and again to merge.
-    updates = newest_per_key(keyed).checkpoint(eager=True)
+    updates = cut_lineage(newest_per_key(keyed))
     upsert_partitions(updates, table, "num_week", _merge, ws.new_location("export_versions"))
 
 
