@@ -58,3 +58,52 @@ def test_top_per_department_limits_before_the_shuffle(tables):
     logs, depts = tables
     p = plan(activity.top_students_per_department(logs, depts))
     assert "WindowGroupLimit" in p
+
+
+def _shuffle_inputs(node, found):
+    """Collect, for every hash shuffle in the plan, the first operator below it."""
+    name = node.nodeName()
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    if name == "Exchange" and "hashpartitioning" in node.toString():
+        below = children[0]
+        while below.nodeName() in ("Project", "Filter") or below.nodeName().startswith(
+                "WholeStageCodegen") or below.nodeName() == "InputAdapter":
+            below = below.children().apply(0)
+        found.append(below.nodeName())
+    for child in children:
+        _shuffle_inputs(child, found)
+    return found
+
+
+def _static_plan(df):
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+REPORTS_AND_ANALYTICS = [
+    name for name in (
+        "courses_per_department", "shared_course_count", "shared_course_departments",
+        "grade_distribution", "most_active_student", "weekly_avg_events",
+        "top_department_excellent", "peak_week_by_funding", "departments_per_course",
+        "most_shared_course_avg_grade", "weekly_activity_by_department",
+        "department_course_students", "grade_distribution_by_department",
+        "top_students_per_department", "department_peak_week", "activity_rollup",
+        "course_department_share", "course_weekly_engagement", "peak_week_per_course",
+        "top_courses_by_activity", "week_over_week_change", "assessment_dates",
+        "student_course_totals", "inactive_student_courses", "cumulative_activity",
+        "missing_weeks", "student_department_changes", "grade_by_funding",
+        "mean_activity_by_grade", "ungraded_enrollments", "weekly_funding_activity",
+        "grain_violations", "course_grade_summary", "department_funding_mix",
+    )
+]
+
+
+@pytest.mark.parametrize("name", REPORTS_AND_ANALYTICS)
+def test_fact_rows_are_combined_before_every_shuffle(tables, name):
+    logs, depts = tables
+    fn = getattr(reports, name, None) or getattr(activity, name)
+    n_args = fn.__code__.co_argcount - len(fn.__defaults__ or ())
+    df = fn(logs, depts) if n_args == 2 else fn(logs)
+    inputs = _shuffle_inputs(_static_plan(df), [])
+    allowed = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
+    assert inputs and all(n in allowed for n in inputs), inputs
