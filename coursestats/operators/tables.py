@@ -161,11 +161,21 @@ def upsert_partitions(
     merged = merge(current, updates)
     columns = spark.table(table).columns
     merged.select(*columns).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
-    for value in touched:
-        spec = f"`{partition_col}` = {value!r}" if isinstance(value, str) else (
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def spec(value) -> str:
+        return f"`{partition_col}` = {value!r}" if isinstance(value, str) else (
             f"`{partition_col}` = {value}")
-        path = f"{location.rstrip('/')}/{partition_col}={value}"
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{path}'")
+
+    def path(value) -> str:
+        return f"{location.rstrip('/')}/{partition_col}={value}"
+
+    new = [v for v in touched if f"{partition_col}={v}" not in existing]
+    if new:
+        specs = " ".join(f"PARTITION ({spec(v)}) LOCATION '{path(v)}'" for v in new)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    for value in touched:
+        if value not in new:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec(value)}) SET LOCATION '{path(value)}'")
     spark.catalog.refreshTable(table)
     return touched
