@@ -65,3 +65,36 @@ def test_weekly_department_activity_restart_equals_batch(spark):
     got = spark_rows(department_activity.weekly_department_activity(spark, table))
     want = spark_rows(activity.weekly_activity_by_department(logs, depts))
     assert_same_rows(got, want)
+
+
+def test_replayed_export_batch_changes_nothing(spark):
+    data = sf_dir("sf0.001")
+    lines = spark.read.parquet(os.path.join(data, "export_lines.parquet"))
+    ws = Workspace(spark, root=tempfile.mkdtemp(prefix="coursestats-replay-"))
+    table = ws.table("versions")
+    from coursestats.operators.tables import create_partitioned_table_if_absent
+    create_partitioned_table_if_absent(spark, table, exports.versions_schema(), "num_week",
+                                       ws.new_location("versions"))
+    exports.upsert_export_batch(lines, table, ws)
+    once = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
+    exports.upsert_export_batch(lines, table, ws)
+    twice = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
+    assert once == twice
+
+
+def test_replayed_activity_batch_changes_nothing(spark):
+    data = sf_dir("sf0.001")
+    logs = spark.read.parquet(os.path.join(data, "user_logs.parquet"))
+    depts = spark.read.parquet(os.path.join(data, "departments.parquet"))
+    ws = Workspace(spark, root=tempfile.mkdtemp(prefix="coursestats-replay-"))
+    table = ws.table("student_weeks")
+    from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
+    create_partitioned_table_if_absent(spark, table, department_activity.STUDENT_WEEKS_SCHEMA,
+                                       "week_part", ws.new_location("student_weeks"))
+    batch = department_activity.student_week_aggregates(logs, depts).withColumn(
+        "week_part", F.coalesce(F.col("num_week"), F.lit(-2147483648)))
+    for _ in range(2):
+        upsert_partitions(batch, table, "week_part", department_activity._replace_by_key,
+                          ws.new_location("student_weeks"))
+    got = spark_rows(department_activity.weekly_department_activity(spark, table))
+    assert_same_rows(got, spark_rows(activity.weekly_activity_by_department(logs, depts)))
