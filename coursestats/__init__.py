@@ -19,7 +19,9 @@ Packages:
 * ``coursestats.streaming`` - incremental versions of the ingest and the
   weekly department activity.
 * ``coursestats.jobs`` - one entry point per job, taking a session and the
-  folder that holds the tables.
+  folder that holds the tables; ``python -m coursestats`` runs one of them.
+* ``coursestats.workspace`` - the folder and catalog database a job run owns
+  for the tables it writes, under the session's checkpoint folder.
 """
 
 __version__ = "0.1.0"
