@@ -80,7 +80,8 @@ def violations(
 
     Rules: ``null_key`` and ``duplicate_key`` on ``key`` (every row of a
     repeated key counts), ``null_value`` on each ``not_null`` column and
-    ``too_long`` on each ``max_length`` column (over ``limit`` code points).
+    ``too_long`` on each ``max_length`` column (over ``limit`` code points of
+    its text form).
     One pass counts the row rules; repeated keys take one aggregation whose
     output is one row per repeated key.
     """
@@ -90,7 +91,7 @@ def violations(
     for c in not_null:
         checks.append(("null_value", c, F.count_if(F.col(c).isNull())))
     for c in max_length:
-        checks.append(("too_long", c, F.count_if(F.length(F.col(c)) > limit)))
+        checks.append(("too_long", c, F.count_if(F.length(F.col(c).cast("string")) > limit)))
     counts = df.agg(*[agg.alias(f"_c{i}") for i, (_, _, agg) in enumerate(checks)]) if checks else None
     rows = []
     if counts is not None:

@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from coursestats.functions.numbers import decimal_comma_number, strict_int
 from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation, add_column_if_absent, violations
-from coursestats.schema import AVG_COLUMNS, LOG_COLUMN_NAMES, TEXT_COLUMNS, USER_LOGS_COLUMNS
+from coursestats.schema import (
+    AVG_COLUMNS,
+    LENGTH_CHECKED_COLUMNS,
+    LOG_COLUMN_NAMES,
+    USER_LOGS_COLUMNS,
+)
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
 from coursestats.workspace import checkpoint_root, cut_lineage
 
@@ -305,7 +310,7 @@ def constraint_violations(departments: DataFrame, logs: DataFrame) -> DataFrame:
     """Rows breaking the load constraints of both tables, one row per rule and column."""
     dept = violations(departments, "departments", key="id", not_null=["department_name"],
                       max_length=["department_name"])
-    text = violations(logs, "user_logs", max_length=TEXT_COLUMNS)
+    text = violations(logs, "user_logs", max_length=LENGTH_CHECKED_COLUMNS)
     return dept.unionByName(text)
 
 
@@ -481,8 +486,8 @@ UNION ALL SELECT 'departments', 'too_long', 'department_name',
   count(*) FILTER (WHERE length(department_name) > 255)::BIGINT FROM departments
 """ + "".join(
     f"UNION ALL SELECT 'user_logs', 'too_long', '{c}', "
-    f"count(*) FILTER (WHERE length({c}) > 255)::BIGINT FROM user_logs\n"
-    for c in TEXT_COLUMNS)
+    f"count(*) FILTER (WHERE length(CAST({c} AS VARCHAR)) > 255)::BIGINT FROM user_logs\n"
+    for c in LENGTH_CHECKED_COLUMNS)
 
 EXPORT_RECONCILIATION_SQL = f"""WITH {export_parse_sql()},
 weeks AS (SELECT DISTINCT num_week FROM accepted WHERE num_week IS NOT NULL),
