@@ -107,3 +107,35 @@ def test_fact_rows_are_combined_before_every_shuffle(tables, name):
     inputs = _shuffle_inputs(_static_plan(df), [])
     allowed = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
     assert inputs and all(n in allowed for n in inputs), inputs
+
+
+def _find(node, name):
+    if node.nodeName() == name:
+        return node
+    for i in range(node.children().size()):
+        hit = _find(node.children().apply(i), name)
+        if hit is not None:
+            return hit
+    return None
+
+
+def _has_hash_shuffle(node) -> bool:
+    """A hash shuffle on this side of the plan; small broadcast build sides are not looked into."""
+    if node.nodeName() == "BroadcastExchange":
+        return False
+    if node.nodeName() == "Exchange" and "hashpartitioning" in node.toString():
+        return True
+    return any(_has_hash_shuffle(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_merge_passes_untouched_weeks_without_a_shuffle(spark, tables):
+    from coursestats.plans import loading
+
+    logs, _ = tables
+    lines = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "export_lines.parquet"))
+    merged = loading.merge_export_corrections(logs, lines)
+    union = _find(_static_plan(merged), "Union")
+    untouched = union.children().apply(0)
+    assert not _has_hash_shuffle(untouched)
+    assert any(_has_hash_shuffle(union.children().apply(i))
+               for i in range(1, union.children().size()))
