@@ -6,17 +6,13 @@ bounded by the size of the department dimension times the number of courses.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursestats.operators.components import connected_components
 from coursestats.operators.joins import bounded_broadcast, with_department
 from coursestats.workspace import cut_lineage
 
-log = logging.getLogger(__name__)
-
-
 def department_courses(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct (dept_id, courseid) pairs among joined rows with a course."""
     joined = with_department(
@@ -26,42 +22,20 @@ def department_courses(logs: DataFrame, departments: DataFrame) -> DataFrame:
     return joined.select("dept_id", "courseid").distinct()
 
 
-def department_components(
-    logs: DataFrame, departments: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def department_components(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Connected groups of departments that share courses, labelled by their smallest id.
 
-    Label propagation: every course takes the smallest label of its
-    departments, every department the smallest label of its courses, until no
-    label changes.  Each round is two small aggregations over the membership
-    table, which is materialised once; labels live in a table with one row
-    per department and are checkpointed every round.  A department without
+    Within each course every department is linked to the smallest one, which
+    joins the same departments as linking all pairs.  A department without
     shared courses keeps its own id.
     """
     members = cut_lineage(department_courses(logs, departments))
-    labels = cut_lineage(departments.select(F.col("id").cast("long").alias("id"),
-                                            F.col("id").cast("long").alias("label")))
-    for n in range(max_rounds):
-        by_dept = bounded_broadcast(labels)
-        course_label = (
-            members.join(by_dept, members["dept_id"] == by_dept["id"])
-            .groupBy("courseid").agg(F.min("label").alias("course_label"))
-        )
-        reached = (
-            members.join(course_label, "courseid")
-            .groupBy("dept_id").agg(F.min("course_label").alias("reached"))
-        )
-        new = cut_lineage(
-            labels.join(reached, labels["id"] == reached["dept_id"], "left")
-            .select("id", F.least("label", F.coalesce("reached", "label")).alias("label"))
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        log.warning("department components did not settle after %d rounds", max_rounds)
+    first = members.groupBy("courseid").agg(F.min("dept_id").alias("first_id"))
+    components = connected_components(members.join(first, "courseid"), "dept_id", "first_id")
+    labels = cut_lineage(
+        departments.select(F.col("id").cast("long").alias("id"))
+        .join(components, F.col("id") == F.col("node"), "left")
+        .select("id", F.coalesce("component", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     names = departments.select(F.col("id").cast("long").alias("id"), "department_name")
     return (

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from coursestats.schema import (
     USER_LOGS_COLUMNS,
 )
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
-from coursestats.workspace import checkpoint_root, cut_lineage
+from coursestats.workspace import cut_lineage, stored
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +41,7 @@ def stage_parsed_lines(lines: DataFrame) -> DataFrame:
     ``checkpoint()``, does not carry the parse's derived-column constraints
     into later plans.
     """
-    spark = lines.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/coursestats-staged/{uuid.uuid4().hex}"
-    parse_export_lines(lines).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stored(parse_export_lines(lines))
 
 
 def materialise_small(df: DataFrame) -> DataFrame:

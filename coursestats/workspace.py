@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local session) is one chosen under
-    the session's warehouse folder and set for the session.
+    Only a session in one local process may leave it unset; a folder under the
+    warehouse is then chosen.  On a cluster the machines would each write to
+    their own disk, so a missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(
+                f"set spark.checkpoint.dir to a folder that all machines share (master: {master})")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -33,6 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder and read back.
+
+    Unlike a checkpoint the rows are compressed, later reads take only the
+    columns they use, and their size is known to the optimiser.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/coursestats-staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder.
 
