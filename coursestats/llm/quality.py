@@ -31,7 +31,7 @@ RULES = {
     "mean_word_chars": (2.0, 15.0),
     "symbols_per_word": (0.0, 0.1),
     "stop_word_share": (0.02, 0.9),
-    "repeated_line_share": (0.0, 0.3),
+    "repeated_line_share": (0.0, 0.5),
     "repeated_word_share": (0.0, 0.5),
 }
 
@@ -100,4 +100,7 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     columns = documents.columns
     whole = documents.select(F.struct(*columns).alias("row"), "doc_id", "text")
     judged = judge_quality(whole.select(F.struct("row").alias("doc_id"), "text"))
-    return judged.where("kept").select("doc_id.row.*")
+    # A filter on a generated column stays above it; one on a plain column would be moved
+    # down and split the text again for every count that the rules use.
+    verdict = judged.select("doc_id", F.explode(F.array("kept")).alias("good"))
+    return verdict.where("good").select("doc_id.row.*")
