@@ -86,13 +86,15 @@ def fit_severity(rows: np.ndarray, places: np.ndarray, shares: np.ndarray, grade
         by_threshold = np.array([
             (lower[grades == k + 1].sum() - upper[grades == k].sum()) / count for k in range(top)])
         later = np.cumsum(by_threshold[::-1])[::-1]
+        # For logistic curves (upper - lower) is exactly this, also where both vanish.
+        by_score = (1 - edges[at, grades + 1] - edges[at, grades]) / count
         gradients = [
-            np.bincount(places, ((upper - lower) / count)[rows] * shares, FEATURES) + decay * weights,
+            np.bincount(places, by_score[rows] * shares, FEATURES) + decay * weights,
             np.concatenate((later[:1], later[1:] * gaps))]
         for i, (value, gradient) in enumerate(zip((weights, shape), gradients)):
             means[i] = 0.9 * means[i] + 0.1 * gradient
             squares[i] = 0.99 * squares[i] + 0.01 * gradient**2
-            value -= 0.1 * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
+            value -= 0.03 * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
     gaps = np.exp(shape[1:])
     return SeverityModel(weights, np.concatenate((shape[:1], shape[0] + np.cumsum(gaps))))
 
@@ -114,6 +116,21 @@ def severity_grades(rows: np.ndarray, places: np.ndarray, shares: np.ndarray, to
     return np.where(toxic == 1, 1 + np.searchsorted(limits, density, side="left"), 0)
 
 
+def telling_features(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which features differ in how often toxic and clean examples have them.
+
+    The difference must be three standard errors, with three examples at least; the
+    many others would only be learnt by heart.
+    """
+    flag = toxic[rows] == 1
+    inside = np.bincount(places[flag], minlength=FEATURES)
+    outside = np.bincount(places[~flag], minlength=FEATURES)
+    n_toxic, n_clean = max(1, (toxic == 1).sum()), max(1, (toxic == 0).sum())
+    share = (inside + outside) / len(toxic)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    return (inside + outside >= 3) & (np.abs(inside / n_toxic - outside / n_clean) >= 3 * error) & (error > 0)
+
+
 def train_severity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
     """Fit on at most ``max_rows`` rows of (text, toxic); features are made by Spark tasks."""
     sample = labelled.select("text", F.col("toxic").cast("int")).limit(max_rows).mapInPandas(
@@ -123,8 +140,7 @@ def train_severity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Se
     toxic = sample["toxic"].to_numpy()
     rows = np.repeat(np.arange(len(sample), dtype="int32"), sample["places"].map(len))
     places, shares = np.concatenate(sample["places"]), np.concatenate(sample["shares"])
-    # Features seen in fewer than three examples say little and would be learnt by heart.
-    known = (np.bincount(places, minlength=FEATURES) >= 3)[places]
+    known = telling_features(rows, places, toxic)[places]
     rows, places, shares = rows[known], places[known], shares[known]
     return fit_severity(rows, places, shares, severity_grades(rows, places, shares, toxic))
 
