@@ -16,13 +16,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: unquoted characters other than comma and quote, or quoted sections.
-_FIELD = r'(?:[^,"]|"(?:[^"]|"")*")*'
+# The repeats are possessive: they never give characters back, so the match needs no
+# stack and a field may be of any length.
+_FIELD = r'(?:[^,"]|"(?:[^"]|"")*+")*+'
 # Each match is a comma and the field after it.  The line is read with a comma
 # in front, so that every match is non-empty: an empty match would make the
 # scan skip a character and lose the field after a leading empty field.
 FIELDS_PATTERN = r",(" + _FIELD + ")"
 # A quoted section, capturing its inside.
-QUOTED_SECTION_PATTERN = r'"((?:[^"]|"")*)"'
+QUOTED_SECTION_PATTERN = r'"((?:[^"]|"")*+)"'
 
 
 def _col(c: str | Column) -> Column:

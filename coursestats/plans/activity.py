@@ -145,7 +145,8 @@ def activity_rollup(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Total events per department and course, department subtotals and a grand total.
 
     The logs are first summed per (department, course); the roll-up then runs
-    over that small table, so only one shuffle touches the logs.
+    over that small table, so only one shuffle touches the logs.  The grand
+    total is there even when no row joins a department.
     """
     joined = with_department(logs.select("depart", "courseid", "s_all"), departments)
     per_course = joined.groupBy("department_name", "courseid").agg(
@@ -154,10 +155,11 @@ def activity_rollup(logs: DataFrame, departments: DataFrame) -> DataFrame:
     rolled = per_course.rollup("department_name", "courseid").agg(
         F.sum("_events").cast("long").alias("total_events"), F.grouping_id().alias("_g")
     )
-    level = (F.when(F.col("_g") == 0, F.lit("course"))
-             .when(F.col("_g") == 1, F.lit("department"))
-             .otherwise(F.lit("all")))
-    return rolled.select(level.alias("level"), "department_name", "courseid", "total_events")
+    level = F.when(F.col("_g") == 0, F.lit("course")).otherwise(F.lit("department"))
+    total = per_course.agg(F.sum("_events").cast("long").alias("total_events"))
+    return rolled.where("_g < 3").select(
+        level.alias("level"), "department_name", "courseid", "total_events"
+    ).unionByName(total.select(F.lit("all").alias("level"), "total_events"), allowMissingColumns=True)
 
 
 ACTIVITY_ROLLUP_SQL = f"""

@@ -128,12 +128,13 @@ def rejected_files(status: DataFrame) -> DataFrame:
     return status.where(~F.col("accepted")).orderBy("exported_at", "file_name")
 
 
-def report_rejected_files(status: DataFrame, limit: int = 100) -> list[str]:
-    """Log the rejected export files (at most ``limit`` names) and return them."""
-    names = [r.file_name for r in rejected_files(status).select("file_name").limit(limit).collect()]
-    for name in names:
-        log.warning("export file rejected: %s", name)
-    return names
+def report_rejected_files(status: DataFrame) -> int:
+    """Log every rejected export file, one at a time, and return their number."""
+    count = 0
+    for row in rejected_files(status).select("file_name").toLocalIterator():
+        log.warning("export file rejected: %s", row.file_name)
+        count += 1
+    return count
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:
@@ -214,12 +215,6 @@ def merge_export_corrections(
             .unionByName(keyless))
 
 
-def iso_week_due_date(year: int, week) -> F.Column:
-    """The Monday after ISO week ``week`` of ``year`` ends; the week is due at 00:00 that day."""
-    first_monday = dt.date.fromisocalendar(year, 1, 1)
-    return F.date_add(F.lit(first_monday), week * F.lit(7))
-
-
 def late_export_rows(
     lines: DataFrame, year: int = 2026, grace_days: int = 7, status: DataFrame | None = None
 ) -> DataFrame:
@@ -228,12 +223,13 @@ def late_export_rows(
     The due time of ISO week w is 00:00 on the Monday after the week ends.
     Because it falls on midnight, the whole days from the due time to the
     export are the calendar days between the due date and the export date.
+    Days are counted in 64 bits, so any week number that parses is judged.
     """
     rows = accepted_export_rows(lines, status).where(F.col("num_week").isNotNull())
-    days = F.datediff(F.to_date(F.col("exported_at")), iso_week_due_date(year, F.col("num_week")))
-    return rows.select(
-        "file_name", "line_no", "num_week", "exported_at", days.cast("int").alias("days_late"),
-    ).where(F.col("days_late") >= grace_days)
+    first_monday = F.lit(dt.date.fromisocalendar(year, 1, 1))
+    days = F.datediff(F.to_date(F.col("exported_at")), first_monday) - 7 * F.col("num_week").cast("long")
+    return rows.where(days >= grace_days).select(
+        "file_name", "line_no", "num_week", "exported_at", days.cast("int").alias("days_late"))
 
 
 def export_reconciliation(

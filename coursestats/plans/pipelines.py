@@ -49,6 +49,9 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType(), False),
 ])
 
+# Where a merged row came from; NULL for rows that no export has replaced.
+ORIGIN = {"exported_at": "timestamp_ntz", "file_name": "string", "line_no": "bigint"}
+
 LOADED = "loaded"
 REJECTED = "rejected"
 
@@ -85,15 +88,14 @@ def incremental_export_load(
     ledger: str,
     ws: Workspace,
     files_per_batch: int = 16,
-    max_batches: int | None = None,
 ) -> DataFrame:
     """Append every export file not yet recorded, a batch of files at a time, in export order.
 
     Each file is parsed and checked alone: an accepted file's rows are
     appended, a rejected file adds none, and both are recorded in ``ledger``
-    after the rows are written.  A file recorded once is never read again.
-    ``max_batches`` stops early (as a crash would); running again finishes
-    the work and the result equals one uninterrupted run.
+    after the rows are written.  A file recorded once is never read again: each
+    batch names its files in a filter that reaches the scan.  After a stop,
+    running again finishes the work and the result equals one uninterrupted run.
 
     Returns the committed rows: ``file_name``, ``line_no`` and the 22 columns.
     """
@@ -101,12 +103,9 @@ def incremental_export_load(
     create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.new_location("ledger"))
     todo = pending_files(spark, lines, ledger)
     batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
-    for n, batch in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
+    for batch in batches:
         batch_id = uuid.uuid4().hex
-        names = spark.createDataFrame([(f,) for f, _ in batch], "file_name string")
-        batch_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
+        batch_lines = lines.where(F.col("file_name").isin([name for name, _ in batch]))
         parsed = loading.stage_parsed_lines(batch_lines)
         status = loading.materialise_small(loading.export_file_status(batch_lines, parsed))
         rows = loading.accepted_export_rows(batch_lines, status, parsed).drop(
@@ -122,8 +121,7 @@ def incremental_export_load(
             .alias("n_rows"),
         )
         entries.coalesce(1).write.insertInto(ledger)
-        for name in [r.file_name for r in status.where(~F.col("accepted")).collect()]:
-            log.warning("export file rejected: %s", name)
+        loading.report_rejected_files(status)
     return committed_rows(spark, target, ledger).select(
         "file_name", "line_no", *LOG_COLUMN_NAMES)
 
@@ -151,31 +149,55 @@ def is_week_partitioned(spark: SparkSession, table: str) -> bool:
 
 
 def _merge_into_weeks(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """New rows of the touched week partitions: current rows, upserted with the export rows."""
-    versions = loading.latest_versions(updates)
-    kept = current.join(versions.select(*loading.KEY_COLUMNS), loading.KEY_COLUMNS, "left_anti")
-    keyless = updates.where(
-        F.col("courseid").isNull() | F.col("userid").isNull() | F.col("num_week").isNull())
-    cols = [*LOG_COLUMN_NAMES, WEEK_PARTITION]
-    return (kept.select(*cols)
-            .unionByName(versions.withColumn(WEEK_PARTITION, week_partition()).select(*cols))
-            .unionByName(keyless.select(*cols)))
+    """New rows of the touched weeks: current rows, upserted with the export rows.
+
+    Rows that came from an export keep its time, file and line.  They compete with
+    the new rows, so the newest version wins whatever order files are merged in, and
+    a row without a full key replaces itself when its file is merged again.
+    """
+    columns = [*LOG_COLUMN_NAMES, *ORIGIN]
+    exported = current.where("file_name IS NOT NULL").select(*columns).unionByName(
+        updates.select(*columns))
+    full_key = " AND ".join(f"{c} IS NOT NULL" for c in loading.KEY_COLUMNS)
+    newest = (
+        exported.where(full_key).groupBy(*loading.KEY_COLUMNS)
+        .agg(F.max_by(F.struct(*columns), F.struct("exported_at", "line_no", "file_name")).alias("row"))
+        .select("row.*"))
+    kept = current.where("file_name IS NULL").join(
+        newest.select(*loading.KEY_COLUMNS), loading.KEY_COLUMNS, "left_anti")
+    keyless = exported.where(f"NOT ({full_key})").dropDuplicates(["file_name", "line_no"])
+    return kept.select(*columns).unionByName(newest).unionByName(keyless).withColumn(
+        WEEK_PARTITION, week_partition())
 
 
 def _store_by_week(spark: SparkSession, rows: DataFrame, table: str, ws: Workspace) -> None:
     """Write ``rows`` partitioned by week to a new folder and make ``table`` that table.
 
-    Only the catalog entry of an external table is dropped and recreated;
-    its old files stay where they are.
+    The new table is complete under its own name before the old entry goes and it
+    takes over; ``_finish_replacement`` completes that step after a stop.  The old
+    table's files stay where they are.
     """
     location = ws.new_location("user_logs")
     rows.withColumn(WEEK_PARTITION, week_partition()).write.partitionBy(
         WEEK_PARTITION).mode("errorifexists").parquet(location)
     schema = spark.read.parquet(location).schema
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    create_partitioned_table_if_absent(spark, table, schema, WEEK_PARTITION, location)
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
+    successor = _successor(table)
+    spark.sql(f"DROP TABLE IF EXISTS {successor}")
+    create_partitioned_table_if_absent(spark, successor, schema, WEEK_PARTITION, location)
+    spark.sql(f"ALTER TABLE {successor} RECOVER PARTITIONS")
+    spark.sql(f"DROP TABLE {table}")
+    _finish_replacement(spark, table)
+
+
+def _successor(table: str) -> str:
+    return f"{table[:-1]}_by_week`" if table.endswith("`") else f"{table}_by_week"
+
+
+def _finish_replacement(spark: SparkSession, table: str) -> None:
+    """Give a complete successor the name of ``table`` when that name is free."""
+    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(_successor(table)):
+        spark.sql(f"ALTER TABLE {_successor(table)} RENAME TO {table}")
+        spark.catalog.refreshTable(table)
 
 
 def merge_exports_into(
@@ -190,6 +212,7 @@ def merge_exports_into(
     the merge again with the same exports leaves the table as it is.
     Returns the 22 activity columns of the table.
     """
+    _finish_replacement(spark, table)
     create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.new_location("merge_ledger"))
     todo = pending_files(spark, lines, ledger)
     if todo:
@@ -203,13 +226,21 @@ def merge_exports_into(
                 WEEK_PARTITION, week_partition())
             upsert_partitions(updates, table, WEEK_PARTITION, _merge_into_weeks,
                               ws.new_location("user_logs"))
+        elif managed:
+            replace_table(
+                loading.merge_export_corrections(spark.table(table), new_lines, status, parsed),
+                table, ws.new_location("user_logs"))
         else:
-            merged = loading.merge_export_corrections(
-                spark.table(table), new_lines, status, parsed)
-            if managed:
-                replace_table(merged, table, ws.new_location("user_logs"))
-            else:
-                _store_by_week(spark, merged, table, ws)
+            updates = loading.accepted_export_rows(new_lines, status, parsed)
+            current = spark.table(table).select(*LOG_COLUMN_NAMES, *[
+                F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN.items()])
+            weeks = bounded_broadcast(status.where(F.col("accepted")).select(
+                F.explode("weeks").alias("num_week")).distinct())
+            columns = [*LOG_COLUMN_NAMES, *ORIGIN]
+            untouched = current.join(weeks, "num_week", "left_anti").select(*columns)
+            touched = current.join(weeks, "num_week", "left_semi").select(*columns)
+            merged = _merge_into_weeks(touched, updates).select(*columns)
+            _store_by_week(spark, untouched.unionByName(merged), table, ws)
         batch_id = uuid.uuid4().hex
         status.select(
             "file_name", "exported_at",

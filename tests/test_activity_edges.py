@@ -60,3 +60,10 @@ def test_inactive_pairs(logs):
 def test_grain_violations_counts_distinct_rows(logs):
     got = sorted(tuple(r) for r in activity.grain_violations(logs).collect())
     assert got == [(1, 10, 6, 2, 1)]
+
+
+def test_rollup_has_a_grand_total_without_any_joined_row(spark):
+    logs = spark.createDataFrame([], "depart string, courseid int, s_all int")
+    departments = spark.createDataFrame([(1, "A")], "id long, department_name string")
+    rows = activity.activity_rollup(logs, departments).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, None)]

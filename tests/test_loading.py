@@ -99,15 +99,25 @@ def test_late_rows_count_days_from_the_due_monday(spark):
     assert late == [("w19-late.csv", 7), ("w19-later.csv", 15)]
 
 
-def test_incremental_load_restarts_without_loss_or_repeats(spark, ws):
+def test_incremental_load_restarts_without_loss_or_repeats(spark, ws, monkeypatch):
     files = [(f"f{i}.csv", dt.datetime(2026, 5, 11 + i, 8, 0),
               [log_line(1, 100 + i, 19, i), log_line(2, 100 + i, 19, i)]) for i in range(5)]
     files.append(("bad.csv", dt.datetime(2026, 5, 13, 9, 0), ["1,2"]))
     lines = lines_df(spark, files)
     target, ledger = ws.table("loaded"), ws.table("ledger")
-    first = pipelines.incremental_export_load(spark, lines, target, ledger, ws,
-                                              files_per_batch=2, max_batches=1)
-    assert first.count() == 4
+    write_rows, calls = loading.accepted_export_rows, []
+
+    def stop_at_second_batch(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("disk gone")
+        return write_rows(*args)
+
+    monkeypatch.setattr(loading, "accepted_export_rows", stop_at_second_batch)
+    with pytest.raises(OSError):
+        pipelines.incremental_export_load(spark, lines, target, ledger, ws, files_per_batch=2)
+    monkeypatch.undo()
+    assert pipelines.committed_rows(spark, target, ledger).count() == 4
     done = pipelines.incremental_export_load(spark, lines, target, ledger, ws, files_per_batch=2)
     again = pipelines.incremental_export_load(spark, lines, target, ledger, ws, files_per_batch=2)
     want = sorted((r.file_name, r.line_no) for r in loading.load_log_exports(lines).collect())
@@ -277,3 +287,45 @@ def test_later_merges_rewrite_only_touched_weeks(spark, ws):
     again = pipelines.merge_exports_into(spark, second, table, ledger, ws)
     assert sorted((tuple(r) for r in again.collect()), key=str) == sorted(
         (tuple(r) for r in got.collect()), key=str)
+
+
+def start_table(spark, ws):
+    table = ws.table("user_logs")
+    start = loading.load_log_exports(lines_df(spark, [("s.csv", T1, [log_line(1, 10, 19, 1)])]))
+    replace_table(start.select(*LOG_COLUMN_NAMES), table, ws.new_location("user_logs"))
+    return table
+
+
+def test_an_older_export_merged_later_keeps_newer_values(spark, ws):
+    table, ledger = start_table(spark, ws), ws.table("ledger")
+    newer = lines_df(spark, [("b.csv", dt.datetime(2026, 5, 20), [log_line(1, 10, 19, 200)])])
+    older = lines_df(spark, [("a.csv", dt.datetime(2026, 5, 10), [log_line(1, 10, 19, 100)])])
+    pipelines.merge_exports_into(spark, newer, table, ledger, ws)
+    got = pipelines.merge_exports_into(spark, older, table, ledger, ws)
+    assert [r.s_all for r in got.collect()] == [200]
+
+
+def test_a_merge_repeated_after_a_lost_ledger_changes_nothing(spark, ws):
+    table = start_table(spark, ws)
+    lines = lines_df(spark, [("a.csv", T2, [log_line(1, 10, 19, 5), log_line("", 12, 19, 7)])])
+    once = pipelines.merge_exports_into(spark, lines, table, ws.table("ledger"), ws).collect()
+    again = pipelines.merge_exports_into(spark, lines, table, ws.table("other_ledger"), ws).collect()
+    assert len(once) == 2 and sorted(map(str, once)) == sorted(map(str, again))
+
+
+def test_very_long_fields_are_reported_and_do_not_end_the_session(spark):
+    long_text = "x" * 1_000_000
+    plain, quoted = log_line(1, 10, 19, 5), log_line(1, 11, 19, 5)
+    lines = lines_df(spark, [("a.csv", T1, [plain.rsplit(",", 1)[0] + "," + long_text,
+                                            quoted.rsplit(",", 1)[0] + ',"' + long_text + '"'])])
+    assert [r.reason for r in loading.quarantine_export_lines(lines).collect()] == ["too_long"] * 2
+
+
+def test_every_rejected_file_is_reported(spark):
+    lines = lines_df(spark, [(f"bad{i}.csv", T1, ["1,2"]) for i in range(150)])
+    assert loading.report_rejected_files(loading.export_file_status(lines)) == 150
+
+
+def test_a_huge_week_number_is_not_late(spark):
+    lines = lines_df(spark, [("a.csv", T1, [log_line(1, 10, 400_000_000, 5)])])
+    assert loading.late_export_rows(lines).collect() == []
