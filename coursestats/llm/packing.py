@@ -11,10 +11,8 @@ are the only difference from packing everything at once.
 from __future__ import annotations
 
 import base64
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,46 +23,20 @@ from coursestats.workspace import stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_ROWS = 40_000
-# Encoded words kept per task: about 100 MB.
-CACHED_WORDS = 400_000
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-class _SpacedWords(dict):
-    """Token ids of ' ' + word, encoded when first met."""
+def text_encoder(rank_file: str):
+    """A function from text to its token ids, for a byte-level BPE vocabulary given as a rank file."""
+    import tiktoken
 
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(" " + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
-class Encoder:
-    """Token ids of texts for a byte-level BPE vocabulary given as a rank file."""
-
-    def __init__(self, rank_file: str):
-        import tiktoken
-
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.spaced = _SpacedWords(self.encode)
-
-    def __call__(self, text: str) -> list[int]:
-        # The split never joins text across a single space that follows a
-        # non-space, so words can be encoded one by one unless white space repeats.
-        if re.search(r"\s\s", text):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + list(chain.from_iterable(map(self.spaced.__getitem__, rest)))
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def tokenize_documents(
@@ -83,13 +55,13 @@ def tokenize_documents(
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(rank_file)
+        encode = text_encoder(rank_file)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 part = batch.iloc[at:at + 500]
                 for doc_id, text in zip(part["doc_id"].tolist(), part["text"].tolist()):
-                    ids = np.array(encode(text or "") + [end_id], dtype="<u4")
+                    ids = np.append(encode(text or ""), end_id).astype("<u4")
                     ends = range(len(ids) % sequence_tokens or sequence_tokens,
                                  len(ids) + 1, sequence_tokens)
                     start = 0
