@@ -25,6 +25,7 @@ TABLES = 32
 PROJECTIONS = 8
 STEP = 1.0
 BLOCK_ROWS = 512
+TASK_ROWS = 4096
 
 
 def _hash_vectors(tables: int, projections: int, step: float, seed: int):
@@ -67,7 +68,11 @@ def _compare(min_cosine: float):
         return pd.DataFrame({"first_id": ids, "links": fresh @ group["ids"].to_numpy(),
                              "cluster": ids[smallest_linked(linked)]})
 
-    return compare
+    def compare_regions(regions: pd.DataFrame) -> pd.DataFrame:
+        parts = regions.groupby(["table", "bucket", "label", "size", "block_a", "block_b"], sort=False)
+        return pd.concat([compare(part.reset_index(drop=True)) for _, part in parts])
+
+    return compare_regions
 
 
 def near_duplicate_vectors(
@@ -103,10 +108,12 @@ def near_duplicate_vectors(
     region = ["table", "bucket", "label", "size"]
     places = hashed.select("first_id", "label", F.size("unit").alias("size"),
                            F.posexplode("buckets").alias("table", "bucket"))
-    meetings = block_pairs(shared_regions(places, region), F.col("first_id"), block_rows)
+    meetings = stored(block_pairs(shared_regions(places, region), F.col("first_id"), block_rows))
+    # Most regions hold a few vectors, so about TASK_ROWS rows of regions go to Python at once.
+    groups = meetings.count() // TASK_ROWS + 1
     found = stored(
         meetings.join(hashed.select("first_id", "label", "ids", "unit", "buckets"), ["first_id", "label"])
-        .groupBy(*region, "block_a", "block_b")
+        .groupBy(F.pmod(F.xxhash64(*region, "block_a", "block_b"), F.lit(groups)))
         .applyInPandas(_compare(min_cosine), "first_id long, links long, cluster long"))
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     components = connected_components(found, "first_id", "cluster").withColumnRenamed("node", "first_id")
