@@ -129,11 +129,12 @@ def mixed_documents(documents: DataFrame, weights: DataFrame) -> DataFrame:
     """``documents`` as often as the mix takes them, in the same columns.
 
     A document taken in part, at most two per source, counts as taken when more than
-    half of it is.
+    half of it is.  Documents without words add nothing to a mix and are left out.
     """
     mix = mix_sources(documents, weights).select(
         F.col("doc_id").alias("_id"), F.col("place").alias("_place"),
-        F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+        F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(0)
+        .cast("int").alias("_copies"))
     # Rows that repeat both id and text share one count, the largest.
     copies = stored(mix.groupBy("_id", "_place").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
     place = F.xxhash64(F.lit(11), "doc_id", "text")

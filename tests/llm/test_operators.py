@@ -138,6 +138,7 @@ def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, rng.randint(20, 400)), "en", source, None)
             for i, source in enumerate(["a"] * 150 + ["b"] * 15 + [None] * 60)]
+    rows += [(900, "", "en", "a", None), (901, None, "en", "b", None), (902, " \n", "en", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     mix = mixing.mix_sources(docs, mixing.ranked_weights(docs)).collect()
     taken, target, size = Counter(), {}, {}
@@ -150,7 +151,10 @@ def test_mix_meets_its_targets(spark):
     assert target["a"] == pytest.approx((total - 3 * size["b"]) / 4)
     assert target[None] == pytest.approx(3 * target["a"]) or target[None] == 3 * size[None]
     assert all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
-    assert mixing.mixed_documents(docs, mixing.ranked_weights(docs)).columns == docs.columns
+    copies = mixing.mixed_documents(docs, mixing.ranked_weights(docs))
+    got = Counter(r.doc_id for r in copies.collect())
+    assert copies.columns == docs.columns
+    assert all(got[r.doc_id] == (round(r.taken / r.size) if r.size else 0) for r in mix if r.taken % (r.size or 1) == 0)
 
 
 def test_shards_keep_equal_texts_together(documents):
