@@ -324,6 +324,18 @@ def initial_portal_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _export_lines(spark, data_dir), _department_lines(spark, data_dir), ws)
 
 
+def continue_portal_load(
+    spark: SparkSession, data_dir: str, workspace: str = "portal"
+) -> DataFrame:
+    """Load the export files that the named workspace has not recorded; returns the load counts.
+
+    Afterwards SQL over ``<workspace>.enriched_user_logs`` answers from all loads so far.
+    """
+    return pipelines.continue_portal_load(
+        spark, _export_lines(spark, data_dir), _department_lines(spark, data_dir),
+        Workspace(spark, name=workspace))
+
+
 def add_depart_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_logs rewritten with the integer department key."""
     ws = Workspace(spark)

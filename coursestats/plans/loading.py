@@ -452,6 +452,14 @@ UNION ALL
 SELECT 'User logs updated:', count(TRY_CAST(depart AS INTEGER))::BIGINT FROM accepted
 """
 
+# Rows, students and courses of each department name over all accepted exports.
+EXPORTS_BY_DEPARTMENT_SQL = f"""WITH {export_parse_sql()}, {_DEPT_PARSE_SQL}
+SELECT v[2] AS department_name, count(*)::BIGINT AS n_rows,
+       count(DISTINCT userid)::BIGINT AS students, count(DISTINCT courseid)::BIGINT AS courses
+FROM accepted LEFT JOIN ds ON TRY_CAST(depart AS INTEGER) = CAST(v[1] AS BIGINT)
+GROUP BY v[2]
+"""
+
 ADD_DEPART_ID_SQL = f"""
 SELECT {_COLS}, CAST(depart AS INTEGER) AS depart_id FROM user_logs
 """

@@ -56,10 +56,10 @@ LOADED = "loaded"
 REJECTED = "rejected"
 
 
-def _loaded_rows_schema() -> T.StructType:
+def _loaded_rows_schema(with_depart_id: bool = False) -> T.StructType:
     fields = [T.StructField("file_name", T.StringType(), True),
               T.StructField("line_no", T.LongType(), True)]
-    fields += list(user_logs_schema().fields)
+    fields += list(user_logs_schema(with_depart_id).fields)
     fields.append(T.StructField("batch_id", T.StringType(), True))
     return T.StructType(fields)
 
@@ -88,6 +88,7 @@ def incremental_export_load(
     ledger: str,
     ws: Workspace,
     files_per_batch: int = 16,
+    with_depart_id: bool = False,
 ) -> DataFrame:
     """Append every export file not yet recorded, a batch of files at a time, in export order.
 
@@ -97,9 +98,13 @@ def incremental_export_load(
     batch names its files in a filter that reaches the scan.  After a stop,
     running again finishes the work and the result equals one uninterrupted run.
 
+    ``with_depart_id`` also stores the integer department key of every row; a code that
+    is not an integer then fails its batch, and nothing of the batch is recorded.
+
     Returns the committed rows: ``file_name``, ``line_no`` and the 22 columns.
     """
-    create_table_if_absent(spark, target, _loaded_rows_schema(), ws.new_location("loaded"))
+    create_table_if_absent(
+        spark, target, _loaded_rows_schema(with_depart_id), ws.new_location("loaded"))
     create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.new_location("ledger"))
     todo = pending_files(spark, lines, ledger)
     batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
@@ -111,6 +116,8 @@ def incremental_export_load(
         rows = loading.accepted_export_rows(batch_lines, status, parsed).drop(
             "exported_at").withColumn(
             "batch_id", F.lit(batch_id))
+        if with_depart_id:
+            rows = loading.add_depart_id(rows)
         spark_columns = spark.table(target).columns
         rows.select(*spark_columns).write.insertInto(target)
         entries = status.select(
@@ -301,6 +308,37 @@ def initial_portal_load(
     return reports.load_audit(stored_logs, stored_depts)
 
 
+def continue_portal_load(
+    spark: SparkSession, export_lines: DataFrame, department_lines: DataFrame, ws: Workspace
+) -> DataFrame:
+    """Bring the lasting tables of a named workspace up to date; returns the two load counts.
+
+    The first call loads everything and later ones append only the export files that
+    the workspace has not recorded.  Rows and file record stay in fixed folders of the
+    workspace, so a session with a new catalog finds them again.  In the workspace's
+    database, plain SQL can use ``user_logs`` (the rows of recorded files),
+    ``departments`` and ``enriched_user_logs``.  The departments file is checked before
+    anything is written.
+    """
+    depts = loading.departments_from_lines(department_lines)
+    enforce(loading.constraint_violations(
+        depts, spark.createDataFrame([], user_logs_schema())))
+    rows, ledger = ws.table("loaded_exports"), ws.table("export_ledger")
+    create_table_if_absent(spark, rows, _loaded_rows_schema(True), ws.lasting_location("loaded_exports"))
+    create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.lasting_location("export_ledger"))
+    incremental_export_load(spark, export_lines, rows, ledger, ws, with_depart_id=True)
+    stored_depts = replace_table(depts, ws.table("departments"), ws.new_location("departments"))
+    columns = ", ".join([*LOG_COLUMN_NAMES, "depart_id"])
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {ws.table("user_logs")} AS
+        SELECT {columns} FROM {rows}
+        WHERE batch_id IN (SELECT batch_id FROM {ledger} WHERE status = '{LOADED}')"""
+    )
+    define_enriched_view(
+        spark, ws.table("user_logs"), ws.table("departments"), ws.table("enriched_user_logs"))
+    return reports.load_audit(spark.table(ws.table("user_logs")), stored_depts)
+
+
 def enriched_user_logs(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Every log row's student, course and department name (NULL when unknown)."""
     return enriched_logs(logs, departments)

@@ -84,3 +84,16 @@ class Workspace:
     def new_location(self, name: str) -> str:
         """A folder that no one has written yet, for a new version of table ``name``."""
         return _join(self.path, name, f"v_{uuid.uuid4().hex[:12]}")
+
+    def lasting_location(self, name: str) -> str:
+        """The one folder of table ``name``, the same in every run that names this workspace."""
+        return _join(self.path, name, "rows")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run ``statement`` with this workspace's tables and views as the unqualified names."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
