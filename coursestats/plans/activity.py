@@ -17,6 +17,7 @@ from coursestats.operators.aggregates import argmax_per_group, top_k, top_k_per_
 from coursestats.operators.joins import bounded_broadcast, with_department
 from coursestats.plans.reports import round2_sql
 from coursestats.schema import AVG_COLUMNS, COUNTER_COLUMNS, LOG_COLUMN_NAMES, VALID_GRADES
+from coursestats.workspace import stored
 
 _JOIN_SQL = "user_logs l JOIN departments d ON TRY_CAST(l.depart AS INTEGER) = d.id"
 _FUNDING_SQL = ("CASE WHEN name_osno = '1' THEN 'бюджет' WHEN name_osno = '2' THEN 'контракт' "
@@ -177,11 +178,17 @@ def course_department_share(logs: DataFrame, departments: DataFrame) -> DataFram
         logs.where(_not_null("courseid", "userid")).select("courseid", "userid", "depart"),
         departments,
     )
-    per_dept = joined.groupBy("courseid", "department_name").agg(
-        F.count_distinct("userid").alias("students")
-    )
-    per_course = joined.groupBy("courseid").agg(F.count_distinct("userid").alias("_total"))
-    return per_dept.join(per_course, "courseid").select(
+    # One row per student and course first; each then counts once for every department
+    # name and once, under NULL, for the course.
+    names = F.concat(F.collect_set("department_name"), F.array(F.lit(None).cast("string")))
+    counted = (
+        joined.groupBy("courseid", "userid").agg(names.alias("_names"))
+        .select("courseid", F.explode("_names").alias("department_name"))
+        .groupBy("courseid", "department_name").agg(F.count(F.lit(1)).alias("students"))
+    )
+    total = F.max(F.when(F.col("department_name").isNull(), F.col("students"))).over(
+        Window.partitionBy("courseid"))
+    return counted.withColumn("_total", total).where(F.col("department_name").isNotNull()).select(
         "courseid", "department_name", "students",
         (F.col("students") / F.col("_total")).alias("share"),
     )
@@ -550,12 +557,14 @@ def grain_violations(logs: DataFrame) -> DataFrame:
     ``n_distinct`` counts distinct rows over all 22 columns with NULL equal to
     NULL (a struct of the columns is never NULL itself).
     """
+    key = ["courseid", "userid", "num_week"]
     row = F.struct(*[F.col(c) for c in LOG_COLUMN_NAMES])
+    rows = logs.where(_not_null(*key))
+    # The three key columns find the few repeated keys; only their rows are compared whole.
+    repeated = stored(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1"))
     return (
-        logs.where(_not_null("courseid", "userid", "num_week"))
-        .groupBy("courseid", "userid", "num_week")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row).alias("n_distinct"))
-        .where(F.col("n_rows") > 1)
+        rows.join(bounded_broadcast(repeated), key)
+        .groupBy(*key, "n_rows").agg(F.count_distinct(row).alias("n_distinct"))
     )
 
 
@@ -671,24 +680,18 @@ def course_grade_summary(logs: DataFrame) -> DataFrame:
     decimals with halves to even, NULL when nobody is graded.
     """
     rows = logs.where(_not_null("courseid", "userid"))
-    students = rows.groupBy("courseid").agg(F.count_distinct("userid").alias("students"))
-    graded = (
-        rows.where(F.col("namer_level").isin(*VALID_GRADES))
-        .select("courseid", "userid", "namer_level")
-        .distinct()
-    )
-    per_grade = graded.groupBy("courseid").agg(
-        F.count_distinct("userid").alias("graded_students"),
-        *[F.count_if(F.col("namer_level") == g).alias(f"grade_{g}") for g in VALID_GRADES],
-        F.sum(F.col("namer_level").cast("int")).alias("_s"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    joined = students.join(per_grade, "courseid", "left")
-    return joined.select(
-        "courseid", "students",
-        F.coalesce("graded_students", F.lit(0)).alias("graded_students"),
-        *[F.coalesce(f"grade_{g}", F.lit(0)).alias(f"grade_{g}") for g in VALID_GRADES],
-        mean_to_two_places("_s", "_n").alias("avg_grade"),
+    grade = F.when(F.col("namer_level").isin(*VALID_GRADES), F.col("namer_level"))
+    per_student = rows.groupBy("courseid", "userid").agg(F.collect_set(grade).alias("_grades"))
+    points = F.aggregate("_grades", F.lit(0), lambda total, g: total + g.cast("int"))
+    return per_student.groupBy("courseid").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count_if(F.size("_grades") > 0).alias("graded_students"),
+        *[F.count_if(F.array_contains("_grades", g)).alias(f"grade_{g}") for g in VALID_GRADES],
+        F.sum(points).alias("_s"),
+        F.sum(F.size("_grades")).alias("_n"),
+    ).select(
+        "courseid", "students", "graded_students", *[f"grade_{g}" for g in VALID_GRADES],
+        mean_to_two_places("_s", F.nullif("_n", F.lit(0))).alias("avg_grade"),
     )
 
 
