@@ -255,9 +255,10 @@ def decimal_comma_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the accepted export files; rejected files are logged."""
     lines = _export_lines(spark, data_dir)
-    status = loading.materialise_small(loading.export_file_status(lines))
+    parsed = loading.stage_parsed_lines(lines)
+    status = loading.materialise_small(loading.export_file_status(lines, parsed))
     loading.report_rejected_files(status)
-    return loading.load_log_exports(lines, status)
+    return loading.load_log_exports(lines, status, parsed)
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

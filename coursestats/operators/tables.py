@@ -161,7 +161,7 @@ def upsert_partitions(
     current = spark.table(table).where(F.col(partition_col).isin(touched))
     merged = merge(current, updates)
     columns = spark.table(table).columns
-    merged.select(*columns).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
+    merged.select(*columns).hint("rebalance", partition_col).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
     def spec(value) -> str:

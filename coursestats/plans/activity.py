@@ -323,13 +323,19 @@ FROM w a LEFT JOIN w b ON a.courseid = b.courseid AND b.num_week = a.num_week -
 
 
 def assessment_dates(logs: DataFrame) -> DataFrame:
-    """Per course: first and last parsed assessment dates, unparsed and NULL counts."""
-    parsed = parse_assessment_date("date_vatt")
-    return logs.where(F.col("courseid").isNotNull()).groupBy("courseid").agg(
-        F.min(parsed).alias("first_date"),
-        F.max(parsed).alias("last_date"),
-        F.count_if(F.col("date_vatt").isNotNull() & parsed.isNull()).alias("n_unparsed"),
-        F.count_if(F.col("date_vatt").isNull()).alias("n_null"),
+    """Per course: first and last parsed assessment dates, unparsed and NULL counts.
+
+    A course has few distinct dates, so each is parsed once and counts for its rows.
+    """
+    texts = (logs.where(F.col("courseid").isNotNull()).groupBy("courseid", "date_vatt")
+             .agg(F.count(F.lit(1)).alias("n")))
+    dated = texts.withColumn("parsed", parse_assessment_date("date_vatt"))
+    rows_where = lambda cond: F.sum(F.when(cond, F.col("n")).otherwise(0))
+    return dated.groupBy("courseid").agg(
+        F.min("parsed").alias("first_date"),
+        F.max("parsed").alias("last_date"),
+        rows_where(F.col("date_vatt").isNotNull() & F.col("parsed").isNull()).alias("n_unparsed"),
+        rows_where(F.col("date_vatt").isNull()).alias("n_null"),
     )
 
 

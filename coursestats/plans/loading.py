@@ -41,7 +41,7 @@ def stage_parsed_lines(lines: DataFrame) -> DataFrame:
     ``checkpoint()``, does not carry the parse's derived-column constraints
     into later plans.
     """
-    return stored(parse_export_lines(lines))
+    return stored(parse_export_lines(lines).drop("line"))
 
 
 def materialise_small(df: DataFrame) -> DataFrame:
@@ -101,26 +101,28 @@ def accepted_export_rows(
     """Typed rows of every data line of the accepted export files.
 
     Output: ``file_name``, ``line_no``, ``exported_at`` and the 22 activity
-    columns.  ``status`` is the per-file status table; when omitted it is
-    computed and materialised here.  ``parsed`` is the staged output of
-    ``parse_export_lines`` over ``lines``, if the caller has one.  Accepted
+    columns.  ``parsed`` is the output of ``stage_parsed_lines`` over ``lines`` and
+    ``status`` the per-file status table; what is omitted is made here, so that
+    every line is parsed once.  Accepted
     files are selected with a broadcast semi-join when the status table is
     within the broadcast bound, so the lines are never shuffled.
     """
+    if parsed is None:
+        parsed = stage_parsed_lines(lines)
     if status is None:
         status = materialise_small(export_file_status(lines, parsed))
     good_files = status.where(F.col("accepted")).select("file_name")
     good_files = bounded_broadcast(good_files, BROADCAST_ROW_LIMIT)
-    if parsed is None:
-        parsed = parse_export_lines(lines)
     return parsed.join(good_files, "file_name", "left_semi").select(
         "file_name", "line_no", "exported_at", *LOG_COLUMN_NAMES
     )
 
 
-def load_log_exports(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def load_log_exports(
+    lines: DataFrame, status: DataFrame | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """Export rows ready to load: ``file_name``, ``line_no`` and the 22 columns."""
-    return accepted_export_rows(lines, status).drop("exported_at")
+    return accepted_export_rows(lines, status, parsed).drop("exported_at")
 
 
 def rejected_files(status: DataFrame) -> DataFrame:
@@ -243,14 +245,15 @@ def export_reconciliation(
     before the shuffle.  Output: ``num_week``, ``log_keys``, ``export_keys``,
     ``in_both``, ``only_in_logs`` and ``only_in_exports``.
     """
+    parsed = stage_parsed_lines(lines)
     if status is None:
-        status = materialise_small(export_file_status(lines))
+        status = materialise_small(export_file_status(lines, parsed))
     weeks = bounded_broadcast(
         status.where(F.col("accepted")).select(F.explode("weeks").alias("num_week")).distinct())
     keyed = F.col("courseid").isNotNull() & F.col("userid").isNotNull()
     log_keys = (logs.where(keyed).join(weeks, "num_week", "left_semi")
                 .select(*KEY_COLUMNS).distinct().withColumn("_in_logs", F.lit(True)))
-    export_keys = (accepted_export_rows(lines, status).where(keyed & F.col("num_week").isNotNull())
+    export_keys = (accepted_export_rows(lines, status, parsed).where(keyed & F.col("num_week").isNotNull())
                    .select(*KEY_COLUMNS).distinct().withColumn("_in_exports", F.lit(True)))
     both = log_keys.join(export_keys, KEY_COLUMNS, "full_outer")
     in_logs = F.coalesce(F.col("_in_logs"), F.lit(False))

@@ -37,6 +37,7 @@ from coursestats.schema import (
     WEEK_PARTITION,
     user_logs_schema,
 )
+from coursestats.sources.csv_files import read_departments_csv, read_user_logs_csv
 from coursestats.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -185,7 +186,8 @@ def _store_by_week(spark: SparkSession, rows: DataFrame, table: str, ws: Workspa
     table's files stay where they are.
     """
     location = ws.new_location("user_logs")
-    rows.withColumn(WEEK_PARTITION, week_partition()).write.partitionBy(
+    # Rebalancing gives a week a few files of good size instead of one from every task.
+    rows.withColumn(WEEK_PARTITION, week_partition()).hint("rebalance", WEEK_PARTITION).write.partitionBy(
         WEEK_PARTITION).mode("errorifexists").parquet(location)
     schema = spark.read.parquet(location).schema
     successor = _successor(table)
@@ -296,9 +298,27 @@ def initial_portal_load(
     parsed = loading.stage_parsed_lines(export_lines)
     status = loading.materialise_small(loading.export_file_status(export_lines, parsed))
     loading.report_rejected_files(status)
-    logs = loading.add_depart_id(
-        loading.accepted_export_rows(export_lines, status, parsed).select(*LOG_COLUMN_NAMES))
-    depts = loading.departments_from_lines(department_lines)
+    logs = loading.accepted_export_rows(export_lines, status, parsed).select(*LOG_COLUMN_NAMES)
+    return _load_portal_tables(spark, logs, loading.departments_from_lines(department_lines), ws)
+
+
+def load_portal_files(
+    spark: SparkSession, logs_path: str, departments_path: str, ws: Workspace
+) -> DataFrame:
+    """The first load straight from CSV files, returning the two load counts.
+
+    Here any bad line in any file stops the load.  Tables that ``ws`` already has then
+    keep their rows, because a table changes only after its new version is complete.
+    """
+    return _load_portal_tables(
+        spark, read_user_logs_csv(spark, logs_path), read_departments_csv(spark, departments_path), ws)
+
+
+def _load_portal_tables(
+    spark: SparkSession, logs: DataFrame, depts: DataFrame, ws: Workspace
+) -> DataFrame:
+    """Check both tables, write them, define and preview the view, and count what was loaded."""
+    logs = loading.add_depart_id(logs)
     enforce(loading.constraint_violations(depts, logs))
     logs_table, depts_table = ws.table("user_logs"), ws.table("departments")
     stored_logs = replace_table(logs, logs_table, ws.new_location("user_logs"))

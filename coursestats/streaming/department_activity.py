@@ -3,10 +3,9 @@
 Distinct students cannot be counted by a streaming aggregation directly, so
 the stream keeps one running aggregate per (department, week, student) in
 Spark's state store: rows and the sum and count of ``s_all``.  Every
-micro-batch emits the keys it changed, and these replace their rows in a
-table partitioned by week.  The weekly report is then a small aggregation
-of that table: rows are summed and students are the keys with a non-NULL
-student id.  No watermark is set, so a late row for an old week updates its
+micro-batch emits the keys it changed, which are stored as a partition of its
+own.  The weekly report is a small aggregation of each key's newest row: rows
+are summed and students are the keys with a non-NULL student id.  No watermark is set, so a late row for an old week updates its
 group like any other.
 """
 
@@ -18,9 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coursestats.operators.joins import with_department
-from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
-from coursestats.schema import NULL_WEEK_PARTITION
-from coursestats.workspace import Workspace, cut_lineage
+from coursestats.streaming.batches import BATCH, create_batch_table, store_batch
+from coursestats.workspace import Workspace
 
 
 KEYS = ["department_name", "num_week", "userid"]
@@ -31,7 +29,6 @@ STUDENT_WEEKS_SCHEMA = T.StructType([
     T.StructField("userid", T.IntegerType(), True),
     T.StructField("n_rows", T.LongType(), True),
     T.StructField("events", T.LongType(), True),
-    T.StructField("week_part", T.IntegerType(), True),
 ])
 
 
@@ -43,13 +40,10 @@ def student_week_aggregates(logs_stream: DataFrame, departments: DataFrame) -> D
         F.count(F.lit(1)).alias("n_rows"), F.sum("s_all").cast("long").alias("events"))
 
 
-def _replace_by_key(current: DataFrame, updates: DataFrame) -> DataFrame:
-    cond = None
-    for k in KEYS:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates.select(*KEYS), cond, "left_anti")
-    return kept.unionByName(updates.select(*kept.columns))
+def newest_aggregates(rows: DataFrame) -> DataFrame:
+    """The latest batch's row of each (department name, week, student)."""
+    return (rows.groupBy(*KEYS).agg(F.max_by(F.struct("n_rows", "events"), BATCH).alias("_latest"))
+            .select(*KEYS, "_latest.*"))
 
 
 def start_weekly_department_activity(
@@ -62,15 +56,11 @@ def start_weekly_department_activity(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    create_partitioned_table_if_absent(spark, table, STUDENT_WEEKS_SCHEMA, "week_part",
-                                       ws.new_location("student_weeks"))
+    create_batch_table(spark, table, STUDENT_WEEKS_SCHEMA, ws.new_location("student_weeks"))
     aggregates = student_week_aggregates(logs_stream, departments)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = cut_lineage(batch.withColumn(
-            "week_part", F.coalesce(F.col("num_week"), F.lit(NULL_WEEK_PARTITION))))
-        upsert_partitions(updates, table, "week_part", _replace_by_key,
-                          ws.new_location("student_weeks"))
+        store_batch(batch, table, batch_id, newest_aggregates, ws.new_location("student_weeks"))
 
     writer = (
         aggregates.writeStream.outputMode("update").foreachBatch(each_batch)
@@ -83,7 +73,7 @@ def start_weekly_department_activity(
 
 def weekly_department_activity(spark: SparkSession, table: str) -> DataFrame:
     """The report from the kept aggregates: rows, active students and events per department-week."""
-    return spark.table(table).groupBy("department_name", "num_week").agg(
+    return newest_aggregates(spark.table(table)).groupBy("department_name", "num_week").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.count("userid").alias("active_students"),
         F.sum("events").cast("long").alias("total_events"),

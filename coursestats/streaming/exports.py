@@ -3,10 +3,9 @@
 The stream carries export lines (``file_name``, ``line_no``,
 ``exported_at``, ``line``) with all lines of a file in the same micro-batch.
 Each micro-batch is parsed and checked file by file as in the batch load,
-reduced to the newest version of each (course, student, week) and merged
-into a table partitioned by week, where a key's row is replaced only by a
-newer version.  The merge keeps the newer of two versions, so replaying a
-micro-batch after a failure changes nothing.
+reduced to its newest version of each (course, student, week) and stored as
+a partition of its own.  Reading the table takes the newest version of each
+key, whichever batch brought it.
 """
 
 from __future__ import annotations
@@ -16,25 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
 from coursestats.plans import loading
 from coursestats.schema import LOG_COLUMN_NAMES, user_logs_schema
-from coursestats.workspace import Workspace, cut_lineage
+from coursestats.streaming.batches import create_batch_table, store_batch
+from coursestats.workspace import Workspace
 
 KEY_COLUMNS = loading.KEY_COLUMNS
 VERSION_COLUMNS = LOG_COLUMN_NAMES + ["file_name", "exported_at", "line_no"]
 
 
 def versions_schema() -> T.StructType:
-    fields = list(user_logs_schema().fields) + [
+    return T.StructType([
+        *user_logs_schema().fields,
         T.StructField("file_name", T.StringType(), True),
         T.StructField("exported_at", T.TimestampNTZType(), True),
         T.StructField("line_no", T.LongType(), True),
-    ]
-    # The partition column goes last, as the catalog stores it.
-    ordered = [f for f in fields if f.name != "num_week"] + [
-        T.StructField("num_week", T.IntegerType(), True)]
-    return T.StructType(ordered)
+    ])
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
@@ -47,21 +43,15 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-    cols = VERSION_COLUMNS
-    return newest_per_key(current.select(*cols).unionByName(updates.select(*cols)))
-
-
-def upsert_export_batch(batch: DataFrame, table: str, ws: Workspace) -> None:
-    """Merge one micro-batch of export lines into the table of newest versions."""
+def store_export_batch(batch: DataFrame, table: str, batch_id: int, ws: Workspace) -> None:
+    """Add the newest versions that one micro-batch of export lines brings."""
     parsed = loading.stage_parsed_lines(batch)
     status = loading.materialise_small(loading.export_file_status(batch, parsed))
     rows = loading.accepted_export_rows(batch, status, parsed)
     keyed = rows.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull()
                        & F.col("num_week").isNotNull())
-    # Materialised once: it is read to find the touched weeks and again to merge.
-    updates = cut_lineage(newest_per_key(keyed))
-    upsert_partitions(updates, table, "num_week", _merge, ws.new_location("export_versions"))
+    store_batch(newest_per_key(keyed), table, batch_id, newest_per_key,
+                ws.new_location("export_versions"))
 
 
 def start_export_ingest(
@@ -73,11 +63,10 @@ def start_export_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; with ``available_now`` it processes what is there and stops."""
-    create_partitioned_table_if_absent(spark, table, versions_schema(), "num_week",
-                                       ws.new_location("export_versions"))
+    create_batch_table(spark, table, versions_schema(), ws.new_location("export_versions"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_export_batch(batch, table, ws)
+        store_export_batch(batch, table, batch_id, ws)
 
     writer = (
         lines_stream.writeStream.foreachBatch(each_batch)
@@ -89,5 +78,5 @@ def start_export_ingest(
 
 
 def newest_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested table as the 22 columns, ``file_name`` and ``exported_at``."""
-    return spark.table(table).select(*LOG_COLUMN_NAMES, "file_name", "exported_at")
+    """The newest version of each key: the 22 columns, ``file_name`` and ``exported_at``."""
+    return newest_per_key(spark.table(table)).select(*LOG_COLUMN_NAMES, "file_name", "exported_at")

@@ -329,3 +329,24 @@ def test_every_rejected_file_is_reported(spark):
 def test_a_huge_week_number_is_not_late(spark):
     lines = lines_df(spark, [("a.csv", T1, [log_line(1, 10, 400_000_000, 5)])])
     assert loading.late_export_rows(lines).collect() == []
+
+
+def test_first_load_from_csv_files(spark, tmp_path):
+    def csv_file(name, *lines):
+        path = tmp_path / name
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+        return str(path)
+
+    good = csv_file("good.csv", HEADER, log_line(1, 10, 19, 1), log_line(1, 11, 19, 2))
+    departments = csv_file("departments.csv", "id,name", "7,Physics", '8,"Law, Economics"')
+    ws = Workspace(spark)
+    counts = pipelines.load_portal_files(spark, good, departments, ws).collect()
+    assert [r[1] for r in counts] == [2, 2]
+    short = csv_file("short.csv", HEADER, log_line(1, 12, 19, 1), "1,2,3")
+    text = csv_file("text.csv", HEADER, log_line(1, "ten", 19, 1))
+    wrong_departments = csv_file("wrong.csv", "id,name", "7,Physics,extra")
+    for logs, depts in ((short, departments), (text, departments), (good, wrong_departments)):
+        with pytest.raises(Exception):
+            pipelines.load_portal_files(spark, logs, depts, ws)
+        view = spark.table(ws.table("enriched_user_logs")).collect()
+        assert sorted(tuple(r) for r in view) == [(10, 1, "Physics"), (11, 1, "Physics")]

@@ -16,6 +16,7 @@ from conftest import sf_dir
 from compare import assert_same_rows, spark_rows
 from coursestats.plans import activity, loading
 from coursestats.streaming import department_activity, exports
+from coursestats.streaming.batches import create_batch_table, store_batch
 from coursestats.workspace import Workspace
 
 
@@ -72,12 +73,10 @@ def test_replayed_export_batch_changes_nothing(spark):
     lines = spark.read.parquet(os.path.join(data, "export_lines.parquet"))
     ws = Workspace(spark, root=tempfile.mkdtemp(prefix="coursestats-replay-"))
     table = ws.table("versions")
-    from coursestats.operators.tables import create_partitioned_table_if_absent
-    create_partitioned_table_if_absent(spark, table, exports.versions_schema(), "num_week",
-                                       ws.new_location("versions"))
-    exports.upsert_export_batch(lines, table, ws)
+    create_batch_table(spark, table, exports.versions_schema(), ws.new_location("versions"))
+    exports.store_export_batch(lines, table, 0, ws)
     once = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
-    exports.upsert_export_batch(lines, table, ws)
+    exports.store_export_batch(lines, table, 0, ws)
     twice = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
     assert once == twice
 
@@ -88,13 +87,35 @@ def test_replayed_activity_batch_changes_nothing(spark):
     depts = spark.read.parquet(os.path.join(data, "departments.parquet"))
     ws = Workspace(spark, root=tempfile.mkdtemp(prefix="coursestats-replay-"))
     table = ws.table("student_weeks")
-    from coursestats.operators.tables import create_partitioned_table_if_absent, upsert_partitions
-    create_partitioned_table_if_absent(spark, table, department_activity.STUDENT_WEEKS_SCHEMA,
-                                       "week_part", ws.new_location("student_weeks"))
-    batch = department_activity.student_week_aggregates(logs, depts).withColumn(
-        "week_part", F.coalesce(F.col("num_week"), F.lit(-2147483648)))
+    create_batch_table(spark, table, department_activity.STUDENT_WEEKS_SCHEMA,
+                       ws.new_location("student_weeks"))
+    batch = department_activity.student_week_aggregates(logs, depts)
     for _ in range(2):
-        upsert_partitions(batch, table, "week_part", department_activity._replace_by_key,
-                          ws.new_location("student_weeks"))
+        store_batch(batch, table, 0, department_activity.newest_aggregates,
+                    ws.new_location("student_weeks"))
     got = spark_rows(department_activity.weekly_department_activity(spark, table))
     assert_same_rows(got, spark_rows(activity.weekly_activity_by_department(logs, depts)))
+
+
+def test_batches_leave_earlier_files_alone_until_compacted(spark):
+    ws = Workspace(spark, root=tempfile.mkdtemp(prefix="coursestats-batches-"))
+    table = ws.table("student_weeks")
+    create_batch_table(spark, table, department_activity.STUDENT_WEEKS_SCHEMA, ws.new_location("t"))
+
+    def store(batch_id, *rows):
+        store_batch(spark.createDataFrame(rows, department_activity.STUDENT_WEEKS_SCHEMA), table, batch_id,
+                    department_activity.newest_aggregates, ws.new_location("t"), compact_every=3)
+
+    def newest():
+        return sorted(tuple(r) for r in department_activity.newest_aggregates(spark.table(table)).collect())
+
+    store(0, ("A", 1, 7, 1, 10), ("A", 1, 8, 1, 5))
+    files = set(spark.table(table).inputFiles())
+    store(1, ("A", 1, 7, 2, 12))
+    assert files < set(spark.table(table).inputFiles())
+    want = [("A", 1, 7, 2, 12), ("A", 1, 8, 3, 9), ("B", 2, 7, 1, 1)]
+    for _ in range(2):  # the replay starts after the earlier partitions have gone
+        store(2, ("A", 1, 8, 3, 9), ("B", 2, 7, 1, 1))
+        assert newest() == want and spark.table(table).count() == 3
+    store(3, ("B", 2, 7, 2, 4))
+    assert newest() == [*want[:2], ("B", 2, 7, 2, 4)]
