@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursestats.llm.words import ascii_words
+from coursestats.workspace import stored
 
 MAX_TRAINING_ROWS = 8_000
 FEATURES = 1 << 18
@@ -116,32 +117,41 @@ def severity_grades(rows: np.ndarray, places: np.ndarray, shares: np.ndarray, to
     return np.where(toxic == 1, 1 + np.searchsorted(limits, density, side="left"), 0)
 
 
-def telling_features(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features differ in how often toxic and clean examples have them.
+def telling_features(features: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``place`` of each feature that toxic and clean examples differ in having.
 
     The difference must be three standard errors, with three examples at least; the
     many others would only be learnt by heart.
     """
-    flag = toxic[rows] == 1
-    inside = np.bincount(places[flag], minlength=FEATURES)
-    outside = np.bincount(places[~flag], minlength=FEATURES)
-    n_toxic, n_clean = max(1, (toxic == 1).sum()), max(1, (toxic == 0).sum())
-    share = (inside + outside) / len(toxic)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    return (inside + outside >= 3) & (np.abs(inside / n_toxic - outside / n_clean) >= 3 * error) & (error > 0)
+    counts = features.groupBy("place").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("toxic") == 1).alias("inside"))
+    share = F.col("n") / (n_toxic + n_clean)
+    error = F.sqrt(share * (1 - share) * (1 / max(1, n_toxic) + 1 / max(1, n_clean)))
+    difference = F.abs(F.col("inside") / max(1, n_toxic) - (F.col("n") - F.col("inside")) / max(1, n_clean))
+    return counts.where((F.col("n") >= 3) & (error > 0) & (difference >= 3 * error)).select("place")
+
 
+def train_severity(examples: DataFrame) -> SeverityModel:
+    """Fit on all rows of (text, toxic), whose number the caller must bound.
 
-def train_severity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
-    """Fit on at most ``max_rows`` rows of (text, toxic); features are made by Spark tasks."""
-    sample = labelled.select("text", F.col("toxic").cast("int")).limit(max_rows).mapInPandas(
-        _text_features, "places array<int>, shares array<float>, toxic int").toPandas()
-    if sample.empty:
+    Spark makes the features and finds the telling ones; only those reach the driver.
+    """
+    described = stored(
+        examples.select("text", F.col("toxic").cast("int"))
+        .mapInPandas(_text_features, "places array<int>, shares array<float>, toxic int")
+        .withColumn("example", F.monotonically_increasing_id()))
+    labels = described.select("example", "toxic").orderBy("example").toArrow()
+    if not labels.num_rows:
         return SeverityModel(np.zeros(FEATURES), np.array([50.0] * (GRADES - 1)))
-    toxic = sample["toxic"].to_numpy()
-    rows = np.repeat(np.arange(len(sample), dtype="int32"), sample["places"].map(len))
-    places, shares = np.concatenate(sample["places"]), np.concatenate(sample["shares"])
-    known = telling_features(rows, places, toxic)[places]
-    rows, places, shares = rows[known], places[known], shares[known]
+    toxic = labels["toxic"].to_numpy()
+    features = described.select(
+        "example", "toxic", F.inline(F.arrays_zip("places", "shares")).alias("place", "share"))
+    telling = telling_features(features, int((toxic == 1).sum()), int((toxic != 1).sum()))
+    # At most one row per hashed position, so small enough to send to every task.
+    known = (features.join(F.broadcast(telling), "place").select("example", "place", "share")
+             .orderBy("example", "place").toArrow())
+    rows = np.searchsorted(labels["example"].to_numpy(), known["example"].to_numpy())
+    places, shares = known["place"].to_numpy(), known["share"].to_numpy()
     return fit_severity(rows, places, shares, severity_grades(rows, places, shares, toxic))
 
 
@@ -170,7 +180,9 @@ def grade_toxicity(documents: DataFrame, labels: DataFrame, max_training_rows: i
               .agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
     texts = documents.select("doc_id", "text")
-    model = train_severity(texts.join(F.broadcast(picked), "doc_id"), max_training_rows)
+    # Rows that repeat an id are one example.
+    model = train_severity(texts.join(F.broadcast(picked), "doc_id")
+                           .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
     used = np.flatnonzero(model.weights).astype("int32")
     values, thresholds = model.weights[used].astype("float32"), model.thresholds
 
