@@ -41,7 +41,8 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     """``documents`` without boilerplate lines, plus ``removed_lines`` (their number).
 
     The other lines stay as they are and in order.  A NULL text stays NULL.  Rows that
-    repeat an id are cleaned each by its own text.
+    repeat an id are cleaned each by its own text.  An input column called
+    ``removed_lines`` is replaced.
     """
     common = boilerplate_lines(documents, min_sites)
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]
@@ -56,7 +57,7 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
         & (F.xxhash64("text") == F.col("_text_hash")), "left")
     lines = F.split("text", "\n")
     good = F.filter(lines, lambda x: ~F.array_contains("_unwanted", F.xxhash64(x)))
-    others = [c for c in documents.columns]
+    others = [c for c in documents.columns if c != "removed_lines"]
     cleaned = joined.withColumn("_good", F.when(F.col("_unwanted").isNotNull(), good))
     text = F.when(F.col("_good").isNull(), F.col("text")).otherwise(F.array_join("_good", "\n"))
     return cleaned.select(

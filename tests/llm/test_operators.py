@@ -20,6 +20,7 @@ from coursestats.llm.queries import URL_RULES, rank_file
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = [a + b for a in "ka lo mi su te ra vo ne".split() for b in "den lir mos tan ful gra pek".split()]
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
+SCHEMA_COLUMNS = ["doc_id", "text", "lang", "source", "kept"]
 
 
 def prose(rng, words):
@@ -185,6 +186,9 @@ def test_lines_on_many_sources_go(spark):
         spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[0] == ("own line 0\nlocal motto", 1) and got[5] == ("own line 5\nrest", 1)
     assert got[200] == (None, 0) and got[201] == ("", 0)
+    again = line_dedup.remove_boilerplate_lines(line_dedup.remove_boilerplate_lines(
+        spark.createDataFrame(rows, SCHEMA)))
+    assert again.columns == [*SCHEMA_COLUMNS, "removed_lines"] and again.agg({"removed_lines": "sum"}).first()[0] == 0
 
 
 def test_url_rules_and_model(spark):
