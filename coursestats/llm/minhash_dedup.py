@@ -3,12 +3,13 @@
 A document is the set of its five-word shingles.  Documents with equal sets are
 gathered first, and one of each stands for the rest.  The signature of a set is a
 string of small hashes, and reading it from different places gives several sorted
-orders.  In an order, documents that share a prefix are neighbours; the more rows
-share a prefix, the longer it must be.  Neighbours are confirmed on their full sets.
+orders.  In an order, documents that share a prefix are neighbours.  Neighbours are
+confirmed on their full sets.
 
-The first few orders find nearly all links.  The other orders are then searched only
-where neighbours still belong to different groups, and there every such pair is
-compared, so large groups cost little and no link that an order offers is lost.
+The first few orders find nearly all links; where many rows share a prefix, they ask
+for a longer one.  All orders are then searched where neighbours still belong to
+different groups, and there every such pair is compared, however many rows share the
+prefix.  So large groups cost little and no link that an order offers is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ SHINGLE_WORDS = 5
 SIGNATURE_BYTES = 128
 ORDERS = 32
 FIRST_ORDERS = 4
-# Bytes of the signature that neighbours share: the least, and the steps for crowded regions.
+# Bytes of the signature that neighbours share: one order's own, and the steps by which the
+# first orders narrow crowded regions.
 PREFIX_BYTES = (4, 5, 6, 7)
 CROWDED_ROWS = 4096
 BLOCK_ROWS = 512
@@ -91,37 +93,43 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": sets})[same]
 
 
-def _neighbour_regions(representatives: DataFrame, orders: int) -> DataFrame:
-    """(order, prefix, first_id, region_rows) where at least two share the prefix in that order.
+def _sharing_prefix(rows: DataFrame, depth: int) -> DataFrame:
+    """(order, prefix, first_id, region_rows) where at least two share ``depth`` bytes in that order."""
+    width = SIGNATURE_BYTES // ORDERS
+    prefix = F.substring(F.concat("signature", "signature"), F.col("order") * width + 1, F.lit(depth))
+    return stored(shared_regions(
+        rows.select("first_id", "order", prefix.alias("prefix")), ["order", "prefix"]))
+
+
+def _neighbour_regions(representatives: DataFrame) -> DataFrame:
+    """The regions of every order at the shortest prefix, of any size."""
+    return _sharing_prefix(representatives.withColumn("order", F.explode(F.sequence(
+        F.lit(0), F.lit(ORDERS - 1)))), PREFIX_BYTES[0])
 
-    A region of more than ``CROWDED_ROWS`` is searched at the next longer prefix
-    instead, up to the longest.
-    """
-    width = SIGNATURE_BYTES // orders
-    doubled = F.concat("signature", "signature")
-    rows = representatives.select("first_id", "signature", F.explode(F.sequence(
-        F.lit(0), F.lit(orders - 1))).alias("order"))
 
-    def at(depth: int, rows: DataFrame) -> DataFrame:
-        prefix = F.substring(doubled, F.col("order") * width + 1, F.lit(depth))
-        return shared_regions(rows.withColumn("prefix", prefix), ["order", "prefix"])
+def _narrowed(regions: DataFrame, representatives: DataFrame) -> DataFrame:
+    """``regions``, with those of more than ``CROWDED_ROWS`` at the next longer prefix, up to the longest.
 
-    found = stored(at(PREFIX_BYTES[0], rows).drop("signature"))
-    regions = found
+    Neighbours in a crowded region can be parted by this, so it only suits a first search.
+    """
+    found = regions
     for depth in PREFIX_BYTES[1:]:
         crowded = found.where(F.col("region_rows") > CROWDED_ROWS)
         if crowded.isEmpty():
             break
         regions = regions.where((F.col("region_rows") <= CROWDED_ROWS)
                                 | (F.octet_length("prefix") >= depth))
-        found = stored(at(depth, crowded.select("first_id", "order").join(
-            representatives.select("first_id", "signature"), "first_id")).drop("signature"))
+        found = _sharing_prefix(crowded.select("first_id", "order").join(
+            representatives.select("first_id", "signature"), "first_id"), depth)
         regions = regions.union(found.select(*regions.columns))
     return regions
 
 
-def _confirm(min_percent: int):
-    """A group function linking members of different groups whose full sets are similar enough."""
+def _confirm(min_percent: int, once: bool):
+    """A group function linking members of different groups whose full sets are similar enough.
+
+    With ``once``, a pair that meets in several orders is compared in the first of them only.
+    """
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("first_id", ignore_index=True)
@@ -130,6 +138,7 @@ def _confirm(min_percent: int):
         signatures = np.frombuffer(b"".join(group["signature"]), "uint8").reshape(len(group), -1)
         sets = [np.frombuffer(s, "uint64") for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
+        own_bytes = signatures.reshape(len(group), ORDERS, -1)
         links = []
         for i in range(1, len(ids)):
             # Sets at the wanted similarity have signatures that agree in fewer places
@@ -138,7 +147,12 @@ def _confirm(min_percent: int):
             likely &= 100 * np.minimum(sizes[:i], sizes[i]) >= min_percent * np.maximum(sizes[:i], sizes[i])
             if two_blocks:
                 likely &= block[:i] != block[i]
-            for j in np.flatnonzero(likely):
+            likely &= member[:i] != member[i]
+            near = np.flatnonzero(likely)
+            if once:
+                meets = (own_bytes[near] == own_bytes[i]).all(axis=2)
+                near = near[meets.argmax(axis=1) == group["order"][0]]
+            for j in near:
                 if member[i] == member[j]:
                     continue
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -166,27 +180,34 @@ def near_duplicate_documents(documents: DataFrame, min_percent: int = 75) -> Dat
     copies = stored(filled.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "signature")).alias("first")).select(
         "set_key", F.col("first.doc_id").alias("first_id"), "first.signature"))
-    regions = stored(_neighbour_regions(copies, ORDERS))
+    regions = _neighbour_regions(copies)
     involved = bounded_broadcast(copies.join(regions.select("first_id").distinct(), "first_id"))
     sets = stored(rows.join(involved, F.col("doc_id") == F.col("first_id"))
                   .select("first_id", "set_key", "signature", "text")
                   .mapInPandas(_full_sets, "first_id long, signature binary, shingles binary"))
 
-    def confirmed(rows: DataFrame) -> DataFrame:
+    def confirmed(rows: DataFrame, once: bool) -> DataFrame:
         return stored(
-            block_pairs(rows, F.col("first_id"), BLOCK_ROWS).join(sets, "first_id")
+            block_pairs(rows, F.col("first_id"), BLOCK_ROWS, F.col("linked"), F.col("linked_rows"))
+            .drop("linked", "linked_rows").join(sets, "first_id")
             .groupBy("order", "prefix", "block_a", "block_b")
-            .applyInPandas(_confirm(min_percent), "a long, b long"))
+            .applyInPandas(_confirm(min_percent, once), "a long, b long"))
 
-    links = confirmed(regions.where(F.col("order") % (ORDERS // FIRST_ORDERS) == 0)
-                      .withColumn("component", F.col("first_id")))
+    first = _narrowed(regions.where(F.col("order") % (ORDERS // FIRST_ORDERS) == 0), copies)
+    links = confirmed(first.select("*", F.col("first_id").alias("component"), F.lit(False).alias("linked"),
+                                   F.lit(0).alias("linked_rows")), once=False)
     groups = connected_components(links, "a", "b")
     placed = stored(regions.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "order", "prefix", "first_id", "region_rows", F.coalesce("component", "first_id").alias("component")))
-    mixed = (placed.groupBy("order", "prefix")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("order", "prefix"))
-    links = links.union(confirmed(placed.join(mixed, ["order", "prefix"])))
+    # The largest group of a region that takes several blocks is not compared within itself.
+    largest = F.max(F.struct("rows", "component"))
+    mixed = (placed.groupBy("order", "prefix", "component").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("order", "prefix").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").select("order", "prefix", "largest"))
+    wide = F.col("region_rows") > BLOCK_ROWS
+    links = links.union(confirmed(placed.join(mixed, ["order", "prefix"]).select(
+        *placed.columns, (wide & (F.col("component") == F.col("largest.component"))).alias("linked"),
+        F.when(wide, F.col("largest.rows")).otherwise(0).alias("linked_rows")), once=True))
     groups = connected_components(links, "a", "b")
     same_set = stored(
         copies.join(groups, F.col("first_id") == F.col("node"), "left")

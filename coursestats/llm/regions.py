@@ -18,21 +18,32 @@ def shared_regions(rows: DataFrame, region: list[str]) -> DataFrame:
     return rows.join(sizes, region)
 
 
-def block_pairs(rows: DataFrame, member: Column, block_rows: int) -> DataFrame:
+def block_pairs(
+    rows: DataFrame, member: Column, block_rows: int,
+    linked: Column | None = None, linked_rows: Column | None = None,
+) -> DataFrame:
     """``rows`` repeated once for each pair of blocks that theirs is part of.
 
     Adds ``block`` (the row's own) and ``block_a`` <= ``block_b`` (the pair).  Group by
     the region and the pair; within a group of two blocks only rows of different
     blocks still need comparing.
+
+    Rows for which ``linked`` holds, ``linked_rows`` of each region and never all of
+    them, need no comparing with one another: they get blocks of their own, which are
+    paired with the blocks of the other rows only.
     """
-    blocks = F.ceil(F.col("region_rows") / block_rows).cast("int")
+    linked = F.lit(False) if linked is None else linked
+    linked_rows = F.lit(0) if linked_rows is None else linked_rows
+    dealt = F.pmod(F.xxhash64(member), F.when(linked, F.col("_linked")).otherwise(F.col("_blocks")))
+    partners = F.col("_blocks") + F.when(linked, 0).otherwise(F.col("_linked"))
     return (
-        rows.withColumn("_blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        rows.withColumn("_blocks", F.ceil((F.col("region_rows") - linked_rows) / block_rows).cast("int"))
+        .withColumn("_linked", F.ceil(linked_rows / block_rows).cast("int"))
+        .withColumn("block", (dealt + F.when(linked, F.col("_blocks")).otherwise(0)).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("block_a", F.least("block", "_other"))
         .withColumn("block_b", F.greatest("block", "_other"))
-        .drop("_blocks", "_other"))
+        .drop("_blocks", "_linked", "_other"))
 
 
 def smallest_linked(linked: np.ndarray) -> np.ndarray:

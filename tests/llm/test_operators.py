@@ -65,6 +65,22 @@ def test_near_copies_match_brute_force(documents):
     assert sorted(r.doc_id for r in left.where("doc_id IS NOT NULL").collect()) == sorted(set(group.values()))
 
 
+def test_crowded_regions_lose_no_near_copies(spark, monkeypatch):
+    """A pair just above the limit that shares short prefixes only, among documents built on one passage."""
+    rng = random.Random(141)
+
+    def words(count):
+        return [f"w{rng.randrange(10**9)}" for _ in range(count)]
+
+    passage, shared = words(84), words(6)
+    rows = [passage + shared + words(14) for _ in range(2)] + [passage + words(20) for _ in range(40)]
+    monkeypatch.setattr(minhash_dedup, "CROWDED_ROWS", 2)
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 10)
+    got = minhash_dedup.near_duplicate_documents(spark.createDataFrame(
+        [(i, " ".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i == 1 else i for i in range(len(rows))}
+
+
 def test_vectors_match_brute_force(spark):
     rng, rows = np.random.default_rng(2), []
     for _ in range(20):
