@@ -3,7 +3,9 @@
 ``toxicity`` grades documents, ``embedding_dedup`` and ``minhash_dedup`` find near copies,
 ``packing`` fills training sequences, ``mixing`` balances sources, ``url_filter`` and
 ``quality`` judge pages and documents, ``line_dedup`` removes boilerplate lines,
-``sharding`` cuts a corpus into even shards and ``html_text`` renders web pages.
+``sharding`` cuts a corpus into even shards, ``html_text`` renders web pages, ``search`` ranks
+documents for a list of items, ``conversations`` repairs the order of speakers and
+``token_files`` stores token ids compactly.
 ``queries`` applies each of them to the stored tables.
 """
 

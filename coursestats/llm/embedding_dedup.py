@@ -26,6 +26,10 @@ PROJECTIONS = 8
 STEP = 1.0
 BLOCK_ROWS = 512
 TASK_ROWS = 4096
+# Regions of at most this many rows are compared together, pair by pair.
+SMALL_REGION = 32
+# Numbers on one side of the pairs that are multiplied at once.
+PAIR_NUMBERS = 4_000_000
 
 
 def _hash_vectors(tables: int, projections: int, step: float, seed: int):
@@ -50,27 +54,78 @@ def _hash_vectors(tables: int, projections: int, step: float, seed: int):
     return hashed
 
 
+def _compare_matrix(unit: np.ndarray, buckets: np.ndarray, part: pd.DataFrame, min_cosine: float):
+    """Links not yet seen in an earlier table and the cluster of each row of one large region."""
+    block = part["block"].to_numpy()
+    linked = unit @ unit.T >= min_cosine
+    np.fill_diagonal(linked, False)
+    if part["block_a"].iloc[0] != part["block_b"].iloc[0]:
+        linked &= block[:, None] != block[None, :]
+    fresh = linked.copy()
+    for table in range(part["table"].iloc[0]):
+        fresh &= buckets[:, table][:, None] != buckets[:, table][None, :]
+    return fresh @ part["ids"].to_numpy(), smallest_linked(linked)
+
+
+def _compare_pairs(unit: np.ndarray, buckets: np.ndarray, rows: pd.DataFrame, ends: np.ndarray, min_cosine: float):
+    """The same for many small regions together; ``ends`` is where each row's region ends."""
+    partners = ends - np.arange(len(rows)) - 1
+    left = np.repeat(np.arange(len(rows)), partners)
+    right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners)
+    block, two_blocks = rows["block"].to_numpy(), (rows["block_a"] != rows["block_b"]).to_numpy()
+    wanted = ~two_blocks[left] | (block[left] != block[right])
+    left, right = left[wanted], right[wanted]
+    slice_pairs = max(1, PAIR_NUMBERS // unit.shape[1])
+    linked = np.concatenate([np.zeros(0, bool)] + [
+        np.einsum("ij,ij->i", unit[left[at:at + slice_pairs]], unit[right[at:at + slice_pairs]]) >= min_cosine
+        for at in range(0, len(left), slice_pairs)])
+    left, right = left[linked], right[linked]
+    earlier = np.arange(buckets.shape[1]) < rows["table"].to_numpy()[left][:, None]
+    fresh = ~((buckets[left] == buckets[right]) & earlier).any(axis=1)
+    ids, links = rows["ids"].to_numpy(), np.zeros(len(rows), "int64")
+    np.add.at(links, left[fresh], ids[right[fresh]])
+    np.add.at(links, right[fresh], ids[left[fresh]])
+    reach = np.arange(len(rows))
+    while True:
+        nearer = reach.copy()
+        np.minimum.at(nearer, left, reach[right])
+        np.minimum.at(nearer, right, reach[left])
+        nearer = nearer[nearer]
+        if (nearer == reach).all():
+            return links, reach
+        reach = nearer
+
+
 def _compare(min_cosine: float):
-    """A group function counting links not yet seen in an earlier table, and naming clusters."""
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("first_id", ignore_index=True)
-        unit, buckets = np.stack(group["unit"].to_numpy()), np.stack(group["buckets"].to_numpy())
-        block = group["block"].to_numpy()
-        linked = unit @ unit.T >= min_cosine
-        np.fill_diagonal(linked, False)
-        if group["block_a"][0] != group["block_b"][0]:
-            linked &= block[:, None] != block[None, :]
-        fresh = linked.copy()
-        for table in range(group["table"][0]):
-            fresh &= buckets[:, table][:, None] != buckets[:, table][None, :]
-        ids = group["first_id"].to_numpy()
-        return pd.DataFrame({"first_id": ids, "links": fresh @ group["ids"].to_numpy(),
-                             "cluster": ids[smallest_linked(linked)]})
+    """A group function counting new links and naming clusters in many regions of rows.
+
+    Rows that link with nothing in their region are left out.
+    """
+    part_key = ["table", "bucket", "label", "block_a", "block_b"]
+
+    def compare_size(rows: pd.DataFrame) -> pd.DataFrame:
+        number = rows.groupby(part_key, sort=False).ngroup()
+        rows = rows.assign(part=number).sort_values(["part", "first_id"], ignore_index=True)
+        unit, buckets = np.stack(rows["unit"].to_numpy()), np.stack(rows["buckets"].to_numpy())
+        sizes = np.bincount(rows["part"])
+        ends = np.cumsum(sizes)
+        links, cluster = np.zeros(len(rows), "int64"), np.arange(len(rows))
+        small = np.flatnonzero(sizes[rows["part"]] <= SMALL_REGION)
+        if len(small):
+            small_ends = np.cumsum(sizes * (sizes <= SMALL_REGION))[rows["part"].to_numpy()[small]]
+            found, nearest = _compare_pairs(
+                unit[small], buckets[small], rows.iloc[small], small_ends, min_cosine)
+            links[small], cluster[small] = found, small[nearest]
+        for part in np.flatnonzero(sizes > SMALL_REGION):
+            at = slice(ends[part] - sizes[part], ends[part])
+            found, nearest = _compare_matrix(unit[at], buckets[at], rows.iloc[at], min_cosine)
+            links[at], cluster[at] = found, at.start + nearest
+        ids = rows["first_id"].to_numpy()
+        out = pd.DataFrame({"first_id": ids, "links": links, "cluster": ids[cluster]})
+        return out[(links > 0) | (out["cluster"] != out["first_id"])]
 
     def compare_regions(regions: pd.DataFrame) -> pd.DataFrame:
-        parts = regions.groupby(["table", "bucket", "label", "size", "block_a", "block_b"], sort=False)
-        return pd.concat([compare(part.reset_index(drop=True)) for _, part in parts])
+        return pd.concat([compare_size(rows) for _, rows in regions.groupby("size")])
 
     return compare_regions
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursestats.llm import (
-    embedding_dedup, html_text, line_dedup, minhash_dedup, mixing, packing, quality, sharding,
-    toxicity, url_filter,
+    embedding_dedup, html_text, line_dedup, minhash_dedup, mixing, packing, quality, search, sharding,
+    token_files, toxicity, url_filter,
 )
 from coursestats.llm.url_filter import Rule
 from coursestats.sources.tables import read_table
+from coursestats.workspace import checkpoint_root
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 URL_RULES = [
     Rule("org", "/", "allow"),
@@ -30,6 +33,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """Path of the word-level vocabulary; the folder defaults to TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity grade of every document."""
     return toxicity.grade_toxicity(
@@ -87,3 +95,16 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies and keep-or-drop of every document."""
     return minhash_dedup.near_duplicate_documents(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.search_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files written."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/coursestats-tokens/{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, word_vocabulary())
+    return token_files.read_token_files(spark, folder, keep_ids=False)

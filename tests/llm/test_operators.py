@@ -102,6 +102,21 @@ def test_vectors_match_brute_force(spark):
         i: (links[i], group[i]) for i in range(len(rows))}
 
 
+def test_finds_planted_pairs_of_vectors(spark):
+    """Pairs just above the limit, hidden among vectors that have no partner."""
+    rng = np.random.default_rng(8)
+    base, noise = rng.normal(size=(2, 3000, 64))
+    noise -= base * (base * noise).sum(axis=1, keepdims=True) / (base**2).sum(axis=1, keepdims=True)
+    base, noise = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (base, noise))
+    partner = 0.9805 * base + np.sqrt(1 - 0.9805**2) * noise
+    rows = [(i, v.tolist(), i % 3 % 2) for part in (base, partner) for i, v in enumerate(part)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(
+        [(k, *r[1:]) for k, r in enumerate(rows)], "vec_id long, embedding array<double>, label int"))
+    linked = {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()}
+    assert sum(linked.get(i + 3000) == i for i in range(3000)) >= 2997
+    assert all(component == i % 3000 for i, component in linked.items())
+
+
 def test_quality_counts_match_plain_python(documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     for r in quality.judge_quality(documents).collect():
