@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursestats.operators.tables import replace_table
-from coursestats.plans import activity, approximate, graphs, loading, models, pipelines, reports
+from coursestats.plans import (
+    activity, approximate, enrollments, graphs, history, loading, models, pipelines, reports, rollup,
+    week_spans,
+)
 from coursestats.sources.tables import read_table, table_path
 from coursestats.workspace import Workspace
 
@@ -33,6 +36,11 @@ def _department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "department_lines")
 
 
+def _store(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
+    """Write a result as table ``name`` of the workspace and return the table."""
+    return replace_table(df, ws.table(name), ws.new_location(name))
+
+
 def _register(spark: SparkSession, ws: Workspace, data_dir: str, name: str) -> str:
     """Register a stored table in the workspace catalog without copying it."""
     table = ws.table(name)
@@ -439,3 +447,58 @@ def department_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export week, course-student keys found in the logs, the exports or both."""
     return loading.export_reconciliation(_logs(spark, data_dir), _export_lines(spark, data_dir))
+
+
+def export_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported version of a student's week with the time it was valid, stored as a table."""
+    found = history.export_revision_history(_export_lines(spark, data_dir))
+    return _store(found, Workspace(spark), "export_revisions")
+
+
+def weekly_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly department report as it stood at each reporting time of the semester."""
+    return history.weekly_report_as_of(
+        export_revision_history(spark, data_dir), _depts(spark, data_dir))
+
+
+def weekly_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw portal events rolled up to weekly counters and running means, stored as a table."""
+    found = rollup.weekly_log_rollup(read_table(spark, data_dir, "events"))
+    return _store(found, Workspace(spark), "weekly_logs")
+
+
+def enrollment_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs split into enrolment records and weekly counters, both stored; returns the records."""
+    ws, logs = Workspace(spark), _logs(spark, data_dir)
+    _store(enrollments.weekly_counters(logs), ws, "weekly_counters")
+    return _store(enrollments.enrollment_records(logs), ws, "enrollments")
+
+
+def silent_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students who have gone silent in a course that is still active."""
+    return enrollments.silent_enrollments(_logs(spark, data_dir))
+
+
+def activity_before_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean events by the number of weeks left until each student's assessment."""
+    return enrollments.activity_before_assessment(_logs(spark, data_dir))
+
+
+def student_course_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's course history as one stored record, with two reports read off the records."""
+    ws = Workspace(spark)
+    timelines = _store(enrollments.student_course_timelines(_logs(spark, data_dir)), ws, "timelines")
+    _store(enrollments.totals_from_timelines(timelines), ws, "student_course_totals")
+    _store(enrollments.running_totals_from_timelines(timelines), ws, "cumulative_activity")
+    return timelines
+
+
+def course_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of courses with at least ten common students, and how far they overlap."""
+    return enrollments.course_pair_overlap(_logs(spark, data_dir))
+
+
+def students_in_week_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct students of each department in every span of weeks, from stored weekly summaries."""
+    summaries = week_spans.week_summaries(_logs(spark, data_dir), _depts(spark, data_dir))
+    return week_spans.students_in_week_span(_store(summaries, Workspace(spark), "week_summaries"))

@@ -21,8 +21,8 @@ from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation, add_column_if_absent, violations
 from coursestats.schema import (
     AVG_COLUMNS,
-    LENGTH_CHECKED_COLUMNS,
     LOG_COLUMN_NAMES,
+    TEXT_COLUMNS,
     USER_LOGS_COLUMNS,
 )
 from coursestats.sources.lines import parse_department_lines, parse_export_lines
@@ -151,12 +151,12 @@ def quarantine_export_lines(lines: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame) -> DataFrame:
     """The newest version of each (course, student, week) among typed export rows.
 
-    Newest is the latest ``exported_at``, then the largest ``line_no``.  Rows
+    Newest is the latest ``exported_at``, then the largest ``line_no``, then the last file name.  Rows
     with a NULL key part are left out.  ``max_by`` combines inside each task,
     so a key repeated in many files never gathers in one place.
     """
     payload = F.struct(*[F.col(c) for c in LOG_COLUMN_NAMES + ["file_name", "exported_at"]])
-    order = F.struct("exported_at", "line_no")
+    order = F.struct("exported_at", "line_no", "file_name")
     keyed = rows.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull()
                        & F.col("num_week").isNotNull())
     return (
@@ -305,7 +305,7 @@ def constraint_violations(departments: DataFrame, logs: DataFrame) -> DataFrame:
     """Rows breaking the load constraints of both tables, one row per rule and column."""
     dept = violations(departments, "departments", key="id", not_null=["department_name"],
                       max_length=["department_name"])
-    text = violations(logs, "user_logs", max_length=LENGTH_CHECKED_COLUMNS)
+    text = violations(logs, "user_logs", max_length=TEXT_COLUMNS)
     return dept.unionByName(text)
 
 
@@ -404,7 +404,7 @@ FROM files f LEFT JOIN stats s USING (file_name)
 
 LATEST_EXPORT_ROWS_SQL = f"""WITH {export_parse_sql()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
-                                        ORDER BY exported_at DESC, line_no DESC) AS rn
+                                        ORDER BY exported_at DESC, line_no DESC, file_name DESC) AS rn
            FROM accepted
            WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL)
 SELECT {_COLS}, file_name, exported_at FROM ranked WHERE rn = 1
@@ -421,7 +421,7 @@ WHERE days_late >= 7
 
 MERGE_EXPORT_CORRECTIONS_SQL = f"""WITH {export_parse_sql()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY courseid, userid, num_week
-                                        ORDER BY exported_at DESC, line_no DESC) AS rn
+                                        ORDER BY exported_at DESC, line_no DESC, file_name DESC) AS rn
            FROM accepted
            WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL),
 versions AS (SELECT * FROM ranked WHERE rn = 1)
@@ -490,7 +490,7 @@ UNION ALL SELECT 'departments', 'too_long', 'department_name',
 """ + "".join(
     f"UNION ALL SELECT 'user_logs', 'too_long', '{c}', "
     f"count(*) FILTER (WHERE length(CAST({c} AS VARCHAR)) > 255)::BIGINT FROM user_logs\n"
-    for c in LENGTH_CHECKED_COLUMNS)
+    for c in TEXT_COLUMNS)
 
 EXPORT_RECONCILIATION_SQL = f"""WITH {export_parse_sql()},
 weeks AS (SELECT DISTINCT num_week FROM accepted WHERE num_week IS NOT NULL),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from coursestats.operators.joins import bounded_broadcast, enriched_logs
 from coursestats.operators.tables import (
+    ConstraintViolation,
     append_table,
     create_partitioned_table_if_absent,
     create_table_if_absent,
@@ -38,6 +40,7 @@ from coursestats.schema import (
     user_logs_schema,
 )
 from coursestats.sources.csv_files import read_departments_csv, read_user_logs_csv
+from coursestats.sources.csv_records import read_csv_records
 from coursestats.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -212,52 +215,69 @@ def _finish_replacement(spark: SparkSession, table: str) -> None:
 def merge_exports_into(
     spark: SparkSession, lines: DataFrame, table: str, ledger: str, ws: Workspace
 ) -> DataFrame:
+    """Upsert the export files not yet merged into ``table``; returns its 22 activity columns.
+
+    See ``merge_new_exports``.
+    """
+    merge_new_exports(spark, lines, table, ledger, ws)
+    return spark.table(table).select(*LOG_COLUMN_NAMES)
+
+
+def merge_new_exports(
+    spark: SparkSession, lines: DataFrame, table: str, ledger: str, ws: Workspace,
+    before_change: Callable[[list[int]], None] = lambda weeks: None,
+) -> None:
     """Upsert the export files not yet merged into ``table`` and record them.
 
     The first merge writes the merged table partitioned by week; later
     merges rewrite only the week partitions that the new export rows touch,
     each into a new folder that its partition is pointed at after the write
-    succeeded.  Files already recorded in ``ledger`` are skipped, so running
-    the merge again with the same exports leaves the table as it is.
-    Returns the 22 activity columns of the table.
+    succeeded.  A managed table stays one folder, which every merge writes anew, because
+    dropping it for a partitioned one would delete its files.  Files already recorded in
+    ``ledger`` are skipped, so running the merge again with the same exports leaves the
+    table as it is.  ``before_change`` is told the week partitions that will be replaced.
     """
     _finish_replacement(spark, table)
     create_table_if_absent(spark, ledger, LEDGER_SCHEMA, ws.new_location("merge_ledger"))
     todo = pending_files(spark, lines, ledger)
-    if todo:
-        names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
-        new_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        parsed = loading.stage_parsed_lines(new_lines)
-        status = loading.materialise_small(loading.export_file_status(new_lines, parsed))
-        managed = spark.catalog.getTable(table).tableType == "MANAGED"
-        if is_week_partitioned(spark, table):
-            updates = loading.accepted_export_rows(new_lines, status, parsed).withColumn(
-                WEEK_PARTITION, week_partition())
-            upsert_partitions(updates, table, WEEK_PARTITION, _merge_into_weeks,
-                              ws.new_location("user_logs"))
-        elif managed:
-            replace_table(
-                loading.merge_export_corrections(spark.table(table), new_lines, status, parsed),
-                table, ws.new_location("user_logs"))
+    if not todo:
+        return
+    names = spark.createDataFrame([(f,) for f, _ in todo], "file_name string")
+    new_lines = lines.join(bounded_broadcast(names), "file_name", "left_semi")
+    parsed = loading.stage_parsed_lines(new_lines)
+    status = loading.materialise_small(loading.export_file_status(new_lines, parsed))
+    updates = loading.accepted_export_rows(new_lines, status, parsed)
+    weeks = status.where("accepted").select(F.explode("weeks").alias("num_week")).distinct()
+    before_change([row.num_week for row in weeks.collect()] + [NULL_WEEK_PARTITION])
+    if is_week_partitioned(spark, table):
+        upsert_partitions(updates.withColumn(WEEK_PARTITION, week_partition()), table, WEEK_PARTITION,
+                          _merge_into_weeks, ws.new_location("user_logs"))
+    else:
+        current = spark.table(table)
+        missing = {name: kind for name, kind in ORIGIN.items() if name not in current.columns}
+        columns = [*LOG_COLUMN_NAMES, *ORIGIN]
+        current = current.withColumns(
+            {name: F.lit(None).cast(kind) for name, kind in missing.items()}).select(*columns)
+        # Rows without a week are merged too: their files may come again.
+        touched = F.col("num_week").isNull() | F.col("replaced").isNotNull()
+        marked = current.join(
+            bounded_broadcast(weeks.withColumn("replaced", F.lit(True))), "num_week", "left")
+        merged = marked.where(~touched).select(*columns).unionByName(
+            _merge_into_weeks(marked.where(touched).select(*columns), updates).select(*columns))
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            if missing:
+                added = ", ".join(f"{name} {kind}" for name, kind in missing.items())
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+            replace_table(merged, table, ws.new_location("user_logs"))
         else:
-            updates = loading.accepted_export_rows(new_lines, status, parsed)
-            current = spark.table(table).select(*LOG_COLUMN_NAMES, *[
-                F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN.items()])
-            weeks = bounded_broadcast(status.where(F.col("accepted")).select(
-                F.explode("weeks").alias("num_week")).distinct())
-            columns = [*LOG_COLUMN_NAMES, *ORIGIN]
-            untouched = current.join(weeks, "num_week", "left_anti").select(*columns)
-            touched = current.join(weeks, "num_week", "left_semi").select(*columns)
-            merged = _merge_into_weeks(touched, updates).select(*columns)
-            _store_by_week(spark, untouched.unionByName(merged), table, ws)
-        batch_id = uuid.uuid4().hex
-        status.select(
-            "file_name", "exported_at",
-            F.when(F.col("accepted"), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
-            F.lit(batch_id).alias("batch_id"),
-            F.col("data_lines").cast("long").alias("n_rows"),
-        ).coalesce(1).write.insertInto(ledger)
-    return spark.table(table).select(*LOG_COLUMN_NAMES)
+            _store_by_week(spark, merged, table, ws)
+    batch_id = uuid.uuid4().hex
+    status.select(
+        "file_name", "exported_at",
+        F.when(F.col("accepted"), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
+        F.lit(batch_id).alias("batch_id"),
+        F.col("data_lines").cast("long").alias("n_rows"),
+    ).coalesce(1).write.insertInto(ledger)
 
 
 def reload_departments(
@@ -314,6 +334,25 @@ def load_portal_files(
         spark, read_user_logs_csv(spark, logs_path), read_departments_csv(spark, departments_path), ws)
 
 
+def first_load_from_csv(
+    spark: SparkSession, logs_path: str, departments_path: str, ws: Workspace
+) -> DataFrame:
+    """The first load from CSV files whose fields may hold line breaks; returns the stored ``user_logs``.
+
+    Both files are checked before a table changes: a record with the wrong number of
+    fields, text that is no integer or over-long text, and a NULL or repeated department
+    stop the load, and the error names one place.  Stored tables then keep their rows.
+    """
+    parsed = loading.stage_parsed_lines(read_csv_records(spark, logs_path))
+    bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason").first()
+    if bad:
+        raise ConstraintViolation(f"load stopped: {bad.file_name}, line {bad.line_no}: {bad.reason}")
+    depts = loading.departments_from_lines(read_csv_records(spark, departments_path))
+    counts = _load_portal_tables(spark, parsed.select(*LOG_COLUMN_NAMES), depts, ws)
+    counts.show(truncate=False)
+    return spark.table(ws.table("user_logs"))
+
+
 def _load_portal_tables(
     spark: SparkSession, logs: DataFrame, depts: DataFrame, ws: Workspace
 ) -> DataFrame:

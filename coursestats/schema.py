@@ -34,13 +34,6 @@ LOG_COLUMN_NAMES: list[str] = [name for name, _ in USER_LOGS_COLUMNS]
 INT_COLUMNS: list[str] = [name for name, kind in USER_LOGS_COLUMNS if kind == "int"]
 TEXT_COLUMNS: list[str] = [name for name, kind in USER_LOGS_COLUMNS if kind == "string"]
 
-# Columns held to the text length limit on load: the five means and every
-# column from the grade on (semester and year are integers, checked on their
-# text form).
-LENGTH_CHECKED_COLUMNS: list[str] = [
-    name for name, kind in USER_LOGS_COLUMNS if name.endswith("_avg")
-] + LOG_COLUMN_NAMES[LOG_COLUMN_NAMES.index("namer_level"):]
-
 # The five weekly counters and the text columns holding their running means.
 COUNTER_COLUMNS: list[str] = [
     "s_all",

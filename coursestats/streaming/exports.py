@@ -34,11 +34,11 @@ def versions_schema() -> T.StructType:
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per key: the one with the latest ``exported_at``, then the largest ``line_no``."""
+    """One row per key: the one with the latest ``exported_at``, then the largest ``line_no``, then the last file."""
     payload = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
     return (
         rows.groupBy(*KEY_COLUMNS)
-        .agg(F.max_by(payload, F.struct("exported_at", "line_no")).alias("_v"))
+        .agg(F.max_by(payload, F.struct("exported_at", "line_no", "file_name")).alias("_v"))
         .select(*[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS])
     )
 

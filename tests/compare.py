@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["user_logs", "departments", "export_lines", "department_lines"]
+TABLES = ["user_logs", "departments", "export_lines", "department_lines", "events"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

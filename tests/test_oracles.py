@@ -9,9 +9,9 @@ import pytest
 from conftest import data_root, sf_dir
 from compare import assert_same_rows, duckdb_rows, spark_rows
 from coursestats import jobs
-from coursestats.plans import activity, loading, reports
+from coursestats.plans import activity, enrollments, history, loading, reports, rollup
 
-SQL_MODULES = [reports, activity, loading]
+SQL_MODULES = [reports, activity, loading, history, rollup, enrollments]
 # Jobs whose SQL depends only on small inputs run at the larger size too.
 JOB_NAMES = sorted(
     name for name in dir(jobs)
