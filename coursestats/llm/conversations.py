@@ -42,6 +42,9 @@ DUE = {START: "u", AFTER_SYSTEM: "u", AFTER_USER: "a", AFTER_ASSISTANT: "u"}
 AFTER = {"s": AFTER_SYSTEM, "u": AFTER_USER, "a": AFTER_ASSISTANT}
 
 SEGMENT_ROWS = 65_536
+# Solved segments of at most so many turns are remembered, up to so many of them.
+REMEMBERED_TURNS = 16
+REMEMBERED_SEGMENTS = 50_000
 SPACES = " \t\n\x0b\x0c\r"
 SENTENCE_ENDS = [".", "!", "?"]
 
@@ -141,16 +144,52 @@ def chosen_edits(steps: list[Step], first: int, last: int) -> list[str]:
             for step, a, b in zip(steps, states, states[1:])]
 
 
+def _remember_short(solve):
+    """``solve`` with its results kept for short segments, which come back all the time."""
+    known = {}
+
+    def remembered(codes: str, *borders):
+        if len(codes) > REMEMBERED_TURNS:
+            return solve(codes, *borders)
+        if len(known) > REMEMBERED_SEGMENTS:
+            known.clear()
+        key = (codes, *borders)
+        if key not in known:
+            known[key] = solve(codes, *borders)
+        return known[key]
+
+    return remembered
+
+
+@_remember_short
+def _summed(codes: str) -> list[int]:
+    """A segment as one step, flattened to (state, next state, cost, rank) quadruples."""
+    steps = list(map(turn_step, codes))
+    return [x for first in range(4) for target, (cost, rank) in _forward(steps, first).items()
+            for x in (first, target, cost, rank)]
+
+
+@_remember_short
+def _solved(codes: str, first: int, last: int, tail: str) -> list[tuple[str, str, str]]:
+    """(fault, edits, resulting speakers) of every turn of a segment."""
+    edits = chosen_edits(list(map(turn_step, codes)), first, last)
+    edits[-1] += tail
+    solved, state = [], first
+    for code, turn_edits in zip(codes, edits):
+        speaker_number, fault = divmod(ord(code) - ord("A"), len(FAULTS))
+        speakers = ""
+        for edit in turn_edits:
+            speaker = {KEEP: (SPEAKERS + "-")[speaker_number], DELETE: "-"}.get(edit, DUE[state])
+            state = AFTER.get(speaker, state)
+            speakers += speaker
+        solved.append((FAULTS[fault], turn_edits, speakers))
+    return solved
+
+
 def _sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each segment as one step, flattened to (state, next state, cost, rank) quadruples."""
     for batch in batches:
-        sums = []
-        for codes in batch["codes"]:
-            steps = list(map(turn_step, codes))
-            sums.append([x for first in range(4)
-                         for target, (cost, rank) in _forward(steps, first).items()
-                         for x in (first, target, cost, rank)])
-        yield pd.DataFrame({"conv_id": batch["conv_id"], "segment": batch["segment"], "sums": sums})
+        yield pd.DataFrame({"conv_id": batch["conv_id"], "segment": batch["segment"],
+                            "sums": list(map(_summed, batch["codes"]))})
 
 
 def _find_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,23 +213,14 @@ def _find_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _solve_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fault, edits and resulting speakers of every turn, segment by segment."""
     for batch in batches:
+        rows = []
         for segment in batch.itertuples():
-            edits = chosen_edits(list(map(turn_step, segment.codes)), segment.first, segment.last)
-            edits[-1] += segment.tail
-            speakers, state = [], segment.first
-            for code, turn_edits in zip(segment.codes, edits):
-                row = ""
-                for edit in turn_edits:
-                    speaker = "-" if edit == DELETE else DUE[state]
-                    if edit == KEEP:
-                        speaker = (SPEAKERS + "-")[(ord(code) - ord("A")) // len(FAULTS)]
-                    state = AFTER.get(speaker, state)
-                    row += speaker
-                speakers.append(row)
-            yield pd.DataFrame({
-                "no": range(segment.no, segment.no + len(edits)),
-                "fault": [FAULTS[(ord(code) - ord("A")) % len(FAULTS)] for code in segment.codes],
-                "edits": edits, "speakers": speakers})
+            turns = _solved(segment.codes, segment.first, segment.last, segment.tail)
+            rows += [(no, *turn) for no, turn in enumerate(turns, segment.no)]
+            if len(rows) > SEGMENT_ROWS:
+                yield pd.DataFrame(rows, columns=["no", "fault", "edits", "speakers"])
+                rows = []
+        yield pd.DataFrame(rows, columns=["no", "fault", "edits", "speakers"])
 
 
 def _turn_code(role: Column, fault: Column) -> Column:

@@ -65,31 +65,38 @@ def from_planes(
     return np.ascontiguousarray(stacked).view("<u4").reshape(-1)[:n_ids]
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[str | None]], list[list[int]]]:
-    """A function from texts to token ids, for a vocabulary whose tokens never span white space.
-
-    The ids of a text are then those of its words in a row.  Each different word is
-    encoded once and remembered, which saves most of the encoder's time.  Names of
-    control tokens inside a text are ordinary text.
+def word_encoder(tokenizer_file: str) -> Callable[[list[str | None]], list[bytes]]:
+    """A function from texts to token ids, for a vocabulary of lower-case words.
+
+    Its tokens never span white space, so the ids of a text are those of its words in a
+    row, here as little-endian unsigned 32-bit numbers.  Each different word is encoded
+    once and remembered.  ASCII words are put in lower case here and skip the
+    vocabulary's own, slower clean-up of Unicode text.  Names of control tokens inside a
+    text are ordinary text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers
+
+    any_word, ascii_word = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    ascii_word.normalizer = normalizers.Sequence([])
+    any_word.encode_special_tokens = ascii_word.encode_special_tokens = True
+    known: dict[str, bytes] = {}
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, list[int]] = {}
+    def learn(words: list[str], tokenizer: Tokenizer) -> None:
+        for word, encoded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = np.array(encoded.ids, "<u4").tobytes()
 
-    def encode(texts: list[str | None]) -> list[list[int]]:
+    def encode(texts: list[str | None]) -> list[bytes]:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(set(chain.from_iterable(words)) - known.keys())
-        fresh = {
-            word: encoded.ids
-            for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        known.update(fresh)
-        encoded = [list(chain.from_iterable(map(known.__getitem__, each))) for each in words]
-        for word in new:
+        new = [word for word in set(chain.from_iterable(words)) if word not in known]
+        lower = {word: word.lower() for word in new if word.isascii()}
+        learn([word for word in set(lower.values()) if word not in known], ascii_word)
+        learn([word for word in new if word not in lower], any_word)
+        known.update((word, known[plain]) for word, plain in lower.items())
+        encoded = [b"".join(map(known.__getitem__, each)) for each in words]
+        for word in {*new, *lower.values()}:
             if len(word) > CACHED_WORD_LENGTH:
                 del known[word]
         return encoded
@@ -116,12 +123,12 @@ def write_token_files(
         encode = word_encoder(tokenizer_file)
         file, first_id = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []  # left empty for a chunk of documents without an id
-        texts: list[np.ndarray] = []
-        size = 0
+        texts: list[bytes] = []
+        size, end = 0, np.array(end_id, "<u4").tobytes()
 
         def chunk() -> pd.DataFrame:
-            lengths = [len(ids) for ids in texts]
-            planes = to_planes(np.concatenate(texts), plane_bits)
+            lengths = [len(ids) // 4 for ids in texts]
+            planes = to_planes(np.frombuffer(b"".join(texts), "<u4"), plane_bits)
             return pd.DataFrame({
                 "file": [file], "first_id": [first_id], "n_ids": [size], "doc_ids": [doc_ids],
                 "lengths": [lengths], "plane_bits": [plane_bits], "planes": [planes]})
@@ -135,8 +142,8 @@ def write_token_files(
                         first_id, doc_ids, texts, size = first_id + size, [], [], 0
                     if has_id:
                         doc_ids.append(doc_id)
-                    texts.append(np.array([*ids, end_id], "<u4"))
-                    size += len(ids) + 1
+                    texts.append(ids + end)
+                    size += len(ids) // 4 + 1
         if texts:
             yield chunk()
 

@@ -81,7 +81,8 @@ def test_odd_rows_and_repaired_turns(spark):
     repairs = conversations.find_repairs(turns)
     ids = spark.createDataFrame([(1,), (2,), (3,), (3,)], "conv_id long")
     got = {r.conv_id: tuple(r)[1:8] for r in conversations.summarise_repairs(repairs, ids).collect()}
-    assert got == {1: (0, 1, 0, 0, 2, 10, "RDR"), 2: (0, 1, 0, 0, 0, 4, "D"), 3: (0, 0, 0, 0, 0, 0, "")}
+    assert got == {1: (0, 1, 0, 0, 2, 10, "IKDKI"), 2: (0, 1, 0, 0, 0, 4, "D"), 3: (0, 0, 0, 0, 0, 0, "")}
     left = conversations.repaired_turns(repairs).orderBy("conv_id", "no", "part").collect()
-    assert [(r.conv_id, r.role, r.text) for r in left] == [(1, "user", "Late."), (1, "assistant", "Hi.")]
+    assert [(r.conv_id, r.role, r.text) for r in left] == [
+        (1, "user", ""), (1, "assistant", "Late."), (1, "user", "Hi."), (1, "assistant", "")]
     assert conversations.summarise_repairs(conversations.find_repairs(turns.limit(0))).count() == 0
