@@ -36,7 +36,10 @@ IMPLIED_ENDS = {
 }
 # Cells wider than this are not padded, so a page laid out in one large table keeps its size.
 ALIGNED_CHARS = 40
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# The most columns and rows that one cell may span.
+MAX_SPAN = {"colspan": 1000, "rowspan": 65_534}
 
 
 class Lines:
@@ -78,25 +81,60 @@ class Lines:
 
 @dataclass
 class Element:
-    """An open element; tables keep finished rows, cells and tables their own lines."""
+    """An open element; tables keep finished rows, cells and tables their own lines.
+
+    An element that is not displayed takes no part in the page.  One that is displayed but
+    not visible keeps its place, and elements inside it may be visible again.  Of a closed
+    ``details`` element only the summary shows.
+    """
 
     tag: str
+    displayed: bool
     visible: bool
     lines: Lines
+    closed: bool = False
     number: int | None = None
-    rows: list[list[list[str]]] = field(default_factory=list)
-
-
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
+    span: tuple[int, int] = (1, 1)
+    rows: list[dict[int, list[str]]] = field(default_factory=list)
+    # Columns that cells of earlier rows still take up, with the rows left.
+    taken: dict[int, int] = field(default_factory=dict)
+
+    def add_row(self) -> None:
+        self.taken = {column: left - 1 for column, left in self.taken.items() if left > 1}
+        self.rows.append({})
+
+    def add_cell(self, lines: list[str], span: tuple[int, int]) -> None:
+        """Put a cell in the first free columns of the last row."""
+        if not self.rows:
+            self.add_row()
+        row, (columns, rows) = self.rows[-1], span
+        column = max(row) + 1 if row else 0
+        while column in self.taken:
+            column += 1
+        row[column] = lines
+        if columns > 1:
+            row.setdefault(column + columns - 1, [])
+        if rows > 1:
+            # The row being filled counts too, as add_row takes one off.
+            self.taken.update(dict.fromkeys(range(column, column + columns), rows))
+
+
+def _aligned(rows: list[dict[int, list[str]]]) -> list[str]:
     """Table rows as lines, each column as wide as its widest cell."""
-    widths: Counter = Counter()
+    widths: dict[int, int] = {}
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *(len(x) for x in cell if len(x) <= ALIGNED_CHARS), 0, 0)
-    lines = []
+        for column, cell in row.items():
+            widths[column] = max(widths.get(column, 0), *(len(x) for x in cell if len(x) <= ALIGNED_CHARS), 0, 0)
+    columns, lines = sorted(widths), []
     for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            parts = ((cell[at] if at < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row))
+        last = max(row, default=-1)
+        for at in range(max(map(len, row.values()), default=0)):
+            parts = []
+            for column in columns:
+                if column > last:
+                    break
+                cell = row.get(column, [])
+                parts.append((cell[at] if at < len(cell) else "").ljust(widths[column]))
             lines.append("  ".join(parts).rstrip())
     return lines
 
@@ -106,9 +144,28 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", True, Lines())]
+        self.open = [Element("", True, True, Lines())]
         self.counts: Counter = Counter()
 
+    # Markup that never ends hides the rest of the page.
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_bogus_comment(self, i: int, report: int = 1) -> int:
+        end = self.rawdata.find(">", i + 2)
+        return len(self.rawdata) if end < 0 else end + 1
+
+    parse_marked_section = parse_pi = parse_bogus_comment
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return len(self.rawdata) if end < 0 else end
+
     def _close(self, tags: str, limits: str = "") -> None:
         """End the innermost open element of ``tags``, and all inside it, up to ``limits``."""
         wanted, stop = tags.split(), limits.split()
@@ -124,14 +181,13 @@ class PageText(HTMLParser):
 
     def _end(self, element: Element) -> None:
         self.counts[element.tag] -= 1
-        if not element.visible:
+        if not element.displayed:
             return
         outer = self.open[-1]
         if element.tag in ("td", "th"):
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
             if table is not None:
-                table.rows = table.rows or [[]]
-                table.rows[-1].append(element.lines.finish())
+                table.add_cell(element.lines.finish(), element.span)
                 return
         if element.tag in ("table", "td", "th"):
             for line in element.lines.finish() + _aligned(element.rows):
@@ -145,29 +201,38 @@ class PageText(HTMLParser):
             self._close("head")
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
-        outer, given = self.open[-1], dict(attrs)
+        outer, given = self.open[-1], dict(reversed(attrs))  # the first of equal attributes counts
+        displayed = outer.displayed and (not outer.closed or tag == "summary")
         if tag == "br":
-            if outer.visible:
+            if displayed:
                 outer.lines.end_line()
             return
-        if outer.visible and tag in BLOCKS:
+        if displayed and tag in BLOCKS:
             outer.lines.end_line(gap=tag in SPACED and not self.counts["li"])
         if tag in VOID:
             return
-        visible = outer.visible and not (
+        style = given.get("style") or ""
+        displayed = displayed and not (
             tag in INVISIBLE or "hidden" in given or tag == "dialog" and "open" not in given
-            or HIDDEN_STYLE.search(given.get("style") or ""))
+            or NOT_DISPLAYED.search(style))
+        said = VISIBILITY.findall(style)
+        visible = said[-1].lower() == "visible" if said else outer.visible
         own_lines = tag in ("table", "td", "th")
-        element = Element(tag, visible, Lines() if own_lines else outer.lines)
+        element = Element(tag, displayed, visible, Lines() if own_lines else outer.lines,
+                          closed=tag == "details" and "open" not in given)
+        if tag in ("td", "th"):
+            element.span = tuple(
+                min(max(int(given.get(name) or 1), 1), most) if re.fullmatch("[0-9]{1,9}", given.get(name) or "1") else 1
+                for name, most in MAX_SPAN.items())
         if tag == "ol":
             start = given.get("start") or "1"
             element.number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
-        if visible and tag == "li":
+        if displayed and visible and tag == "li":
             self._mark_item(outer.lines)
-        if visible and tag == "tr":
+        if displayed and tag == "tr":
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
             if table is not None:
-                table.rows.append([])
+                table.add_row()
         self.open.append(element)
         self.counts[tag] += 1
 
@@ -191,7 +256,7 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
-        if element.visible:
+        if element.displayed and element.visible and not element.closed:
             element.lines.write(data, exact=bool(self.counts["pre"] or self.counts["textarea"]))
 
     def text(self) -> str:

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursestats.llm.rows import whole_row
 from coursestats.llm.regions import block_pairs, shared_regions
 from coursestats.llm.words import ascii_words
 from coursestats.operators.components import connected_components
@@ -226,6 +227,7 @@ def drop_near_duplicates(documents: DataFrame, min_percent: int = 75) -> DataFra
     Rows without an id are all kept; of rows that repeat an id, one is kept.
     """
     kept = near_duplicate_documents(documents, min_percent).where("kept AND doc_id IS NOT NULL")
-    keep_id = stored(kept.select(F.col("doc_id").alias("_keep_id")).distinct())
-    named = documents.join(keep_id, F.col("doc_id") == F.col("_keep_id")).drop("_keep_id")
-    return named.dropDuplicates(["doc_id"]).union(documents.where("doc_id IS NULL"))
+    keep_id = stored(kept.select(F.col("doc_id").alias("keep_id")).distinct())
+    rows = documents.select(whole_row(documents), "doc_id")
+    named = rows.join(keep_id, F.col("doc_id") == F.col("keep_id")).dropDuplicates(["doc_id"])
+    return named.select("row.*").union(documents.where("doc_id IS NULL"))

@@ -1,12 +1,12 @@
 """Mixing sources to target weights, in blocks of equal numbers of words.
 
-Each source's documents are laid end to end in a seeded order and cut into blocks of
-equal size.  Sainte-Laguë apportionment gives the blocks out: a source with target t
+Sainte-Laguë apportionment gives the blocks of the mix to the sources: one with target t
 has the quotients t/1, t/3, t/5, ..., one for each block it may place, and the highest
-quotients win.  The quotients are walked through shard by shard, so every shard of the
-mix gets a whole number of blocks from each source and the mix stays balanced from
-start to end.  A source then gives its blocks in turn from a seeded starting block,
-passing through all of them before any is used again.
+quotients win.  The mix is filled shard by shard, each with the same number of blocks, so
+every shard has a whole quota from each source and the mix is balanced from start to end.
+A source's documents are laid end to end in a seeded order, as a ring.  Its blocks are
+stretches of that ring, taken in turn from a seeded starting point, so all of its words
+are used before any is used again.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursestats.llm.rows import whole_row
 from coursestats.llm.words import WORD
 from coursestats.workspace import stored
 
-BLOCK_WORDS = 128
+BLOCK_WORDS = 16
+SHARDS = 16
 MAX_REPEATS = 3
 # Documents laid end to end within one task.
 RUN_DOCUMENTS = 512
@@ -47,17 +49,31 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             .drop("_share", "_stops", "_fair"))
 
 
-def block_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = 16) -> DataFrame:
-    """Blocks that each source places in each shard: (source, shard, first_place, blocks).
+def block_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
+    """``targets`` plus ``quotas``: the blocks that each source places in each shard.
 
-    Quotient number j of a source, counted from 0, is target / (2j + 1).  Those of at
-    least half a block are given out, which is target / block rounded to the nearest
-    whole.  Shard s takes those that lie within its equal part of the way.
+    Up to the end of shard s, an equal share of all blocks has gone to the highest
+    quotients.  A source's part of them is close to its share, so only its quotients
+    around that place compete; all lower-numbered ones have won.
     """
-    reached = lambda shard: F.round(F.col("target") / block_words * shard / shards).cast("long")
-    return (targets.select("source", "target", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-            .select("source", "shard", reached(F.col("shard")).alias("first_place"),
-                    (reached(F.col("shard") + 1) - reached(F.col("shard"))).alias("blocks")))
+    blocks = F.round(F.col("_total") / block_words)
+    ends = (
+        targets.withColumn("_total", F.sum("target").over(Window.partitionBy()))
+        .withColumn("_part", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+        .withColumn("_end", F.floor(blocks * F.col("_part") / shards))
+        .withColumn("_sure", F.greatest(F.lit(0), F.floor(
+            F.col("_end") * F.col("target") / F.greatest("_total", F.lit(1))) - 2)))
+    open_blocks = F.col("_end") - F.sum("_sure").over(Window.partitionBy("_part"))
+    rivals = ends.withColumn("_open", open_blocks).withColumn(
+        "_number", F.explode(F.sequence(F.col("_sure"), F.col("_sure") + 5)))
+    ranked = rivals.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(
+        F.desc(F.col("target") / (2 * F.col("_number") + 1)), "source", "_number")))
+    reached = ranked.groupBy(*targets.columns, "_part").agg(
+        (F.first("_sure") + F.count_if(F.col("_rank") <= F.col("_open"))).alias("_reached"))
+    ordered = F.array_sort(F.collect_list(F.struct("_part", "_reached")))["_reached"]
+    return reached.groupBy(*targets.columns).agg(ordered.alias("_ends")).select(
+        *targets.columns,
+        F.transform("_ends", lambda end, i: end - F.coalesce(F.get("_ends", i - 1), F.lit(0))).alias("quotas"))
 
 
 def mix_sources(
@@ -65,13 +81,15 @@ def mix_sources(
     weights: DataFrame,
     block_words: int = BLOCK_WORDS,
     max_repeats: int = MAX_REPEATS,
+    shards: int = SHARDS,
     seed: int = 11,
 ) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken of every document.
+    """doc_id, source, size, source_size, target, taken and shard of every document.
 
     ``weights`` has a source (possibly NULL) and its weight per row.  ``taken`` counts
-    the words that the mix takes from the document, repeats included.  A document at
-    the edge of a block may be taken in part.  Documents without words give none; a
+    the words that the mix takes from the document, repeats included, and ``shard`` is
+    the first shard that has some of them (NULL without any).  A document at the edge of
+    a source's part may be taken in part.  Documents without words give none; a
     source of such documents only has the target 0.  An empty table gives no rows.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -82,16 +100,16 @@ def mix_sources(
     named = weights.select(F.col("source").alias("_source"), "weight")
     targets = source_targets(totals.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
                              max_repeats)
-    quotas = block_quotas(targets, block_words).groupBy("source").agg(F.sum("blocks").alias("quota"))
+    words = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, x: a + x) * block_words
     plans = stored(
-        targets.join(quotas.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+        block_quotas(targets, block_words, shards)
         .select(
             F.col("source").alias("_source"), "source_size", "target",
             F.greatest(F.lit(1), F.ceil(F.col("n") / RUN_DOCUMENTS)).alias("runs"),
-            F.greatest(F.lit(1), F.round(F.col("source_size") / block_words)).cast("long").alias("source_blocks"),
-            "quota")
-        .withColumn("quota", F.least("quota", max_repeats * F.col("source_blocks")))
-        .withColumn("first_block", F.pmod(F.xxhash64(F.lit(seed), "_source"), "source_blocks")))
+            F.least(words, max_repeats * F.col("source_size")).alias("words"),
+            F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda part: block_words * F.aggregate(
+                F.slice("quotas", 1, part), F.lit(0).cast("long"), lambda a, x: a + x)).alias("shard_ends"),
+            F.pmod(F.xxhash64(F.lit(seed), "source"), F.greatest("source_size", F.lit(1))).alias("first_word")))
     placed = rows.join(plans, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "run", F.pmod("place", "runs"))
     runs = (placed.groupBy("_source", "run").agg(F.sum("size").alias("run_size"))
@@ -100,18 +118,21 @@ def mix_sources(
     laid = placed.withColumn("before", F.expr(
         "sum(size) OVER (PARTITION BY source, run ORDER BY place, doc_id "
         "ROWS UNBOUNDED PRECEDING) - size"))
-    laid = laid.join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("run") == F.col("run_no")))
-    # Blocks are taken from first_block on, around the end; the turn that is not
-    # complete covers one stretch of words or, around the end, two.
-    edge = lambda block: F.floor(block * F.col("source_size") / F.col("source_blocks"))
-    last = F.col("first_block") + F.pmod("quota", "source_blocks")
-    start, end = F.col("run_start") + F.col("before"), F.col("run_start") + F.col("before") + F.col("size")
-    within = lambda low, high: F.greatest(F.lit(0), F.least(end, high) - F.greatest(start, low))
-    extra = within(edge(F.col("first_block")), edge(F.least(last, F.col("source_blocks")))) + within(
-        F.lit(0), edge(F.greatest(F.lit(0), last - F.col("source_blocks"))))
-    turns = F.floor(F.col("quota") / F.col("source_blocks"))
-    return laid.select("doc_id", "source", "size", "source_size", "target",
-                       (turns * F.col("size") + extra).cast("long").alias("taken"), "place")
+    ring = F.greatest("source_size", F.lit(1))
+    laid = (
+        laid.join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("run") == F.col("run_no")))
+        # Places on the ring count from its starting point, which may lie inside a document.
+        .withColumn("start", F.pmod(F.col("run_start") + F.col("before") - F.col("first_word"), ring))
+        .withColumn("around", F.greatest(F.lit(0), F.col("start") + F.col("size") - F.col("source_size"))))
+    rest = F.pmod("words", ring)
+    taken = (
+        F.floor(F.col("words") / ring) * F.col("size")
+        + F.greatest(F.lit(0), F.least(F.col("start") + F.col("size") - F.col("around"), rest) - F.col("start"))
+        + F.least("around", rest))
+    first = F.when(F.col("around") > 0, 0).otherwise(F.col("start"))
+    return laid.withColumn("taken", taken.cast("long")).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "place",
+        F.when(F.col("taken") > 0, F.size(F.filter("shard_ends", lambda end: end <= first))).alias("shard"))
 
 
 def ranked_weights(documents: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -132,13 +153,13 @@ def mixed_documents(documents: DataFrame, weights: DataFrame) -> DataFrame:
     half of it is.  Documents without words add nothing to a mix and are left out.
     """
     mix = mix_sources(documents, weights).select(
-        F.col("doc_id").alias("_id"), F.col("place").alias("_place"),
+        "doc_id", "place",
         F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(0)
-        .cast("int").alias("_copies"))
+        .cast("int").alias("copies"))
     # Rows that repeat both id and text share one count, the largest.
-    copies = stored(mix.groupBy("_id", "_place").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
-    place = F.xxhash64(F.lit(11), "doc_id", "text")
-    return (documents.withColumn("_order", place)
-            .join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_order") == F.col("_place")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*documents.columns))
+    copies = stored(mix.groupBy("doc_id", "place").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = documents.select(
+        whole_row(documents), F.col("doc_id").alias("row_id"), F.xxhash64(F.lit(11), "doc_id", "text").alias("row_place"))
+    return (rows.join(copies, F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_place") == F.col("place")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("row.*"))

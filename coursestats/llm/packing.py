@@ -29,14 +29,29 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 
 def text_encoder(rank_file: str):
-    """A function from text to its token ids, for a byte-level BPE vocabulary given as a rank file."""
+    """A function from text to its token ids, for a byte-level BPE vocabulary given as a rank file.
+
+    The fast encoder gives up on very long runs of white space.  Such a text is encoded by
+    the ``tokenizers`` library from the same vocabulary's JSON file beside the rank file.
+    """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(rank_file.removesuffix(".tiktoken") + ".json")
+            tokenizer.encode_special_tokens = True
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "uint32")
+
+    return encode
 
 
 def tokenize_documents(

@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursestats.llm.rows import whole_row
 from coursestats.llm.words import words
 
 SYMBOLS = "#*$%&|<>"
@@ -97,8 +98,7 @@ def judge_quality(documents: DataFrame, rules: dict[str, tuple[float, float]] =
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """``documents`` without those that the rules reject, in the same columns."""
-    columns = documents.columns
-    whole = documents.select(F.struct(*columns).alias("row"), "doc_id", "text")
+    whole = documents.select(whole_row(documents), "text")
     judged = judge_quality(whole.select(F.struct("row").alias("doc_id"), "text"))
     # A filter on a generated column stays above it; one on a plain column would be moved
     # down and split the text again for every count that the rules use.

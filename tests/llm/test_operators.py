@@ -152,6 +152,13 @@ def test_sequences_hold_every_token_once(documents):
     assert len(by_sequence) <= sum(p.length for p in pieces) / 2048 + 1.5
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space_is_encoded(space):
+    encode = packing.text_encoder(rank_file())
+    ids = encode("a" + space * 1_000_000 + "b").tolist()
+    assert ids[0] == encode("a")[0] and ids[-1] in (encode(" b")[0], encode("b")[0]) and len(ids) > 3
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = random.Random(1)
     lengths = sorted((rng.randint(1, 100) for _ in range(400)), reverse=True)
@@ -183,12 +190,49 @@ def test_mix_meets_its_targets(spark):
     assert target["a"] == pytest.approx((total - 3 * size["b"]) / 4)
     assert target[None] == pytest.approx(3 * target["a"]) or target[None] == 3 * size[None]
     assert all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
+    assert {r.shard for r in mix if r.taken} == set(range(16)) and all((r.shard is None) == (not r.taken) for r in mix)
     copies = mixing.mixed_documents(docs, mixing.ranked_weights(docs))
     got = Counter(r.doc_id for r in copies.collect())
     assert copies.columns == docs.columns
     assert all(got[r.doc_id] == (round(r.taken / r.size) if r.size else 0) for r in mix if r.taken % (r.size or 1) == 0)
 
 
+def test_small_sources_meet_their_targets_and_quotas_follow_the_quotients(spark):
+    sizes = {"a": 40, "b": 60, "c": 9000, None: 2500, "d": 7}
+    docs = spark.createDataFrame(
+        [(i, "w " * size, "en", source, None) for i, (source, size) in enumerate(sizes.items())], SCHEMA)
+    mix = {r.source: r for r in mixing.mix_sources(docs, mixing.ranked_weights(docs)).collect()}
+    assert all(abs(r.taken - r.target) <= mixing.BLOCK_WORDS for r in mix.values())
+    targets = spark.createDataFrame([(s, float(t)) for s, t in zip("abcde", (530, 470, 31, 1200, 3))], "source string, target double")
+    quotas = {r.source: r.quotas for r in mixing.block_quotas(targets, 10, 7).collect()}
+    for shard in range(1, 8):
+        blocks = 223 * shard // 7
+        won = sorted(((-r.target / (2 * j + 1), r.source) for r in targets.collect() for j in range(blocks)))[:blocks]
+        assert {s: sum(q[:shard]) for s, q in quotas.items()} == {s: sum(w == s for _, w in won) for s in quotas}
+
+
+ODD_NAMES = ["_id", "_copies", "_keep_id", "_order", "removed_lines", "row", "copy", "a.b", "n`t"]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(12)
+    rows = [(i, "the of and " + prose(rng, 80), f"s{i % 3}", *([i] * len(ODD_NAMES))) for i in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *ODD_NAMES])
+    stages = [quality.keep_good_documents, line_dedup.clean_documents, minhash_dedup.drop_near_duplicates,
+              lambda d: mixing.mixed_documents(d, mixing.ranked_weights(d))]
+    for stage in stages:
+        left = stage(docs)
+        assert left.columns == docs.columns
+        kept = left.collect()
+        assert kept and all(r[3] == r[0] and r[-1] == r[0] for r in kept)
+
+
+def test_few_documents_fill_all_shards(spark):
+    docs = spark.createDataFrame([(i, f"text {i:03}") for i in range(100)], "doc_id long, text string")
+    counts = Counter(r.shard for r in sharding.assign_shards(docs).collect())
+    assert sorted(counts) == list(range(24)) and set(counts.values()) == {4, 5}
+
+
 def test_shards_keep_equal_texts_together(documents):
     rows = sharding.assign_shards(documents, shards=5).collect()
     slots, homes = defaultdict(list), defaultdict(set)
@@ -203,7 +247,7 @@ def test_cuts_give_the_smallest_largest_shard():
     rng = random.Random(8)
     for _ in range(30):
         sizes = [rng.randint(1, 30) for _ in range(9)]
-        cuts = [0, *sharding.smallest_capacity_cuts(sizes, 3), 9]
+        cuts = [0, *sharding.even_cuts(sizes, 3), 9]
         best = min(max(sum(sizes[:i]), sum(sizes[i:j]), sum(sizes[j:])) for i in range(10) for j in range(i, 10))
         assert max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])) == best
 
@@ -276,3 +320,21 @@ def test_empty_tables(spark):
     assert embedding_dedup.near_duplicate_vectors(vectors).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filter.judge_urls(pages, URL_RULES).count() == html_text.extract_text(pages).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("a<![foo[x]]>b<![ x>c<?pi?>d", "abcd"),
+    ("a<!-- never closed <p>b", "a"),
+    ('<p style="visibility:hidden">no<b style="visibility: visible">yes</b>', "yes"),
+    ('<p style="color:red" style="display:none">seen', "seen"),
+    ("<details>no<summary>title</summary><p>no</details><details open><p>yes</details>", "title\n\nyes"),
+    ("<table><tr><td colspan=2>wide<td>c<tr><td>a<td>b<td>c<tr><td rowspan=2>r<td>s<td>t<tr><td>u<td>v</table>",
+     "wide     c\na     b  c\nr     s  t\n      u  v"),
+])
+def test_odd_markup(page, text):
+    assert html_text.visible_text(page) == text
+
+
+def test_unclosed_markup_takes_time_in_proportion_to_the_page():
+    for start in ("<!--", "<!", "<?", "<![", "</", "<a "):
+        assert html_text.visible_text("a" + start * 200_000).startswith("a")
