@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The same documents without the lines that many sources share."""
-    return line_dedup.remove_boilerplate_lines(docs).select(*docs.columns)
+    return line_dedup.clean_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
