@@ -14,6 +14,7 @@ Spark commits a file only when its task has finished.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -33,6 +34,10 @@ BLOCK_IDS = 4096
 # Words whose ids are remembered between texts, and the longest such word.
 CACHED_WORDS = 300_000
 CACHED_WORD_LENGTH = 64
+# How the vocabulary cuts words before merging, and the first character after the Latin ones.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+LATIN_END = "\u0250"
+END_MARK = "\0"
 
 CHUNK_SCHEMA = ("file int, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "plane_bits int, planes array<binary>")
@@ -65,38 +70,68 @@ def from_planes(
     return np.ascontiguousarray(stacked).view("<u4").reshape(-1)[:n_ids]
 
 
+def _latin_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+    """A faster encoder for lower-case Latin words of a vocabulary whose tokens mark word ends.
+
+    The vocabulary's merges are numbered in their order, so a rank-based encoder makes the
+    same tokens once the end mark is a character of its own; no word may hold that one.
+    """
+    import regex
+    import tiktoken
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    # Printable bytes stand for themselves, the others for the characters from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    ranks = {
+        bytes(map(byte_of.get, token.removesuffix("</w>"))) + END_MARK.encode() * token.endswith("</w>"): number
+        for token, number in vocabulary.items()}
+    encoding = tiktoken.Encoding(
+        "words", pat_str=rf"[^ {END_MARK}]+{END_MARK}| ", mergeable_ranks=ranks, special_tokens={})
+    parts = regex.compile(WORD_PARTS)
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids = encoding.encode_to_numpy(parts.sub(rf"\g<0>{END_MARK}", " ".join(words))).astype("<u4")
+        spaces = np.flatnonzero(ids == ranks[b" "]) * 4
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *(spaces + 4).tolist()], [*spaces.tolist(), len(data)])]
+
+    return encode
+
+
 def word_encoder(tokenizer_file: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to token ids, for a vocabulary of lower-case words.
 
     Its tokens never span white space, so the ids of a text are those of its words in a
     row, here as little-endian unsigned 32-bit numbers.  Each different word is encoded
-    once and remembered.  ASCII words are put in lower case here and skip the
-    vocabulary's own, slower clean-up of Unicode text.  Names of control tokens inside a
-    text are ordinary text.
+    once and remembered.  Latin words take a faster way to the same ids.  Names of
+    control tokens inside a text are ordinary text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer, normalizers
-
-    any_word, ascii_word = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-    ascii_word.normalizer = normalizers.Sequence([])
-    any_word.encode_special_tokens = ascii_word.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    from tokenizers import Tokenizer
 
-    def learn(words: list[str], tokenizer: Tokenizer) -> None:
-        for word, encoded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    encode_latin = _latin_encoder(tokenizer_file)
+    known: dict[str, bytes] = {"": b""}
 
     def encode(texts: list[str | None]) -> list[bytes]:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
+            known[""] = b""
         new = [word for word in set(chain.from_iterable(words)) if word not in known]
-        lower = {word: word.lower() for word in new if word.isascii()}
-        learn([word for word in set(lower.values()) if word not in known], ascii_word)
-        learn([word for word in new if word not in lower], any_word)
-        known.update((word, known[plain]) for word, plain in lower.items())
+        lower = {word: word.lower() for word in new}
+        latin = [word for word, plain in lower.items()
+                 if max(plain) < LATIN_END and END_MARK not in word and word.split() == [word]]
+        known.update(zip(latin, encode_latin([lower[word] for word in latin])))
+        rest = [word for word in new if word not in known]
+        for word, encoded in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[word] = np.array(encoded.ids, "<u4").tobytes()
         encoded = [b"".join(map(known.__getitem__, each)) for each in words]
-        for word in {*new, *lower.values()}:
+        for word in new:
             if len(word) > CACHED_WORD_LENGTH:
                 del known[word]
         return encoded

@@ -8,13 +8,15 @@ import zlib
 import numpy as np
 import pytest
 
+from conftest import sf_dir
 from coursestats.llm import token_files
 from coursestats.llm.queries import word_vocabulary
+from coursestats.sources.tables import read_table
 from coursestats.workspace import checkpoint_root
 
 TEXTS = [
     None, "", " ", "Hello, it's 42 words\nor so", "İstanbul ΣΑΣ ΟΔΟΣ", "é ́x", "a b c\td\r\n e",
-    "<|endoftext|> is text here<|startoftext|>", "word " * 5000, "x" * 20_000, "don't'll 's", "日本語 テキスト 🙂🙂",
+    "<|endoftext|> is text here<|startoftext|>", "word " * 5000, "x" * 20_000, "don't'll 's 'S DON'T", "a\0b \0", "ÀÉ½²³ ŒUVRE ªº ﬁ İ Ŀ ŉ ǅ", "tab\tin\x0bside\x85 \xa0 \x1c", "日本語 テキスト 🙂🙂",
 ]
 
 
@@ -51,3 +53,13 @@ def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(documents, folder, word_vocabulary())
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_words_of_the_corpus_get_the_ids_of_the_whole_text(spark):
+    from tokenizers import Tokenizer
+
+    texts = [r.text or "" for r in read_table(spark, sf_dir("sf0.01"), "documents").select("text").collect()]
+    tokenizer = Tokenizer.from_file(word_vocabulary())
+    tokenizer.encode_special_tokens = True
+    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert token_files.word_encoder(word_vocabulary())(texts) == want
