@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     documents = read_table(spark, data_dir, "documents")
     return mixing.mix_sources(documents, mixing.ranked_weights(documents)).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "shard")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
