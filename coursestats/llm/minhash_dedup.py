@@ -8,8 +8,13 @@ confirmed on their full sets.
 
 The first few orders find nearly all links; where many rows share a prefix, they ask
 for a longer one.  All orders are then searched where neighbours still belong to
-different groups, and there every such pair is compared, however many rows share the
-prefix.  So large groups cost little and no link that an order offers is lost.
+different groups, and there every such pair is compared.
+
+Where very many rows share a prefix, mostly because they quote the same long passage,
+comparing all of them would take time with the square of their number.  Their
+candidates are instead those that share one of each document's rarest shingles, which
+two sets of the wanted similarity always do.  So a common passage costs little and no
+link that an order offers is lost.
 """
 
 from __future__ import annotations
@@ -19,14 +24,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursestats.llm.rows import whole_row
 from coursestats.llm.regions import block_pairs, shared_regions
 from coursestats.llm.words import ascii_words
 from coursestats.operators.components import connected_components
-from coursestats.operators.joins import bounded_broadcast
+from coursestats.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from coursestats.workspace import stored
 
 SHINGLE_WORDS = 5
@@ -36,6 +41,7 @@ FIRST_ORDERS = 4
 # Bytes of the signature that neighbours share: one order's own, and the steps by which the
 # first orders narrow crowded regions.
 PREFIX_BYTES = (4, 5, 6, 7)
+# A region of more different sets than this is searched by rare shingles.
 CROWDED_ROWS = 4096
 BLOCK_ROWS = 512
 
@@ -126,6 +132,59 @@ def _narrowed(regions: DataFrame, representatives: DataFrame) -> DataFrame:
     return regions
 
 
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 64):
+            part = batch[at:at + 64]
+            sizes = part["shingles"].map(len).to_numpy() // 8
+            yield pd.DataFrame({
+                "first_id": part["first_id"].to_numpy().repeat(sizes),
+                "component": part["component"].to_numpy().repeat(sizes),
+                "n_shingles": sizes.repeat(sizes),
+                "shingle": np.frombuffer(b"".join(part["shingles"]), "int64")})
+
+
+def _rare_shingle_regions(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Regions of ``sets`` (first_id, component, shingles) that share one of their rarest shingles.
+
+    With the shingles of all sets in one order, rarest first, two similar sets have their
+    first common shingle early in both: the larger set among those it can spare at
+    ``min_percent`` of its own size, the smaller one even sooner, as the union is larger
+    than itself.  A row is ``early`` if its shingle comes that soon for a smaller set; two
+    rows of which neither is early need no comparing.
+    """
+    held = stored(sets.select("first_id", "component", "shingles").mapInPandas(
+        _shingle_rows, "first_id long, component long, n_shingles long, shingle long"))
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    rarest_first = Window.partitionBy("first_id").orderBy(F.asc_nulls_first("holders"), "shingle")
+    size = F.col("n_shingles")
+    spare = size - F.ceil(size * min_percent / 100) + 1
+    spare_if_smaller = size - F.ceil(size * 2 * min_percent / (100 + min_percent)) + 1
+    rows = stored(
+        held.join(holders, "shingle", "left").withColumn("place", F.row_number().over(rarest_first))
+        .where(F.col("holders").isNotNull() & (F.col("place") <= spare))
+        .select("shingle", "first_id", "component", (F.col("place") <= spare_if_smaller).alias("early")))
+    # Many shingles are shared by just the same rows; one of them is enough.
+    members = [F.bit_xor(F.xxhash64("first_id", "early", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    regions = (
+        rows.groupBy("shingle").agg(
+            F.count(F.lit(1)).alias("region_rows"), F.count_if(~F.col("early")).alias("late_rows"),
+            (F.min("component") != F.max("component")).alias("mixed"), *members)
+        .where("mixed AND late_rows < region_rows")
+        .groupBy("region_rows", "late_rows", "members_0", "members_1").agg(F.min("shingle").alias("shingle"))
+        .select("shingle", "region_rows", "late_rows"))
+    rows = stored(rows.join(regions, "shingle"))
+    largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("largest")))
+    by_group = F.col("largest.rows") >= F.col("late_rows")
+    wide = F.col("region_rows") > BLOCK_ROWS
+    return rows.join(largest, "shingle").select(
+        F.lit(ORDERS).alias("order"), F.col("shingle").alias("prefix"), "first_id", "region_rows", "component",
+        (wide & F.when(by_group, F.col("component") == F.col("largest.component"))
+         .otherwise(~F.col("early"))).alias("linked"),
+        F.when(wide, F.greatest("largest.rows", "late_rows")).otherwise(0).alias("linked_rows"))
+
+
 def _confirm(min_percent: int, once: bool):
     """A group function linking members of different groups whose full sets are similar enough.
 
@@ -182,7 +241,9 @@ def near_duplicate_documents(documents: DataFrame, min_percent: int = 75) -> Dat
         F.min(F.struct("doc_id", "signature")).alias("first")).select(
         "set_key", F.col("first.doc_id").alias("first_id"), "first.signature"))
     regions = _neighbour_regions(copies)
-    involved = bounded_broadcast(copies.join(regions.select("first_id").distinct(), "first_id"))
+    # With its signature a row takes about twice the bytes that the usual limit allows for.
+    involved = bounded_broadcast(copies.join(regions.select("first_id").distinct(), "first_id"),
+                                 BROADCAST_ROW_LIMIT // 2)
     sets = stored(rows.join(involved, F.col("doc_id") == F.col("first_id"))
                   .select("first_id", "set_key", "signature", "text")
                   .mapInPandas(_full_sets, "first_id long, signature binary, shingles binary"))
@@ -206,9 +267,14 @@ def near_duplicate_documents(documents: DataFrame, min_percent: int = 75) -> Dat
              .groupBy("order", "prefix").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").select("order", "prefix", "largest"))
     wide = F.col("region_rows") > BLOCK_ROWS
-    links = links.union(confirmed(placed.join(mixed, ["order", "prefix"]).select(
+    apart = placed.join(mixed, ["order", "prefix"]).select(
         *placed.columns, (wide & (F.col("component") == F.col("largest.component"))).alias("linked"),
-        F.when(wide, F.col("largest.rows")).otherwise(0).alias("linked_rows")), once=True))
+        F.when(wide, F.col("largest.rows")).otherwise(0).alias("linked_rows"))
+    links = links.union(confirmed(apart.where(F.col("region_rows") <= CROWDED_ROWS), once=True))
+    if not placed.where(F.col("region_rows") > CROWDED_ROWS).isEmpty():
+        crowded = apart.where(F.col("region_rows") > CROWDED_ROWS).select("first_id", "component").distinct()
+        links = links.union(confirmed(
+            _rare_shingle_regions(sets.join(crowded, "first_id"), min_percent), once=False))
     groups = connected_components(links, "a", "b")
     same_set = stored(
         copies.join(groups, F.col("first_id") == F.col("node"), "left")

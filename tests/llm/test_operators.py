@@ -81,6 +81,33 @@ def test_crowded_regions_lose_no_near_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 if i == 1 else i for i in range(len(rows))}
 
 
+def test_similar_sets_share_a_rare_shingle(spark, monkeypatch):
+    """Every similar pair meets in a region that compares it, though all sets hold one passage."""
+    rng = np.random.default_rng(6)
+    passage = rng.integers(1, 2**63, 60, dtype="uint64")
+    sets = [passage]
+    for _ in range(150):
+        base = sets[rng.integers(len(sets))] if rng.random() < 0.7 else passage
+        kept = base[rng.random(len(base)) < rng.choice([0.85, 0.95, 1.0])]
+        sets.append(np.union1d(kept, rng.integers(1, 2**63, rng.integers(0, 25), dtype="uint64")))
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 1)
+    rows = spark.createDataFrame(
+        [(i, i // 3, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)],
+        "first_id long, component long, shingles binary")
+    regions = defaultdict(list)
+    for r in minhash_dedup._rare_shingle_regions(rows, 75).collect():
+        regions[r.prefix].append(r)
+    compared = set()
+    for members in regions.values():
+        assert {r.region_rows for r in members} == {len(members)}
+        assert {r.linked_rows for r in members} == {sum(r.linked for r in members)} != {len(members)}
+        compared |= {(a.first_id, b.first_id) for a in members for b in members if not (a.linked and b.linked)}
+    similar = {(a, b) for a in range(len(sets)) for b in range(len(sets)) if a // 3 != b // 3
+               and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))}
+    assert len(similar) > 100
+    assert similar <= compared
+
+
 def test_vectors_match_brute_force(spark):
     rng, rows = np.random.default_rng(2), []
     for _ in range(20):
