@@ -44,6 +44,8 @@ PREFIX_BYTES = (4, 5, 6, 7)
 # A region of more different sets than this is searched by rare shingles.
 CROWDED_ROWS = 4096
 BLOCK_ROWS = 512
+# Regions of up to this many rows are compared many at a time, which saves most of their cost.
+SMALL_ROWS = 64
 
 _RANDOM = np.random.default_rng(5)
 _WORD_FACTORS = _RANDOM.integers(0, 2**63, SHINGLE_WORDS, dtype="uint64") | np.uint64(1)
@@ -185,40 +187,57 @@ def _rare_shingle_regions(sets: DataFrame, min_percent: int) -> DataFrame:
         F.when(wide, F.greatest("largest.rows", "late_rows")).otherwise(0).alias("linked_rows"))
 
 
+def _places_agreeing(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """In how many places each of ``signatures`` equals ``one``."""
+    # Eight places are added at a time, each in its own byte of a word; no count exceeds 128.
+    counts = (signatures == one).view("uint64").sum(axis=1, dtype="uint64")
+    return (counts * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
 def _confirm(min_percent: int, once: bool):
     """A group function linking members of different groups whose full sets are similar enough.
 
-    With ``once``, a pair that meets in several orders is compared in the first of them only.
+    A group holds a pair of blocks or many small regions.  With ``once``, a pair that meets
+    in several orders is compared in the first of them only.
     """
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("first_id", ignore_index=True)
+        group = group.drop_duplicates(["first_id", "order"], ignore_index=True)
         ids, member = group["first_id"].to_numpy(), group["component"].to_numpy().copy()
         block, two_blocks = group["block"].to_numpy(), group["block_a"][0] != group["block_b"][0]
         signatures = np.frombuffer(b"".join(group["signature"]), "uint8").reshape(len(group), -1)
         sets = [np.frombuffer(s, "uint64") for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        own_bytes = signatures.reshape(len(group), ORDERS, -1)
-        links = []
+        prefixes = signatures.view("uint32")  # the shortest prefix in each order
+        orders, links, numbered, in_set = group["order"].to_numpy(), [], None, None
         for i in range(1, len(ids)):
             # Sets at the wanted similarity have signatures that agree in fewer places
             # than this about once in ten million pairs.
-            likely = (signatures[:i] == signatures[i]).sum(axis=1) >= 0.55 * SIGNATURE_BYTES
+            likely = _places_agreeing(signatures[:i], signatures[i]) >= 0.55 * SIGNATURE_BYTES
             likely &= 100 * np.minimum(sizes[:i], sizes[i]) >= min_percent * np.maximum(sizes[:i], sizes[i])
             if two_blocks:
                 likely &= block[:i] != block[i]
             likely &= member[:i] != member[i]
             near = np.flatnonzero(likely)
             if once:
-                meets = (own_bytes[near] == own_bytes[i]).all(axis=2)
-                near = near[meets.argmax(axis=1) == group["order"][0]]
+                near = near[orders[near] == orders[i]]
+                meets = prefixes[near] == prefixes[i]
+                near = near[meets[:, orders[i]] & (meets.argmax(axis=1) == orders[i])]
+            if not len(near):
+                continue
+            if numbered is None:
+                # Shingles numbered from 0, so that a set can be marked in one array.
+                different, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+                numbered, in_set = np.split(numbers, sizes.cumsum()[:-1]), np.zeros(len(different), dtype=bool)
+            in_set[numbered[i]] = True
             for j in near:
                 if member[i] == member[j]:
                     continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                both = np.count_nonzero(in_set[numbered[j]])
                 if 100 * both >= min_percent * (sizes[i] + sizes[j] - both):
                     links.append((ids[i], ids[j]))
                     member[member == member[i]] = member[j]
+            in_set[numbered[i]] = False
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return confirm
@@ -249,10 +268,16 @@ def near_duplicate_documents(documents: DataFrame, min_percent: int = 75) -> Dat
                   .mapInPandas(_full_sets, "first_id long, signature binary, shingles binary"))
 
     def confirmed(rows: DataFrame, once: bool) -> DataFrame:
+        small = F.col("region_rows") <= min(SMALL_ROWS, BLOCK_ROWS)
+        together = rows.where(small).count() // BLOCK_ROWS + 1
+        region = F.xxhash64("order", "prefix")
         return stored(
             block_pairs(rows, F.col("first_id"), BLOCK_ROWS, F.col("linked"), F.col("linked_rows"))
-            .drop("linked", "linked_rows").join(sets, "first_id")
-            .groupBy("order", "prefix", "block_a", "block_b")
+            .select("first_id", "order", "component", "block", "block_a", "block_b",
+                    F.when(small, F.pmod(region, F.lit(together))).alias("together"),
+                    F.when(~small, F.struct("order", "prefix")).alias("region"))
+            .join(sets, "first_id")
+            .groupBy("together", "region", "block_a", "block_b")
             .applyInPandas(_confirm(min_percent, once), "a long, b long"))
 
     first = _narrowed(regions.where(F.col("order") % (ORDERS // FIRST_ORDERS) == 0), copies)
@@ -267,14 +292,15 @@ def near_duplicate_documents(documents: DataFrame, min_percent: int = 75) -> Dat
              .groupBy("order", "prefix").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").select("order", "prefix", "largest"))
     wide = F.col("region_rows") > BLOCK_ROWS
-    apart = placed.join(mixed, ["order", "prefix"]).select(
+    apart = stored(placed.join(mixed, ["order", "prefix"]).select(
         *placed.columns, (wide & (F.col("component") == F.col("largest.component"))).alias("linked"),
-        F.when(wide, F.col("largest.rows")).otherwise(0).alias("linked_rows"))
+        F.when(wide, F.col("largest.rows")).otherwise(0).alias("linked_rows")))
     links = links.union(confirmed(apart.where(F.col("region_rows") <= CROWDED_ROWS), once=True))
-    if not placed.where(F.col("region_rows") > CROWDED_ROWS).isEmpty():
-        crowded = apart.where(F.col("region_rows") > CROWDED_ROWS).select("first_id", "component").distinct()
-        links = links.union(confirmed(
-            _rare_shingle_regions(sets.join(crowded, "first_id"), min_percent), once=False))
+    crowded = apart.where(F.col("region_rows") > CROWDED_ROWS)
+    if not crowded.isEmpty():
+        crowded = crowded.select("first_id", "component").distinct()
+        links = links.union(confirmed(stored(
+            _rare_shingle_regions(sets.join(crowded, "first_id"), min_percent)), once=False))
     groups = connected_components(links, "a", "b")
     same_set = stored(
         copies.join(groups, F.col("first_id") == F.col("node"), "left")
