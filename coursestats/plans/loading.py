@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 KEY_COLUMNS = ["courseid", "userid", "num_week"]
 
+# Most row hashes that are shipped to every task; 8 bytes each, about 50 in a hash table.
+REPEATED_HASH_LIMIT = 4_000_000
+
 
 def stage_parsed_lines(lines: DataFrame) -> DataFrame:
     """Parse a batch of export lines once, as a Parquet table in the shared checkpoint folder.
@@ -296,9 +299,22 @@ def normalize_avg_columns(logs: DataFrame) -> DataFrame:
     return logs.select(*out)
 
 
-def dedupe_user_logs(logs: DataFrame) -> DataFrame:
-    """Each distinct row once, comparing all 22 columns exactly, NULL equal to NULL."""
-    return logs.select(*LOG_COLUMN_NAMES).distinct()
+def dedupe_user_logs(logs: DataFrame, max_repeated: int = REPEATED_HASH_LIMIT) -> DataFrame:
+    """Each distinct row once, comparing all 22 columns exactly, NULL equal to NULL.
+
+    Equal rows have equal hashes, so a row whose hash occurs once stays where it is and only
+    the others are compared.  With more than ``max_repeated`` repeated hashes all are.
+    """
+    rows = logs.select(*LOG_COLUMN_NAMES)
+    row_hash = F.xxhash64(*LOG_COLUMN_NAMES).alias("row_hash")
+    repeated = materialise_small(
+        rows.select(row_hash).groupBy("row_hash").count().where("count > 1").select("row_hash"))
+    if repeated.count() > max_repeated:
+        return rows.distinct()
+    hashed, repeated = rows.select("*", row_hash), F.broadcast(repeated)
+    single = hashed.join(repeated, "row_hash", "left_anti").select(*LOG_COLUMN_NAMES)
+    return single.unionByName(
+        hashed.join(repeated, "row_hash", "left_semi").select(*LOG_COLUMN_NAMES).distinct())
 
 
 def constraint_violations(departments: DataFrame, logs: DataFrame) -> DataFrame:

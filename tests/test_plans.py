@@ -139,3 +139,15 @@ def test_merge_passes_untouched_weeks_without_a_shuffle(spark, tables):
     assert not _has_hash_shuffle(untouched)
     assert any(_has_hash_shuffle(union.children().apply(i))
                for i in range(1, union.children().size()))
+
+
+def test_distinct_rows_are_stored_without_a_shuffle(spark, tables):
+    from coursestats.plans import loading
+
+    logs = tables[0].limit(3000).unionByName(tables[0].limit(50))
+    found = loading.dedupe_user_logs(logs)
+    single = _find(_static_plan(loading.dedupe_user_logs(tables[0])), "Union").children().apply(0)
+    assert not _has_hash_shuffle(single)
+    want = sorted(map(repr, logs.distinct().collect()))
+    assert sorted(map(repr, found.collect())) == want
+    assert sorted(map(repr, loading.dedupe_user_logs(logs, max_repeated=0).collect())) == want
