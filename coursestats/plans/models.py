@@ -55,9 +55,13 @@ def pair_features(logs: DataFrame) -> DataFrame:
     when exactly one occurs) and ``any_fail`` / ``any_valid`` flags.
     """
     valid = F.col("namer_level").isin(*VALID_GRADES)
+    # The weeks of a year are the bits of one number; a distinct count would first
+    # keep all sums once for every pair and week.  Other week numbers are counted apart.
+    usual = F.col("num_week").between(0, 63)
     aggs = [
         F.count(F.lit(1)).cast("double").alias("n_rows"),
-        F.count_distinct("num_week").cast("double").alias("weeks"),
+        F.coalesce(F.bit_count(F.bit_or(F.when(usual, F.expr("shiftleft(1L, num_week)")))),
+                   F.lit(0)).cast("double").alias("weeks"),
         F.min("num_week").cast("double").alias("first_week"),
         F.max("num_week").cast("double").alias("last_week"),
         F.stddev_pop("s_all").alias("sd_s_all"),
@@ -67,16 +71,22 @@ def pair_features(logs: DataFrame) -> DataFrame:
                  F.max(c).cast("double").alias(f"max_{c}")]
     # Attribute texts arrive as numeric indices (see ``index_attributes``): a
     # text maximum would force a sort-based aggregation.
-    aggs += [F.max(f"{c}_idx").alias(f"{c}_idx") for c in ATTRIBUTE_COLUMNS]
+    aggs += [F.max(f"{c}_idx").cast("double").alias(f"{c}_idx") for c in ATTRIBUTE_COLUMNS]
     aggs += [F.max(c).cast("double").alias(c) for c in NUMERIC_ATTRIBUTES]
     # One flag per valid grade keeps the aggregation on plain hash aggregates
     # (a set of grades would need object aggregates, which sort when groups
     # are many).
     aggs += [F.max(F.col("namer_level") == F.lit(g)).alias(f"_has_{g}") for g in VALID_GRADES]
     aggs += [F.max(valid).alias("any_valid")]
-    rows = index_attributes(
-        logs.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()))
-    pairs = rows.groupBy("userid", "courseid").agg(*aggs)
+    pair = ["userid", "courseid"]
+    rows = index_attributes(logs.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()))
+    # The rows of a pair lie far apart and a row is much narrower than its sums, so the rows travel.
+    rows = rows.select(*pair, "num_week", "namer_level", *COUNTER_COLUMNS, *NUMERIC_ATTRIBUTES,
+                       *[F.col(f"{c}_idx").cast("int") for c in ATTRIBUTE_COLUMNS]).repartition(*pair)
+    pairs = rows.groupBy(*pair).agg(*aggs)
+    unusual = logs.where(~usual).groupBy(*pair).agg(F.count_distinct("num_week").alias("_more_weeks"))
+    pairs = pairs.join(unusual, pair, "left").withColumn(
+        "weeks", F.col("weeks") + F.coalesce(F.col("_more_weeks"), F.lit(0))).drop("_more_weeks")
     flags = [F.coalesce(F.col(f"_has_{g}"), F.lit(False)) for g in VALID_GRADES]
     n_grades = sum((f.cast("int") for f in flags), F.lit(0))
     only = F.coalesce(*[F.when(f, F.lit(g)) for f, g in zip(flags, VALID_GRADES)])

@@ -151,3 +151,22 @@ def test_distinct_rows_are_stored_without_a_shuffle(spark, tables):
     want = sorted(map(repr, logs.distinct().collect()))
     assert sorted(map(repr, found.collect())) == want
     assert sorted(map(repr, loading.dedupe_user_logs(logs, max_repeated=0).collect())) == want
+
+
+def _widest_shuffle(node) -> int:
+    own = node.output().size() if node.nodeName() == "Exchange" else 0
+    return max([own, *[_widest_shuffle(node.children().apply(i)) for i in range(node.children().size())]])
+
+
+def test_pair_features_shuffle_rows_and_count_any_week(spark, tables):
+    from pyspark.sql import functions as F
+
+    from coursestats.plans import models
+
+    assert _widest_shuffle(_static_plan(models.pair_features(tables[0]))) <= 16
+    week = F.when(F.col("num_week") % 3 == 0, F.col("num_week") * 100 - 1500).otherwise(F.col("num_week"))
+    logs = tables[0].withColumn("num_week", week)
+    want = logs.where("userid IS NOT NULL AND courseid IS NOT NULL").groupBy("userid", "courseid").agg(
+        F.count_distinct("num_week").cast("double").alias("weeks"))
+    found = models.pair_features(logs).select("userid", "courseid", "weeks")
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
