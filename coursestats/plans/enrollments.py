@@ -32,8 +32,8 @@ def enrollment_records(logs: DataFrame) -> DataFrame:
 
     Every attribute is found on its own, as its non-NULL value in the latest week that has
     one (rows without a week come before all others), the smallest of several.  That is a
-    minimum over (week counted backwards, value), so one aggregation finds all nine and
-    combines rows inside each task before the shuffle.
+    minimum over (week counted backwards, value), so one aggregation finds all nine.  It has
+    to sort its rows, so they are first dealt out by pair, into parts smaller than a file's.
     """
     week = F.col("num_week").cast("long")
     backwards = F.when(week.isNull(), F.lit(2**40)).otherwise(-week)
@@ -41,7 +41,8 @@ def enrollment_records(logs: DataFrame) -> DataFrame:
         F.min(F.when(F.col(c).isNotNull(), F.struct(backwards.alias("week"), F.col(c).alias("value")))).alias(c)
         for c in ATTRIBUTES]
     return (
-        logs.where("userid IS NOT NULL AND courseid IS NOT NULL").groupBy(*PAIR)
+        logs.where("userid IS NOT NULL AND courseid IS NOT NULL")
+        .select(*PAIR, "num_week", *ATTRIBUTES).repartition(*PAIR).groupBy(*PAIR)
         .agg(F.min("num_week").alias("first_week"), F.max("num_week").alias("last_week"), *latest)
         .select(*PAIR, "first_week", "last_week", *[F.col(c)["value"].alias(c) for c in ATTRIBUTES]))
 

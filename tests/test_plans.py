@@ -170,3 +170,12 @@ def test_pair_features_shuffle_rows_and_count_any_week(spark, tables):
         F.count_distinct("num_week").cast("double").alias("weeks"))
     found = models.pair_features(logs).select("userid", "courseid", "weeks")
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["enrollment_records"])
+def test_rows_are_dealt_out_once_before_they_are_sorted_or_gathered(tables, name):
+    from coursestats.plans import enrollments, models
+
+    step = next(getattr(m, name) for m in (enrollments, activity, models) if hasattr(m, name))
+    inputs = _shuffle_inputs(_static_plan(step(tables[0])), [])
+    assert inputs[-1].startswith("Scan"), inputs
