@@ -637,14 +637,17 @@ def avg_column_consistency(logs: DataFrame, tolerance: float = 0.005 + 1e-9) ->
     or a corrected row.
 
     Rows that repeat the key, the counters and the means count once; the
-    other columns play no part in the check, so they are not read.
+    other columns play no part in the check, so they are not read.  Rows are
+    dealt out by pair and sorted once, for this step and the running totals alike.
 
     One row per mean column: rows checked (key and mean present), rows that
     agree or disagree, rows whose mean is NULL and rows whose text is not a
     number, and the share that agrees.
     """
     keyed = logs.where(_not_null("userid", "courseid", "num_week")).select(
-        "userid", "courseid", "num_week", *COUNTER_COLUMNS, *AVG_COLUMNS).distinct()
+        "userid", "courseid", "num_week", *COUNTER_COLUMNS, *AVG_COLUMNS).repartition("userid", "courseid")
+    repeats = Window.partitionBy(*keyed.columns).orderBy("num_week")
+    keyed = keyed.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1")
     span = Window.partitionBy("userid", "courseid")
     upto = span.orderBy("num_week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     weeks = (F.col("num_week") - F.min("num_week").over(span) + 1).cast("double")
