@@ -171,8 +171,10 @@ def student_activity_profiles(logs: DataFrame) -> DataFrame:
     ``late_share`` is the share of events in weeks after the student's median
     active week and ``week_span`` the weeks from first to last activity.
     """
+    # All steps group by student, so the four columns are dealt out by student once.
     weekly = (
         logs.where(F.col("userid").isNotNull() & F.col("num_week").isNotNull())
+        .select("userid", "courseid", "num_week", "s_all").repartition("userid")
         .groupBy("userid", "num_week")
         .agg(F.coalesce(F.sum("s_all"), F.lit(0)).cast("double").alias("events"),
              F.count_distinct("courseid").cast("double").alias("courses"))

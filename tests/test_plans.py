@@ -172,7 +172,7 @@ def test_pair_features_shuffle_rows_and_count_any_week(spark, tables):
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["enrollment_records", "avg_column_consistency"])
+@pytest.mark.parametrize("name", ["enrollment_records", "avg_column_consistency", "student_activity_profiles"])
 def test_rows_are_dealt_out_once_before_they_are_sorted_or_gathered(tables, name):
     from coursestats.plans import enrollments, models
 
