@@ -45,7 +45,8 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
 
 def store_export_batch(batch: DataFrame, table: str, batch_id: int, ws: Workspace) -> None:
     """Add the newest versions that one micro-batch of export lines brings."""
-    parsed = loading.stage_parsed_lines(batch)
+    # A batch has few files, and parsing is the longest step: deal the lines out to all tasks.
+    parsed = loading.stage_parsed_lines(batch.repartition("file_name", "line_no"))
     status = loading.materialise_small(loading.export_file_status(batch, parsed))
     rows = loading.accepted_export_rows(batch, status, parsed)
     keyed = rows.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull()

@@ -179,3 +179,17 @@ def test_rows_are_dealt_out_once_before_they_are_sorted_or_gathered(tables, name
     step = next(getattr(m, name) for m in (enrollments, activity, models) if hasattr(m, name))
     inputs = _shuffle_inputs(_static_plan(step(tables[0])), [])
     assert inputs[-1].startswith("Scan"), inputs
+
+
+def test_export_batches_are_parsed_by_all_tasks(spark, monkeypatch):
+    from coursestats.plans import loading
+    from coursestats.streaming import exports
+    from coursestats.workspace import Workspace
+
+    seen, stage = [], loading.stage_parsed_lines
+    monkeypatch.setattr(loading, "stage_parsed_lines", lambda lines: seen.append(lines) or stage(lines))
+    ws = Workspace(spark)
+    exports.create_batch_table(spark, ws.table("versions"), exports.versions_schema(), ws.new_location("versions"))
+    lines = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "export_lines.parquet"))
+    exports.store_export_batch(lines, ws.table("versions"), 0, ws)
+    assert _has_hash_shuffle(_static_plan(seen[0]))
