@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 # One field: unquoted characters other than comma and quote, or quoted sections.
 # The repeats are possessive: they never give characters back, so the match needs no
-# stack and a field may be of any length.
-_FIELD = r'(?:[^,"]|"(?:[^"]|"")*+")*+'
+# stack and a field may be of any length.  Runs of plain characters match in one step.
+_FIELD = r'(?:[^,"]++|"(?:[^"]++|"")*+")*+'
 # Each match is a comma and the field after it.  The line is read with a comma
 # in front, so that every match is non-empty: an empty match would make the
 # scan skip a character and lose the field after a leading empty field.
 FIELDS_PATTERN = r",(" + _FIELD + ")"
 # A quoted section, capturing its inside.
-QUOTED_SECTION_PATTERN = r'"((?:[^"]|"")*+)"'
+QUOTED_SECTION_PATTERN = r'"((?:[^"]++|"")*+)"'
 
 
 def _col(c: str | Column) -> Column:
@@ -43,13 +43,18 @@ def csv_fields(line: str | Column) -> Column:
 
     Only meaningful when the line has no open quote.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELDS_PATTERN), 1)
+    line = _col(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELDS_PATTERN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def csv_field_value(field: str | Column) -> Column:
-    """The value of a raw field: NULL when bare empty, else quotes removed and '""' as '"'."""
+    """The value of a raw field: NULL when bare empty, else quotes removed and '""' as '"'.
+
+    Without two quotes in a row, every quote only opens or closes a section.
+    """
     field = _col(field)
-    unquoted = F.regexp_replace(
-        F.regexp_replace(field, QUOTED_SECTION_PATTERN, "$1"), '""', '"'
-    )
-    return F.when(field != F.lit(""), F.when(field.contains('"'), unquoted).otherwise(field))
+    quote, two_quotes = F.lit('"'), F.lit('""')
+    unquoted = F.replace(F.regexp_replace(field, QUOTED_SECTION_PATTERN, "$1"), two_quotes, quote)
+    return F.when(field != F.lit(""), F.when(field.contains('""'), unquoted).otherwise(
+        F.replace(field, quote, F.lit(""))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coursestats.functions.csv import has_open_quote
 from coursestats.operators.joins import bounded_broadcast
 from coursestats.operators.tables import ConstraintViolation
+from coursestats.workspace import cut_lineage
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -37,23 +38,25 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
                 F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("odds_before"),
                 # Numbers are consecutive inside a block, so this turns them into line numbers.
                 (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_no")).alias("shift")))
+    blocks = cut_lineage(blocks)  # one small row for each block, so that the files are not read again for it
     open_file = blocks.groupBy("file_name").agg(F.sum("odds").alias("odds")).where("odds % 2 = 1").first()
     if open_file:
         raise ConstraintViolation(f"{open_file.file_name}: a quoted field is never closed")
     placed = lines.join(bounded_broadcast(blocks), ["file_name", "block"]).withColumn(
         "line_no", F.col("no") + F.col("shift"))
     plain = (F.col("odds") == 0) & (F.col("odds_before") % 2 == 0)
+    records = placed.where(plain).select("file_name", "line_no", "line")
+    if blocks.where(~plain).isEmpty():
+        return records.withColumn("line", F.regexp_replace("line", "\r\\z", ""))
     in_block = Window.partitionBy("file_name", "block").orderBy("no")
     counted = placed.where(~plain).withColumn("odds_so_far", F.col("odds_before") + F.sum("odd").over(in_block))
     # A record of several lines begins with one odd line and ends with the next.
     broken = (F.col("odd") == 1) | (F.col("odds_so_far") % 2 == 1)
-    columns = ["file_name", "line_no", "line"]
     joined = (
         counted.where(broken)
         .groupBy("file_name", F.floor((F.col("odds_so_far") + 1) / 2).alias("record"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select("file_name", F.col("parts")[0]["line_no"].alias("line_no"),
                 F.array_join("parts.line", "\n").alias("line")))
-    records = placed.where(plain).select(*columns).unionByName(
-        counted.where(~broken).select(*columns)).unionByName(joined)
+    records = records.unionByName(counted.where(~broken).select(*records.columns)).unionByName(joined)
     return records.withColumn("line", F.regexp_replace("line", "\r\\z", ""))

@@ -76,3 +76,9 @@ def test_first_load_keeps_values_and_a_bad_file_changes_nothing(spark):
                 spark, write_file(spark, logs), write_file(spark, depts) if depts else departments, ws)
         assert spark.table(ws.table("user_logs")).count() == 2
         assert [tuple(r) for r in spark.table(ws.table("departments")).collect()] == [(7, "A\nB")]
+
+
+def test_files_without_line_breaks_in_fields_are_read_in_one_pass(spark):
+    records = read_csv_records(spark, write_file(spark, 'a,b\n1,"x, y"\n2,z\n'))
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    assert [r.line for r in records.orderBy("line_no").collect()] == ["a,b", '1,"x, y"', "2,z"]
