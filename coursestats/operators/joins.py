@@ -19,6 +19,10 @@ from coursestats.functions.numbers import int_or_null
 # the bound keeps a broadcast table below about 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Key hashes are marked in a bitmap of this many bits (16 MB), kept in pieces of 32,768 bits.
+KEY_BITS = 2**27
+PIECE_BITS = 2**15
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
@@ -74,3 +78,20 @@ def rows_of_top_group(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     broadcast without a count.  NULL keys never match.
     """
     return df.join(F.broadcast(top.select(key)), key, "left_semi")
+
+
+def with_possible_match(rows: DataFrame, others: DataFrame, keys: list[str], alias: str) -> DataFrame:
+    """``rows`` with the flag ``alias``, false only where no row of ``others`` has the same ``keys``.
+
+    A few rows without a match are flagged too, so a join has to follow; but only flagged
+    rows need to be shuffled for it.  Every task gets a bitmap of the hashes of ``others``,
+    whose size is bounded however many rows there are.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(KEY_BITS))
+    piece, place = F.floor(bit / PIECE_BITS).cast("int"), F.pmod(bit, F.lit(PIECE_BITS))
+    bitmap = (others.select(piece.alias("_piece"), place.alias("_place")).repartition("_piece")
+              .groupBy("_piece").agg(F.bitmap_construct_agg("_place").alias("_bits")))
+    byte = F.conv(F.hex(F.expr("substring(_bits, CAST(_place DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    marked = rows.withColumns({"_piece": piece, "_place": place}).join(F.broadcast(bitmap), "_piece", "left")
+    flag = F.getbit(byte, F.pmod("_place", F.lit(8)).cast("int")) == 1
+    return marked.select(*rows.columns, F.coalesce(flag, F.lit(False)).alias(alias))

@@ -8,7 +8,8 @@ or the new version and a failed write leaves the old one in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from pyspark.sql import types as T
 from coursestats.schema import MAX_TEXT_LENGTH
 
 
+# Most partition values for which a writing task keeps a file open at once.
+OPEN_PARTITION_FILES = 64
+
+
 class ConstraintViolation(ValueError):
     """Raised when rows break a load constraint; the message lists the counts."""
 
@@ -138,6 +143,21 @@ def create_partitioned_table_if_absent(
     )
 
 
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep one file open per partition value instead of sorting their rows first.
+
+    A task that meets more than ``OPEN_PARTITION_FILES`` values sorts its remaining rows.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_PARTITION_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def upsert_partitions(
     updates: DataFrame,
     table: str,
@@ -161,7 +181,8 @@ def upsert_partitions(
     current = spark.table(table).where(F.col(partition_col).isin(touched))
     merged = merge(current, updates)
     columns = spark.table(table).columns
-    merged.select(*columns).hint("rebalance", partition_col).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
+    with unsorted_partition_writes(spark):
+        merged.select(*columns).write.partitionBy(partition_col).mode("errorifexists").parquet(location)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
     def spec(value) -> str:

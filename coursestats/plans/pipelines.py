@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursestats.operators.joins import bounded_broadcast, enriched_logs
+from coursestats.operators.joins import bounded_broadcast, enriched_logs, with_possible_match
 from coursestats.operators.tables import (
     ConstraintViolation,
     append_table,
@@ -30,6 +30,7 @@ from coursestats.operators.tables import (
     create_table_if_absent,
     enforce,
     replace_table,
+    unsorted_partition_writes,
     upsert_partitions,
 )
 from coursestats.plans import loading, reports
@@ -164,21 +165,26 @@ def _merge_into_weeks(current: DataFrame, updates: DataFrame) -> DataFrame:
 
     Rows that came from an export keep its time, file and line.  They compete with
     the new rows, so the newest version wins whatever order files are merged in, and
-    a row without a full key replaces itself when its file is merged again.
+    a row without a full key replaces itself when its file is merged again.  Current rows
+    whose key is not among the new ones stay as they are and are not shuffled.
     """
     columns = [*LOG_COLUMN_NAMES, *ORIGIN]
+    full_key = " AND ".join(f"{c} IS NOT NULL" for c in loading.KEY_COLUMNS)
+    marked = with_possible_match(
+        current.select(*columns), updates.where(full_key), loading.KEY_COLUMNS, "_competes")
+    competes = F.when(F.expr(full_key), F.col("_competes")).otherwise(F.col("file_name").isNotNull())
+    current, others = marked.where(competes), marked.where(~competes)
     exported = current.where("file_name IS NOT NULL").select(*columns).unionByName(
         updates.select(*columns))
-    full_key = " AND ".join(f"{c} IS NOT NULL" for c in loading.KEY_COLUMNS)
     newest = (
         exported.where(full_key).groupBy(*loading.KEY_COLUMNS)
         .agg(F.max_by(F.struct(*columns), F.struct("exported_at", "line_no", "file_name")).alias("row"))
         .select("row.*"))
     kept = current.where("file_name IS NULL").join(
-        newest.select(*loading.KEY_COLUMNS), loading.KEY_COLUMNS, "left_anti")
+        updates.select(*loading.KEY_COLUMNS), loading.KEY_COLUMNS, "left_anti")
     keyless = exported.where(f"NOT ({full_key})").dropDuplicates(["file_name", "line_no"])
-    return kept.select(*columns).unionByName(newest).unionByName(keyless).withColumn(
-        WEEK_PARTITION, week_partition())
+    return (others.select(*columns).unionByName(kept.select(*columns)).unionByName(newest)
+            .unionByName(keyless).withColumn(WEEK_PARTITION, week_partition()))
 
 
 def _store_by_week(spark: SparkSession, rows: DataFrame, table: str, ws: Workspace) -> None:
@@ -189,9 +195,10 @@ def _store_by_week(spark: SparkSession, rows: DataFrame, table: str, ws: Workspa
     table's files stay where they are.
     """
     location = ws.new_location("user_logs")
-    # Rebalancing gives a week a few files of good size instead of one from every task.
-    rows.withColumn(WEEK_PARTITION, week_partition()).hint("rebalance", WEEK_PARTITION).write.partitionBy(
-        WEEK_PARTITION).mode("errorifexists").parquet(location)
+    # Most rows come straight from the old table; they are neither shuffled nor sorted by week.
+    with unsorted_partition_writes(spark):
+        rows.withColumn(WEEK_PARTITION, week_partition()).write.partitionBy(
+            WEEK_PARTITION).mode("errorifexists").parquet(location)
     schema = spark.read.parquet(location).schema
     successor = _successor(table)
     spark.sql(f"DROP TABLE IF EXISTS {successor}")
@@ -258,12 +265,7 @@ def merge_new_exports(
         columns = [*LOG_COLUMN_NAMES, *ORIGIN]
         current = current.withColumns(
             {name: F.lit(None).cast(kind) for name, kind in missing.items()}).select(*columns)
-        # Rows without a week are merged too: their files may come again.
-        touched = F.col("num_week").isNull() | F.col("replaced").isNotNull()
-        marked = current.join(
-            bounded_broadcast(weeks.withColumn("replaced", F.lit(True))), "num_week", "left")
-        merged = marked.where(~touched).select(*columns).unionByName(
-            _merge_into_weeks(marked.where(touched).select(*columns), updates).select(*columns))
+        merged = _merge_into_weeks(current, updates).select(*columns)
         if spark.catalog.getTable(table).tableType == "MANAGED":
             if missing:
                 added = ", ".join(f"{name} {kind}" for name, kind in missing.items())

@@ -107,3 +107,24 @@ def test_managed_merge_in_any_order(spark):
             merged = pipelines.merge_exports_into(
                 spark, export_lines(spark, {name: FILES[name]}), ws.table("user_logs"), ws.table("merged"), ws)
         assert [r.s_all for r in merged.where("courseid = 1 AND userid = 1").collect()] == [7]
+
+
+def test_a_merge_leaves_rows_without_a_new_version_where_they_are(spark):
+    """Only rows that an export may replace are shuffled, whatever the size of the tables."""
+    def rows(ids, file_name):
+        values = {"userid": F.col("id"), "courseid": F.lit(1), "num_week": F.lit(20), "file_name": F.lit(file_name),
+                  "line_no": F.col("id"), "exported_at": F.lit(DAYS[0])}
+        kinds = {f.name: f.dataType for f in user_logs_schema()} | pipelines.ORIGIN
+        return ids.select(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        merged = pipelines._merge_into_weeks(rows(spark.range(0, 300, 1, 3), None), rows(spark.range(5, 6), "new"))
+        found = merged.select("userid", "file_name", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted(r.userid for r in found) == list(range(300))
+    assert [r.userid for r in found if r.file_name] == [5]
+    assert all(r.part == r.userid // 100 for r in found if not r.file_name)
