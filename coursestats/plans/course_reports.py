@@ -32,7 +32,9 @@ CHANGES_SCHEMA = "change string, week int"
 
 def student_week_sums(logs: DataFrame) -> DataFrame:
     """Events per course, student and week; rows without a course are left out."""
-    return (logs.where("courseid IS NOT NULL").groupBy("courseid", "userid", "num_week")
+    # Dealt out by week first, so that each task writes few weeks.
+    rows = logs.where("courseid IS NOT NULL").select("num_week", "courseid", "userid", "s_all")
+    return (rows.repartitionByRange("num_week", "courseid", "userid").groupBy("courseid", "userid", "num_week")
             .agg(F.sum("s_all").alias("events")).withColumn(WEEK_PARTITION, week_partition()))
 
 

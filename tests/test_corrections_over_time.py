@@ -128,3 +128,17 @@ def test_a_merge_leaves_rows_without_a_new_version_where_they_are(spark):
     assert sorted(r.userid for r in found) == list(range(300))
     assert [r.userid for r in found if r.file_name] == [5]
     assert all(r.part == r.userid // 100 for r in found if not r.file_name)
+
+
+def test_sums_of_a_week_lie_in_few_parts(spark):
+    """Each part of the sums becomes one file for every week in it."""
+    logs = spark.range(8000).selectExpr(
+        "CAST(id % 3 AS INT) AS courseid", "CAST(id DIV 8 AS INT) AS userid", "CAST(id % 8 AS INT) AS num_week",
+        "1 AS s_all")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sums = course_reports.student_week_sums(logs)
+        assert sums.count() == 8000
+        assert sums.select("num_week", F.spark_partition_id()).distinct().count() < 20
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
