@@ -18,6 +18,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -101,13 +102,15 @@ def _latin_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to token ids, for a vocabulary of lower-case words.
 
     Its tokens never span white space, so the ids of a text are those of its words in a
     row, here as little-endian unsigned 32-bit numbers.  Each different word is encoded
-    once and remembered.  Latin words take a faster way to the same ids.  Names of
-    control tokens inside a text are ordinary text.
+    once and remembered, also for later tasks of the same Python process.  Latin words
+    take a faster way to the same ids.  Names of control tokens inside a text are
+    ordinary text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer

@@ -63,3 +63,8 @@ def test_words_of_the_corpus_get_the_ids_of_the_whole_text(spark):
     tokenizer.encode_special_tokens = True
     want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert token_files.word_encoder(word_vocabulary())(texts) == want
+
+
+def test_words_stay_known_between_tasks():
+    """Later tasks of a process neither read the vocabulary nor encode the same words again."""
+    assert token_files.word_encoder(word_vocabulary()) is token_files.word_encoder(word_vocabulary())
